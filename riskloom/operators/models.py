@@ -33,7 +33,7 @@ FAMILIES = ("rfc", "xgb", "lgbm")
 MAX_TREE_DEPTH = 30          # MLlib's limit; stands in for "unlimited"
 LEAF_BOUND_DEPTH = 5         # at most 32 leaves per tree
 LEAF_MIN_ROWS = 20
-MAX_BINS = 64
+MAX_BINS = 32
 
 
 @dataclass
@@ -143,7 +143,7 @@ def fit(train: DataFrame, config: ModelConfig, features_col: str = "features", l
         rf = RandomForestClassifier(
             featuresCol=features_col, labelCol=label, numTrees=int(config.n_estimators),
             maxDepth=depth, featureSubsetStrategy="sqrt", seed=config.seed, maxBins=MAX_BINS,
-            minInstancesPerNode=1 if split <= 2 else 2, maxMemoryInMB=1024,
+            minInstancesPerNode=1 if split <= 2 else 2, cacheNodeIds=True,
             **({"weightCol": "weight"} if config.class_weight else {}))
         return ForestModel(rf.fit(data))
     if config.family in ("xgb", "lgbm"):
@@ -151,14 +151,18 @@ def fit(train: DataFrame, config: ModelConfig, features_col: str = "features", l
         min_rows = 1
         if config.family == "lgbm":
             depth, min_rows = min(depth, LEAF_BOUND_DEPTH), LEAF_MIN_ROWS
-        models = []
-        for c in range(3):
+        def fit_class(c):
             binary = train.withColumn("_target", (F.col(label) == c).cast("double"))
             gbt = GBTClassifier(featuresCol=features_col, labelCol="_target",
                                 maxIter=int(config.n_estimators), maxDepth=depth,
                                 stepSize=float(config.learning_rate or 0.1), seed=config.seed,
                                 maxBins=MAX_BINS, minInstancesPerNode=min_rows)
-            models.append(gbt.fit(binary))
+            return gbt.fit(binary)
+
+        # The three boosters are independent; fitting them concurrently overlaps
+        # the per-round job latency of sequential boosting.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            models = list(pool.map(fit_class, range(3)))
         return OneVsRestBoostedModel(models)
     raise ValueError(f"unknown model family {config.family!r}; expected one of {FAMILIES}")
 
@@ -168,14 +172,18 @@ def predict(model, df: DataFrame) -> DataFrame:
 
 
 def cross_validate(data: DataFrame, config: ModelConfig, fold_col: str = "fold",
-                   label: str = "label") -> DataFrame:
+                   label: str = "label", parallelism: int = 3) -> DataFrame:
     """Refit on all folds but one and predict that one, for every fold; returns the
-    held-out predictions of all folds (``fold``, ``label``, ``class_index``, ...)."""
+    held-out predictions of all folds (``fold``, ``label``, ``class_index``, ...).
+    Folds are fitted concurrently; each fit is itself a distributed job."""
     folds = sorted(r[0] for r in data.select(fold_col).distinct().collect())
-    parts = []
-    for f in folds:
+
+    def one(f):
         model = fit(data.where(F.col(fold_col) != f), config, label=label)
-        parts.append(predict(model, data.where(F.col(fold_col) == f)))
+        return predict(model, data.where(F.col(fold_col) == f))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(one, folds))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -191,7 +199,7 @@ def grid_scores(data: DataFrame, configs, fold_col: str = "fold", label: str = "
     """Mean held-out macro-F1 over the folds for each candidate; candidates are
     fitted concurrently (each fit is itself a distributed job)."""
     def score(config):
-        preds = cross_validate(data, config, fold_col, label)
+        preds = cross_validate(data, config, fold_col, label, parallelism=1)
         m = fold_metrics(preds, fold_col, label).agg(F.avg("f1_macro")).first()[0]
         return float(m)
 

@@ -615,3 +615,172 @@ featurize_requests = _featurize_job("training")
 featurize_requests.__name__ = "featurize_requests"
 featurize_requests_form_codes = _featurize_job("form")
 featurize_requests_form_codes.__name__ = "featurize_requests_form_codes"
+
+
+# ---------------------------------------------------------------- training and models
+
+def ensure_prepared(spark, data_dir):
+    """The prepared training set of this input, written once and reused."""
+    from riskloom.plans import training as T
+    root = output_dir(spark, data_dir, "prepared")
+    if not T.prepared_exists(spark, root):
+        T.write_prepared(clean_credit_records(spark, data_dir), root)
+    return T.load_prepared(spark, root)
+
+
+def prepare_training_set(spark, data_dir):
+    """Cleaned, encoded, split and standardised rows, read back from the written splits."""
+    prepared = ensure_prepared(spark, data_dir)
+    return prepared.split().select("row_id", "split", "label", *prepared.features)
+
+
+def export_and_reload_splits(spark, data_dir):
+    """The training split read back (partition-pruned) from the folder partitioned by split."""
+    prepared = ensure_prepared(spark, data_dir)
+    return prepared.split("train").select("row_id", "split", "label")
+
+
+def _train_job(name, config_name):
+    def job(spark, data_dir):
+        from riskloom.plans import training as T
+        config = getattr(T, config_name)
+        prepared = ensure_prepared(spark, data_dir)
+        model, preds = T.fit_and_predict(prepared, config)
+        T.save_model(prepared, model, output_dir(spark, data_dir, f"models/{name}"), config)
+        return preds
+    job.__name__ = name
+    return job
+
+
+train_random_forest = _train_job("train_random_forest", "DEFAULT_FOREST")
+train_boosted_depthwise = _train_job("train_boosted_depthwise", "DEFAULT_DEPTHWISE")
+train_boosted_leafbound = _train_job("train_boosted_leafbound", "DEFAULT_LEAFBOUND")
+
+
+def cross_validate(spark, data_dir):
+    """Default forest over five shuffled stratified folds of the training rows."""
+    from riskloom.operators.models import cross_validate as cv_predictions, fold_metrics
+    from riskloom.plans import training as T
+    prepared = ensure_prepared(spark, data_dir)
+    folded = fold_rows(T.training_table(prepared), "label", T.FOLDS, T.SEED)
+    metrics = fold_metrics(cv_predictions(folded, T.DEFAULT_FOREST))
+    return metrics.select(F.col("fold").cast("int"), *METRIC_COLUMNS)
+
+
+def evaluate_model(spark, data_dir):
+    """Five-metric report of the default forest; written as the family's report."""
+    from riskloom.plans import training as T
+    prepared = ensure_prepared(spark, data_dir)
+    report, _, _ = T.evaluate(prepared, T.DEFAULT_FOREST)
+    report.write.mode("overwrite").option("header", True).csv(output_dir(spark, data_dir, "reports/rfc"))
+    return report
+
+
+def _winner_from_stored_runs(spark, data_dir):
+    """The candidate that the stored tuning runs selected (best score over runs)."""
+    from riskloom.operators.models import config_from_row
+    chosen = select_best_model(spark, data_dir).orderBy(F.col("best_score").desc(), "run_id").first()
+    if chosen is None or chosen["best_candidate_id"] is None:
+        raise RuntimeError("no stored tuning run names a candidate to deploy")
+    row = grid_table(spark, data_dir).where(F.col("candidate_id") == chosen["best_candidate_id"]).first()
+    return config_from_row(row), chosen["run_id"]
+
+
+def ensure_winner(spark, data_dir):
+    """The saved winning model bundle (model, scaler, spec, meta).
+
+    A bundle saved by :func:`tune_and_select_model` is used as is. Without one,
+    the candidate chosen by the stored tuning runs is refitted on the training
+    split and saved as the winner.
+    """
+    from riskloom.plans import training as T
+    root = output_dir(spark, data_dir, "winner")
+    if not T.winner_exists(spark, root):
+        prepared = ensure_prepared(spark, data_dir)
+        config, run = _winner_from_stored_runs(spark, data_dir)
+        model = T.fit(T.training_table(prepared), config)
+        T.save_model(prepared, model, T.winner_path(root), config, {"selected_by": run})
+    return T.load_winner(spark, root)
+
+
+def predict_with_model(spark, data_dir):
+    """Every cleaned and encoded record scored by the saved winner."""
+    from riskloom.operators.models import assemble, predict
+    model, scaler, spec, _ = ensure_winner(spark, data_dir)
+    prepared = ensure_prepared(spark, data_dir)
+    rows = assemble(prepared.split(), spec.features)
+    out = predict(model, rows)
+    return out.select("row_id", class_name(F.col("class_index")).alias("credit_score_prediction"),
+                      "class_index", "probabilities")
+
+
+def score_request_batch(spark, data_dir):
+    """Requests decoded, validated, featurised, scaled and scored; responses written as JSON lines."""
+    from riskloom.plans.scoring import check_feature_order, score_requests
+    model, scaler, spec, _ = ensure_winner(spark, data_dir)
+    check_feature_order(spec.features)
+    out = score_requests(requests_table(spark, data_dir), model, scaler, spec.features)
+    out.select("response").where(F.col("response").isNotNull()).write.mode("overwrite") \
+        .text(output_dir(spark, data_dir, "request_responses"))
+    return out
+
+
+def score_request_stream(spark, data_dir):
+    """The request table consumed as a stream with checkpointed progress."""
+    from riskloom.plans.scoring import check_feature_order
+    from riskloom.streaming.scoring import score_stream
+    model, scaler, spec, _ = ensure_winner(spark, data_dir)
+    check_feature_order(spec.features)
+    schema = requests_table(spark, data_dir).schema
+    base = output_dir(spark, data_dir, "request_stream")
+    return score_stream(spark, data_dir, schema, model, scaler, f"{base}/sink", f"{base}/checkpoint",
+                        file_pattern="score_requests.parquet")
+
+
+def grid_search(spark, data_dir):
+    """Every tuning-grid candidate scored by mean macro-F1 over five unshuffled
+    stratified folds of the training rows; the best of each family is marked,
+    refitted on all training rows and saved with its parameters."""
+    from riskloom.plans import training as T
+    prepared = ensure_prepared(spark, data_dir)
+    configs = T.grid_configs(grid_table(spark, data_dir))
+    scores = T.search(prepared, configs)
+    best = T.best_per_family(configs, scores)
+    train = T.training_table(prepared)
+    for family, (cfg, _) in best.items():
+        T.save_model(prepared, T.fit(train, cfg), output_dir(spark, data_dir, f"models/best_{family}"), cfg)
+    rows = [(c.candidate_id, c.family, s, best[c.family][0].candidate_id == c.candidate_id)
+            for c, s in zip(configs, scores)]
+    return spark.createDataFrame(rows, "candidate_id bigint, model_family string, mean_f1_macro double, "
+                                       "is_best boolean")
+
+
+def tune_and_select_model(spark, data_dir):
+    """Search each family's grid, refit its best, evaluate it (shuffled CV and
+    holdout), keep the family with the best cross-validated macro-F1, save it,
+    reload it and re-evaluate it."""
+    from riskloom.plans import training as T
+    prepared = ensure_prepared(spark, data_dir)
+    configs = T.grid_configs(grid_table(spark, data_dir))
+    best = T.best_per_family(configs, T.search(prepared, configs))
+    train = T.training_table(prepared)
+    results = {}
+    for family, (cfg, _) in best.items():
+        model = T.fit(train, cfg)
+        report, _, _ = T.evaluate(prepared, cfg, model)
+        report.write.mode("overwrite").option("header", True) \
+            .csv(output_dir(spark, data_dir, f"reports/{family}"))
+        r = {row["Metric"]: row for row in report.collect()}
+        results[family] = (cfg, model, r)
+    winner = T.pick_winner({f: v[2]["F1 Macro"]["cv_mean"] for f, v in results.items()})
+    root = output_dir(spark, data_dir, "winner")
+    cfg, model, _ = results[winner]
+    T.save_model(prepared, model, T.winner_path(root), cfg, {"selected_by": "tune_and_select_model"})
+    reloaded, _, _, _ = T.load_winner(spark, root)
+    T.evaluate(prepared, cfg, reloaded)
+    rows = [(f, v[0].candidate_id, v[2]["Accuracy"]["cv_mean"], v[2]["F1 Macro"]["cv_mean"],
+             v[2]["Accuracy"]["test"], v[2]["F1 Macro"]["test"], f == winner)
+            for f, v in results.items()]
+    return spark.createDataFrame(rows, "model_family string, best_candidate_id bigint, "
+                                       "cv_mean_accuracy double, cv_mean_f1_macro double, "
+                                       "test_accuracy double, test_f1_macro double, is_winner boolean")
