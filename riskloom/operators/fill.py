@@ -44,12 +44,14 @@ def _bucket_plan(df: DataFrame, order: str, rows_per_bucket: int):
 
 
 def _last_seen(c: str, order: str):
-    """Struct (order, value) of the latest non-null value: max over a group."""
-    return F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(order).alias("o"), F.col(c).alias("v"))))
+    """The latest non-null value of a group (``max_by`` skips NULL orderings and,
+    unlike a max over structs, runs as a hash aggregate)."""
+    return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
 
 
 def _first_seen(c: str, order: str):
-    return F.min(F.when(F.col(c).isNotNull(), F.struct(F.col(order).alias("o"), F.col(c).alias("v"))))
+    """The earliest non-null value of a group."""
+    return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
 
 
 def _key_carries(data: DataFrame, cols, key: str, order: str) -> DataFrame:
@@ -68,7 +70,7 @@ def _key_carries(data: DataFrame, cols, key: str, order: str) -> DataFrame:
     for i, c in enumerate(cols):
         gap, val = F.col(f"_gap{i}"), F.col(f"_val{i}")
         leading_gap = gap.isNotNull() & (val.isNull() | (gap < val))
-        prior = F.last(F.col(f"_last{i}.v"), ignorenulls=True).over(before)
+        prior = F.last(F.col(f"_last{i}"), ignorenulls=True).over(before)
         carried.append(F.when(leading_gap, prior).alias(c))
     out = summary.select(key, BUCKET, *carried)
     any_carry = F.col(cols[0]).isNotNull()
@@ -129,7 +131,7 @@ def fill_neighbours(df: DataFrame, cols, key: str | None = "Customer_ID",
     # take the first value of the nearest later bucket that has one.
     heads = data.groupBy(BUCKET).agg(*[_first_seen(c, order).alias(c) for c in cols])
     later = Window.orderBy(F.col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = heads.select(BUCKET, *[F.last(F.col(f"{c}.v"), ignorenulls=True).over(later)
+    carry = heads.select(BUCKET, *[F.last(F.col(c), ignorenulls=True).over(later)
                                    .alias(f"_next_{c}") for c in cols])
     # One row per bucket: bounded by rows / rows_per_bucket + a few per partition.
     out = data.join(F.broadcast(carry), BUCKET, "left")
@@ -142,7 +144,7 @@ def _global_forward_carry(data: DataFrame, cols, order: str) -> DataFrame:
     data = materialize(data, "ffill")
     tails = data.groupBy(BUCKET).agg(*[_last_seen(c, order).alias(c) for c in cols])
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select(BUCKET, *[F.last(F.col(f"{c}.v"), ignorenulls=True).over(earlier)
+    carry = tails.select(BUCKET, *[F.last(F.col(c), ignorenulls=True).over(earlier)
                                    .alias(f"_prev_{c}") for c in cols])
     out = data.join(F.broadcast(carry), BUCKET, "left")
     return out.select(*[F.coalesce(F.col(c), F.col(f"_prev_{c}")).alias(c) if c in cols else c

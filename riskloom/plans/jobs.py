@@ -34,7 +34,7 @@ from riskloom.plans.clean import clean as clean_records
 from riskloom.plans.clean import derive_categorical
 from riskloom.plans.features import encode_features, encode_label
 from riskloom.sources.records import (
-    CATEGORICAL_COLUMNS, RAW_COLUMNS, load_records, read_raw, table_path,
+    CATEGORICAL_COLUMNS, RAW_COLUMNS, load_records, read_raw, spread, table_path,
 )
 from riskloom.sources.requests import parse_requests
 from riskloom.workspace import artifact_path
@@ -61,11 +61,11 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predictions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "model_predictions"))
+    return spread(spark.read.parquet(table_path(data_dir, "model_predictions")))
 
 
 def requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "score_requests"))
+    return spread(spark.read.parquet(table_path(data_dir, "score_requests")))
 
 
 def grid_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from riskloom.functions.text import (
 )
 from riskloom.operators import stats
 from riskloom.operators.fill import fill_neighbours
+from riskloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -235,6 +236,9 @@ def repair(df: DataFrame, recipe: dict, key: str = "Customer_ID", order: str = "
         replace_sentinel("Occupation", OCCUPATION_SENTINEL).alias(CLEAN_OCCUPATION),
         *[_source_expr(recipe[c][0], c).alias(c) for c in columns],
     )
+    # Statistics rounds and the fill each read the working table; parse the
+    # text once and read narrow numbers from then on.
+    work = materialize(work, "parsed")
     base_cols = [c for c in work.columns if c not in columns]
     exprs = {c: F.col(c) for c in columns}
     pos = {c: 1 for c in columns}

@@ -37,9 +37,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A small delivery written as one Parquet row group is read by a single task,
+    which then parses every row alone. Large deliveries have many splits and
+    are left untouched (no extra shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_records(spark: SparkSession, path: str) -> DataFrame:
     """The records exactly as delivered, read with the declared all-text schema."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    return spread(spark.read.schema(RAW_SCHEMA).parquet(path))
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
