@@ -98,16 +98,33 @@ def profile_columns(df: DataFrame, columns) -> DataFrame:
              "row_count", "missing_count", "distinct_count")
 
 
-def approx_distinct(df: DataFrame, columns, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct present values per column, never above
-    the row count. Columns are unpivoted and estimated per column group, so each
-    map task keeps one sketch per column (a wide single-row aggregate of many
-    sketches compiles into one oversized function and runs far slower)."""
+def approx_distinct(df: DataFrame, columns, rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
+    """Distinct present values per column: a HyperLogLog++ estimate (never above
+    the row count), made exact for columns estimated at ``exact_below`` values or
+    fewer, where a sketch's few collisions are a visible relative error.
+
+    Columns are unpivoted and estimated per column group, so each map task keeps
+    one sketch per column. The exact pass only touches low-cardinality columns,
+    whose partial aggregation leaves at most ``exact_below`` values per task."""
     cols = {n: present(e.cast("string")) for n, e in _columns(columns).items()}
     pairs = _unpivot(df, cols)
-    return pairs.groupBy("column_name").agg(
+    estimates = pairs.groupBy("column_name").agg(
         F.least(F.approx_count_distinct("value", rsd), F.count(F.lit(1))).cast("long")
         .alias("approx_distinct"))
+    est = {r["column_name"]: r["approx_distinct"] for r in estimates.collect()}
+    small = {n: e for n, e in cols.items() if est.get(n, 0) <= exact_below}
+    if not small:
+        return estimates
+    exact = (value_counts(df, small, keep_missing=False).groupBy("column_name")
+             .agg(F.count(F.lit(1)).alias("_exact")))
+    names = F.array(*[F.lit(n) for n in cols])
+    sketched = df.sparkSession.range(1).select(F.explode(names).alias("column_name")).select(
+        "column_name", F.element_at(F.create_map(*[x for n in cols for x in (F.lit(n), F.lit(est.get(n, 0)))]),
+                                    F.col("column_name")).cast("long").alias("approx_distinct"))
+    # One row per column on both sides.
+    joined = sketched.join(F.broadcast(exact), "column_name", "left")
+    return joined.select("column_name", F.when(F.col("column_name").isin(*small), F.coalesce("_exact", F.lit(0)))
+                         .otherwise(F.col("approx_distinct")).cast("long").alias("approx_distinct"))
 
 
 def value_frequencies(df: DataFrame, columns) -> DataFrame:
