@@ -126,10 +126,12 @@ def labelled_predictions(predictions: DataFrame, records: DataFrame) -> DataFram
     Adds ``true_class`` (NULL without a record), ``predicted_class`` and ``split``
     ('test' for a holdout prediction, 'cv' for an out-of-fold one).
     """
-    preds = predictions.dropDuplicates(["prediction_id"])
     truth = (records.select("row_id", label_code("Credit_Score").alias("true_class"))
              .dropDuplicates(["row_id"]))
-    joined = preds.join(truth, "row_id", "left")
+    # Retried copies of a prediction share its row_id, so de-duplicating after
+    # the join on row_id reuses the join's partitioning: one shuffle of the
+    # predictions instead of two.
+    joined = predictions.join(truth, "row_id", "left").dropDuplicates(["row_id", "prediction_id"])
     return joined.withColumns({
         "predicted_class": F.col("class_index"),
         "split": F.when(F.col("fold").isNull(), F.lit("test")).otherwise(F.lit("cv")),
