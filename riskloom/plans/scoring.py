@@ -120,8 +120,9 @@ def featurize(decoded: DataFrame, encoding: str = "training") -> DataFrame:
 
 
 def response_json(name: Column, index: Column, probs: Column) -> Column:
+    """The endpoint's JSON object; a missing value is written as JSON null, not left out."""
     return F.to_json(F.struct(name.alias("credit_score_prediction"), index.alias("class_index"),
-                              probs.alias("probabilities")))
+                              probs.alias("probabilities")), {"ignoreNullFields": "false"})
 
 
 def score_decoded(decoded: DataFrame, model, scaler: dict, features=FEATURES) -> DataFrame:

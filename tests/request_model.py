@@ -114,3 +114,21 @@ def features(f, keys):
     for o in OCCS:
         out["Occ_" + o] = int(f["Occupation"] == o)
     return out
+
+
+def form_features(f, keys):
+    """The original input form's codes, which differ from training's."""
+    out = features(f, keys)
+    out["Credit_Mix"] = {"Bad": 0.0, "Good": 2.0}.get(f["Credit_Mix"], 1.0)
+    out["Payment_of_Min_Amount"] = {"No": 0.0, "Yes": 1.0}.get(f["Payment_of_Min_Amount"], 2.0)
+    pb = f["Payment_Behaviour"] or ""
+    out["Spending_Level"] = 1.0 if "High_spent" in pb else 0.0 if "Low_spent" in pb else -1.0
+    out["Payment_Size"] = 2.0 if "Large" in pb else 1.0 if "Medium" in pb else 0.0 if "Small" in pb else -1.0
+    loans = f["Type_of_Loan"] or []
+    for t in LOANS:
+        x = t.replace(" ", "_").replace("-", "_")
+        out["Loan_" + x] = int(x.replace("_", " ") in loans)
+    occ = "Unknown" if "Occupation" not in keys else f["Occupation"]
+    for o in OCCS:
+        out["Occ_" + o] = int(occ == o)
+    return out

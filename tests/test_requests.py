@@ -61,3 +61,24 @@ def test_featurize_matches_python(spark, requests):
     bad = [(rid, k, got[rid][k], v) for rid, feats in want.items() for k, v in feats.items()
            if not (got[rid][k] is None and v is None) and not _same(got[rid][k], v)]
     assert not bad, bad[:5]
+
+
+def test_form_codes_match_python(spark, requests):
+    d, expected = requests
+    got = {r["request_id"]: r.asDict() for r in jobs.featurize_requests_form_codes(spark, d).collect()}
+    want = {rid: rm.form_features(f, keys) for rid, (err, f, keys) in expected.items() if err is None}
+    assert set(got) == set(want)
+    bad = [(rid, k, got[rid][k], v) for rid, feats in want.items() for k, v in feats.items()
+           if not (got[rid][k] is None and v is None) and not _same(got[rid][k], v)]
+    assert not bad, bad[:5]
+
+
+def test_responses_round_trip(spark, requests):
+    import json
+    d, _ = requests
+    for r in jobs.format_score_responses(spark, d).collect():
+        doc = json.loads(r["response"])
+        assert set(doc) == {"credit_score_prediction", "class_index", "probabilities"}
+        assert doc["credit_score_prediction"] == r["credit_score_prediction"]
+        assert doc["class_index"] == r["class_index"]
+        assert doc["probabilities"] == (list(r["probabilities"]) if r["probabilities"] is not None else None)
