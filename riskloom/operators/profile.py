@@ -40,20 +40,24 @@ def _unpivot(df: DataFrame, columns: dict, value_type: str = "string") -> DataFr
 
 
 def describe_numeric(df: DataFrame, columns) -> DataFrame:
-    """Per column: count, mean, sample deviation, min, quartiles, max (NULLs ignored)."""
+    """Per column: count, mean, sample deviation, min, quartiles, max (NULLs ignored).
+
+    Moments and extremes are one aggregate; the exact quartiles come from
+    :func:`stats.exact_quantiles`, which ranks distinct values across tasks on
+    large inputs."""
     cols = _columns(columns)
+    x = {n: e.cast("double") for n, e in cols.items()}
+    q = stats.exact_quantiles(df, x, [0.25, 0.5, 0.75])
     aggs = []
-    for i, (n, e) in enumerate(cols.items()):
-        x = e.cast("double")
-        aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"a{i}"),
-                 F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(x).alias(f"hi{i}")]
+    for i, (n, e) in enumerate(x.items()):
+        aggs += [F.count(e).alias(f"c{i}"), F.avg(e).alias(f"a{i}"),
+                 F.stddev_samp(e).alias(f"s{i}"), F.min(e).alias(f"lo{i}"), F.max(e).alias(f"hi{i}")]
     row = df.agg(*aggs)
     structs = [F.struct(
         F.lit(n).alias("column_name"), F.col(f"c{i}").alias("count"),
         F.col(f"a{i}").alias("mean"), F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-        F.get(F.col(f"q{i}"), 0).alias("p25"), F.get(F.col(f"q{i}"), 1).alias("p50"),
-        F.get(F.col(f"q{i}"), 2).alias("p75"), F.col(f"hi{i}").alias("max"))
+        F.lit(q[n][0]).cast("double").alias("p25"), F.lit(q[n][1]).cast("double").alias("p50"),
+        F.lit(q[n][2]).cast("double").alias("p75"), F.col(f"hi{i}").alias("max"))
         for i, n in enumerate(cols)]
     return _long(row, structs)
 
@@ -170,15 +174,14 @@ def duplicate_counts(df: DataFrame, variants: dict) -> DataFrame:
 def column_quantiles(df: DataFrame, columns, probs, exact: bool = True,
                      accuracy: int = stats.APPROX_ACCURACY) -> DataFrame:
     """(column_name, probability, quantile) for every column and probability."""
-    cols = _columns(columns)
+    cols = {n: e.cast("double") for n, e in _columns(columns).items()}
     probs = [float(p) for p in probs]
-    q = ((lambda e: F.percentile(e.cast("double"), probs)) if exact
-         else (lambda e: F.percentile_approx(e.cast("double"), probs, accuracy)))
-    row = df.agg(*[q(e).alias(f"q{i}") for i, e in enumerate(cols.values())])
-    structs = [F.struct(F.lit(n).alias("column_name"), F.lit(p).alias("probability"),
-                        F.get(F.col(f"q{i}"), j).cast("double").alias("quantile"))
-               for i, n in enumerate(cols) for j, p in enumerate(probs)]
-    return _long(row, structs)
+    q = (stats.exact_quantiles(df, cols, probs) if exact
+         else stats.approx_quantiles(df, cols, probs, accuracy))
+    rows = [F.struct(F.lit(n).alias("column_name"), F.lit(p).alias("probability"),
+                     F.lit(q[n][j]).cast("double").alias("quantile"))
+            for n in cols for j, p in enumerate(probs)]
+    return df.sparkSession.range(1).select(F.inline(F.array(*rows)))
 
 
 def iqr_fence_table(df: DataFrame, columns, exact: bool = True) -> DataFrame:
@@ -232,12 +235,12 @@ def histogram(df: DataFrame, columns) -> DataFrame:
     cols = {n: e.cast("double") for n, e in _columns(columns).items()}
     aggs = []
     for i, e in enumerate(cols.values()):
-        aggs += [F.count(e).alias(f"n{i}"), F.min(e).alias(f"lo{i}"), F.max(e).alias(f"hi{i}"),
-                 F.percentile(e, [0.25, 0.75]).alias(f"q{i}")]
+        aggs += [F.count(e).alias(f"n{i}"), F.min(e).alias(f"lo{i}"), F.max(e).alias(f"hi{i}")]
     st = df.agg(*aggs).first()
+    quartiles = stats.exact_quantiles(df, cols, [0.25, 0.75])
     plan = {}
     for i, n in enumerate(cols):
-        count, lo, hi, q = st[f"n{i}"], st[f"lo{i}"], st[f"hi{i}"], st[f"q{i}"]
+        count, lo, hi, q = st[f"n{i}"], st[f"lo{i}"], st[f"hi{i}"], quartiles[n]
         if not count:
             continue
         r = hi - lo

@@ -10,6 +10,8 @@ use the approximate variants, whose rank error is stated.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,18 +30,106 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_quantiles(df: DataFrame, columns: dict, probs) -> dict:
-    """{name: [q(p) for p in probs]} for each named column expression, in one job.
+# Inputs Catalyst estimates above this size use the distributed exact method.
+DISTRIBUTED_QUANTILE_BYTES = 8 * 1024 ** 3
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 0
 
-    NULLs are ignored; a column without values gives a list of None.
+
+def exact_quantiles(df: DataFrame, columns: dict, probs, method: str = "auto") -> dict:
+    """{name: [q(p) for p in probs]} for each named column expression.
+
+    Linear interpolation between order statistics; NULLs are ignored and a column
+    without values gives a list of None. ``method``: ``"buffer"`` is one
+    ``percentile`` aggregate (its final merge holds a column's distinct values in
+    one task), ``"distributed"`` ranks distinct values across tasks (see
+    :func:`distributed_quantiles`), ``"auto"`` picks by the estimated input size.
     """
     if not columns:
         return {}
     probs = [float(p) for p in probs]
+    if method == "auto":
+        method = "distributed" if _estimated_bytes(df) > DISTRIBUTED_QUANTILE_BYTES else "buffer"
+    if method == "distributed":
+        return distributed_quantiles(df, columns, probs)
     row = df.agg(*[F.percentile(_col(e), probs).alias(n) for n, e in columns.items()]).first()
     return {n: (list(row[n]) if row[n] is not None else [None] * len(probs)) for n in columns}
 
 
+def distributed_quantiles(df: DataFrame, columns: dict, probs) -> dict:
+    """Exact quantiles without gathering a column in one task.
+
+    1. Count rows per (column, distinct value): map-side partial aggregation,
+       then a shuffle of distinct values spread over all tasks.
+    2. Range-partition those counts by (column, value); within each partition a
+       running sum gives local ranks, and a small table of partition totals gives
+       each partition's offset (one row per partition and column).
+    3. Keep only the distinct values whose rank range covers a wanted position
+       (two per probability), bring those few rows back and interpolate.
+    """
+    from pyspark.sql import Window
+
+    probs = [float(p) for p in probs]
+    names = list(columns)
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("c"), _col(e).cast("double").alias("v")) for i, e in enumerate(columns.values())])))
+    counts = pairs.where(F.col("v").isNotNull()).groupBy("c", "v").agg(F.count(F.lit(1)).alias("k"))
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = counts.repartitionByRange(parts, "c", "v").withColumn("p", F.spark_partition_id())
+    from riskloom.workspace import materialize
+    ranged = materialize(ranged, "quantile-ranks")
+    totals = ranged.groupBy("c", "p").agg(F.sum("k").alias("t"))
+    before = Window.partitionBy("c").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("c", "p", F.coalesce(F.sum("t").over(before), F.lit(0)).alias("off"))
+    sizes = {r["c"]: r["n"] for r in totals.groupBy("c").agg(F.sum("t").alias("n")).collect()}
+    wanted = {}
+    for c, n in sizes.items():
+        pos = set()
+        for p in probs:
+            h = (n - 1) * p + 1
+            pos.update({int(math.floor(h)), min(int(math.floor(h)) + 1, n)})
+        wanted[c] = sorted(pos)
+    if not wanted:
+        return {n: [None] * len(probs) for n in names}
+    local = Window.partitionBy("c", "p").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    # Bounded: one offset row per range partition and column.
+    ranked = (ranged.join(F.broadcast(offsets), ["c", "p"])
+              .withColumn("hi", F.col("off") + F.sum("k").over(local))
+              .withColumn("lo", F.col("hi") - F.col("k") + 1))
+    want_expr = F.lit(False)
+    for c, pos in wanted.items():
+        arr = F.array(*[F.lit(x) for x in pos])
+        want_expr = want_expr | ((F.col("c") == c) & F.exists(arr, lambda x: (x >= F.col("lo")) & (x <= F.col("hi"))))
+    hits = ranked.where(want_expr).select("c", "v", "lo", "hi").collect()
+    out = {}
+    for i, name in enumerate(names):
+        n = sizes.get(i)
+        if not n:
+            out[name] = [None] * len(probs)
+            continue
+        rows = sorted((r["lo"], r["hi"], r["v"]) for r in hits if r["c"] == i)
+
+        def at(pos):
+            for lo, hi, v in rows:
+                if lo <= pos <= hi:
+                    return v
+            raise RuntimeError(f"rank {pos} of column {name} not found")
+
+        res = []
+        for p in probs:
+            h = (n - 1) * p + 1
+            f = int(math.floor(h))
+            a, b = at(f), at(min(f + 1, n))
+            res.append(a + (h - f) * (b - a))
+        out[name] = res
+    return out
+
+
 def approx_quantiles(df: DataFrame, columns: dict, probs, accuracy: int = APPROX_ACCURACY) -> dict:
     """Like :func:`exact_quantiles` with ``percentile_approx``: each answer is a
     value of the column within ``1/accuracy`` of the count in rank."""

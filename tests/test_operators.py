@@ -162,3 +162,19 @@ def test_unknown_label_fails(spark):
     df = spark.createDataFrame([("Poor",), ("good",), (None,)], "Credit_Score string")
     with pytest.raises(UnknownLabelError, match="2 rows"):
         encode_label(df)
+
+
+def test_distributed_quantiles_equal_percentile(spark):
+    import random
+    rnd = random.Random(3)
+    # Made-up values: heavy ties, a constant column, an empty column and extremes.
+    rows = [(float(rnd.choice([1, 2, 2, 3, 1000])), float(rnd.gauss(0, 1)), 5.0, None) for _ in range(2000)]
+    rows += [(1e25, -1e25, 5.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    cols = {n: F.col(n) for n in "abcd"}
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    exact = stats.exact_quantiles(df, cols, probs, method="buffer")
+    dist = stats.exact_quantiles(df, cols, probs, method="distributed")
+    for n in "abcd":
+        for x, y in zip(exact[n], dist[n]):
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12), (n, exact[n], dist[n])
