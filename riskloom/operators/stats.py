@@ -61,7 +61,7 @@ def exact_quantiles(df: DataFrame, columns: dict, probs, method: str = "auto") -
     return {n: (list(row[n]) if row[n] is not None else [None] * len(probs)) for n in columns}
 
 
-def distributed_quantiles(df: DataFrame, columns: dict, probs) -> dict:
+def distributed_quantiles(df: DataFrame, columns: dict, probs, group=None) -> dict:
     """Exact quantiles without gathering a column in one task.
 
     1. Count rows per (column, distinct value): map-side partial aggregation,
@@ -71,13 +71,21 @@ def distributed_quantiles(df: DataFrame, columns: dict, probs) -> dict:
        each partition's offset (one row per partition and column).
     3. Keep only the distinct values whose rank range covers a wanted position
        (two per probability), bring those few rows back and interpolate.
+
+    With ``group`` the ranks are taken per (column, group value) and the result
+    is ``{name: {group_value: [...]}}``; a hot group is spread like any column.
     """
     from pyspark.sql import Window
 
     probs = [float(p) for p in probs]
     names = list(columns)
+    g = _col(group) if group is not None else F.lit(None).cast("string")
     pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("c"), _col(e).cast("double").alias("v")) for i, e in enumerate(columns.values())])))
+        F.struct(F.lit(i).alias("i"), g.alias("g"), _col(e).cast("double").alias("v"))
+        for i, e in enumerate(columns.values())])))
+    if group is not None:
+        pairs = pairs.where(F.col("g").isNotNull())
+    pairs = pairs.select(F.struct("i", "g").alias("c"), "v")
     counts = pairs.where(F.col("v").isNotNull()).groupBy("c", "v").agg(F.count(F.lit(1)).alias("k"))
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = counts.repartitionByRange(parts, "c", "v").withColumn("p", F.spark_partition_id())
@@ -86,7 +94,8 @@ def distributed_quantiles(df: DataFrame, columns: dict, probs) -> dict:
     totals = ranged.groupBy("c", "p").agg(F.sum("k").alias("t"))
     before = Window.partitionBy("c").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("c", "p", F.coalesce(F.sum("t").over(before), F.lit(0)).alias("off"))
-    sizes = {r["c"]: r["n"] for r in totals.groupBy("c").agg(F.sum("t").alias("n")).collect()}
+    sizes = {(r["c"]["i"], r["c"]["g"]): r["n"]
+             for r in totals.groupBy("c").agg(F.sum("t").alias("n")).collect()}
     wanted = {}
     for c, n in sizes.items():
         pos = set()
@@ -95,41 +104,53 @@ def distributed_quantiles(df: DataFrame, columns: dict, probs) -> dict:
             pos.update({int(math.floor(h)), min(int(math.floor(h)) + 1, n)})
         wanted[c] = sorted(pos)
     if not wanted:
-        return {n: [None] * len(probs) for n in names}
+        return {n: ({} if group is not None else [None] * len(probs)) for n in names}
     local = Window.partitionBy("c", "p").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    # Bounded: one offset row per range partition and column.
+    # Bounded: one offset row per range partition and (column, group); callers
+    # bound the number of groups.
     ranked = (ranged.join(F.broadcast(offsets), ["c", "p"])
               .withColumn("hi", F.col("off") + F.sum("k").over(local))
               .withColumn("lo", F.col("hi") - F.col("k") + 1))
-    want_expr = F.lit(False)
-    for c, pos in wanted.items():
-        arr = F.array(*[F.lit(x) for x in pos])
-        want_expr = want_expr | ((F.col("c") == c) & F.exists(arr, lambda x: (x >= F.col("lo")) & (x <= F.col("hi"))))
+    # The wanted rank positions per (column, group), as a literal lookup.
+    lookup_pos = F.create_map(*[x for c, pos in wanted.items()
+                                for x in (F.struct(F.lit(c[0]).alias("i"), F.lit(c[1]).cast("string").alias("g")),
+                                          F.array(*[F.lit(p) for p in pos]))])
+    positions = F.element_at(lookup_pos, F.col("c"))
+    want_expr = F.exists(positions, lambda x: (x >= F.col("lo")) & (x <= F.col("hi")))
     hits = ranked.where(want_expr).select("c", "v", "lo", "hi").collect()
+    by_key = {}
+    for r in hits:
+        by_key.setdefault((r["c"]["i"], r["c"]["g"]), []).append((r["lo"], r["hi"], r["v"]))
+    if group is not None:
+        out = {name: {} for name in names}
+        for (i, gv), n in sizes.items():
+            out[names[i]][gv] = _interpolate(sorted(by_key.get((i, gv), [])), n, probs, names[i])
+        return out
     out = {}
     for i, name in enumerate(names):
-        n = sizes.get(i)
-        if not n:
-            out[name] = [None] * len(probs)
-            continue
-        rows = sorted((r["lo"], r["hi"], r["v"]) for r in hits if r["c"] == i)
-
-        def at(pos):
-            for lo, hi, v in rows:
-                if lo <= pos <= hi:
-                    return v
-            raise RuntimeError(f"rank {pos} of column {name} not found")
-
-        res = []
-        for p in probs:
-            h = (n - 1) * p + 1
-            f = int(math.floor(h))
-            a, b = at(f), at(min(f + 1, n))
-            res.append(a + (h - f) * (b - a))
-        out[name] = res
+        n = sizes.get((i, None))
+        out[name] = ([None] * len(probs) if not n
+                     else _interpolate(sorted(by_key.get((i, None), [])), n, probs, name))
     return out
 
 
+def _interpolate(rows, n, probs, name):
+    """Linear quantiles from the (lo, hi, value) rank ranges covering the wanted positions."""
+    def at(pos):
+        for lo, hi, v in rows:
+            if lo <= pos <= hi:
+                return v
+        raise RuntimeError(f"rank {pos} of {name} not found")
+
+    res = []
+    for p in probs:
+        h = (n - 1) * p + 1
+        f = int(math.floor(h))
+        a, b = at(f), at(min(f + 1, n))
+        res.append(a + (h - f) * (b - a))
+    return res
+
+
 def approx_quantiles(df: DataFrame, columns: dict, probs, accuracy: int = APPROX_ACCURACY) -> dict:
     """Like :func:`exact_quantiles` with ``percentile_approx``: each answer is a
     value of the column within ``1/accuracy`` of the count in rank."""
@@ -159,22 +180,30 @@ def medians(df: DataFrame, columns: dict) -> dict:
     return {n: q[0] for n, q in exact_quantiles(df, columns, [0.5]).items()}
 
 
-def group_medians(df: DataFrame, group, columns: dict, max_groups: int = MAX_LOOKUP_GROUPS):
+def group_medians(df: DataFrame, group, columns: dict, max_groups: int = MAX_LOOKUP_GROUPS,
+                  method: str = "auto"):
     """Median of each column per non-null group value.
 
     Returns ``{name: {group_value: median}}`` when the number of groups is within
-    ``max_groups``, else the grouped DataFrame (``group`` plus one column per name)
-    for a join. The bound check reads at most ``max_groups + 1`` rows.
+    ``max_groups``, else the grouped DataFrame (``_group`` plus one column per
+    name) for a join. On large inputs (``method="auto"``) the medians are ranked
+    across tasks by :func:`distributed_quantiles`, so a group holding a large
+    share of the rows is not merged in one task.
     """
     g = _col(group).alias("_group")
-    table = (df.select(g, *[_col(e).alias(n) for n, e in columns.items()])
-             .where(F.col("_group").isNotNull())
-             .groupBy("_group")
-             .agg(*[F.median(n).alias(n) for n in columns]))
+    narrow = df.select(g, *[_col(e).alias(n) for n, e in columns.items()]).where(F.col("_group").isNotNull())
+    if method == "auto":
+        method = "distributed" if _estimated_bytes(df) > DISTRIBUTED_QUANTILE_BYTES else "buffer"
+    if method == "distributed":
+        n_groups = narrow.select("_group").distinct().limit(max_groups + 1).count()
+        if n_groups <= max_groups:
+            res = distributed_quantiles(narrow, {n: F.col(n) for n in columns}, [0.5], group="_group")
+            return {n: {gv: q[0] for gv, q in res[n].items()} for n in columns}
+    table = narrow.groupBy("_group").agg(*[F.median(n).alias(n) for n in columns])
     rows = table.limit(max_groups + 1).collect()
     if len(rows) > max_groups:
         return table
-    return {n: {r["_group"]: r[n] for r in rows} for n in columns}
+    return {n: {r["_group"]: r[n] for r in rows if r[n] is not None} for n in columns}
 
 
 def lookup(key, mapping: dict) -> Column:

@@ -178,3 +178,17 @@ def test_distributed_quantiles_equal_percentile(spark):
     for n in "abcd":
         for x, y in zip(exact[n], dist[n]):
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12), (n, exact[n], dist[n])
+
+
+def test_distributed_group_medians_equal_buffer(spark):
+    import random
+    rnd = random.Random(5)
+    # Made-up groups: one holds most rows, one has only NULL values, keys can be NULL.
+    rows = [("hot" if rnd.random() < 0.7 else rnd.choice(["a", "b", None]), float(rnd.randrange(50)), None)
+            for _ in range(3000)]
+    rows += [("empty", None, None)]
+    df = spark.createDataFrame(rows, "g string, v double, w double")
+    cols = {"v": F.col("v"), "w": F.col("w")}
+    buf = stats.group_medians(df, "g", cols, method="buffer")
+    dist = stats.group_medians(df, "g", cols, method="distributed")
+    assert buf == dist
