@@ -657,21 +657,42 @@ train_boosted_depthwise = _train_job("train_boosted_depthwise", "DEFAULT_DEPTHWI
 train_boosted_leafbound = _train_job("train_boosted_leafbound", "DEFAULT_LEAFBOUND")
 
 
-def cross_validate(spark, data_dir):
-    """Default forest over five shuffled stratified folds of the training rows."""
-    from riskloom.operators.models import cross_validate as cv_predictions, fold_metrics
+def _forest_fold_metrics(spark, data_dir):
+    """Fold metrics of the default forest, computed once per input and reused."""
     from riskloom.plans import training as T
+    path = output_dir(spark, data_dir, "cv/default_forest")
+    if not _done(spark, path):
+        T.cv_fold_metrics(ensure_prepared(spark, data_dir), T.DEFAULT_FOREST) \
+            .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _default_forest(spark, data_dir):
+    """The default forest fitted on all training rows: the saved one of
+    ``train_random_forest`` when present (same seed and data give the same model)."""
+    from riskloom.plans import training as T
+    from riskloom.sources.models import bundle_exists, load_bundle
+    path = output_dir(spark, data_dir, "models/train_random_forest")
     prepared = ensure_prepared(spark, data_dir)
-    folded = fold_rows(T.training_table(prepared), "label", T.FOLDS, T.SEED)
-    metrics = fold_metrics(cv_predictions(folded, T.DEFAULT_FOREST))
-    return metrics.select(F.col("fold").cast("int"), *METRIC_COLUMNS)
+    if bundle_exists(spark, path):
+        return load_bundle(spark, path)[0]
+    model = T.fit(T.training_table(prepared), T.DEFAULT_FOREST)
+    T.save_model(prepared, model, path, T.DEFAULT_FOREST)
+    return model
+
+
+def cross_validate(spark, data_dir):
+    """Default forest over five shuffled stratified folds of the training rows."""
+    metrics = _forest_fold_metrics(spark, data_dir)
+    return metrics.select(F.col("fold").cast("int"), *METRIC_COLUMNS).orderBy("fold")
 
 
 def evaluate_model(spark, data_dir):
     """Five-metric report of the default forest; written as the family's report."""
     from riskloom.plans import training as T
     prepared = ensure_prepared(spark, data_dir)
-    report, _, _ = T.evaluate(prepared, T.DEFAULT_FOREST)
+    report, _, _ = T.evaluate(prepared, T.DEFAULT_FOREST, model=_default_forest(spark, data_dir),
+                              cv=_forest_fold_metrics(spark, data_dir))
     report.write.mode("overwrite").option("header", True).csv(output_dir(spark, data_dir, "reports/rfc"))
     return report
 

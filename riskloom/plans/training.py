@@ -119,14 +119,22 @@ def save_model(prepared: PreparedSet, model, path: str, config: ModelConfig, ext
     save_bundle(prepared.spark, path, model, prepared.scaler, prepared.spec, meta)
 
 
+def cv_fold_metrics(prepared: PreparedSet, config: ModelConfig, folds: int = FOLDS,
+                    seed: int = SEED) -> DataFrame:
+    """Metrics of each shuffled stratified fold of the training rows, the model
+    refitted on the other folds."""
+    train = training_table(prepared, "train")
+    folded = stratified_folds(train, "label", folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    return fold_metrics(cross_validate(folded, config))
+
+
 def evaluate(prepared: PreparedSet, config: ModelConfig, model=None, folds: int = FOLDS,
-             seed: int = SEED):
+             seed: int = SEED, cv: DataFrame | None = None):
     """Five-metric report: mean and population deviation over shuffled stratified
-    folds of the training rows (refitted per fold), and the holdout value of
-    ``model`` (fitted on all training rows when not given)."""
+    folds of the training rows (refitted per fold, or ``cv`` when given), and
+    the holdout value of ``model`` (fitted on all training rows when not given)."""
     train = training_table(prepared, "train")
-    folded = stratified_folds(train, "label", folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    cv = fold_metrics(cross_validate(folded, config)).persist()
+    cv = (cv if cv is not None else cv_fold_metrics(prepared, config, folds, seed)).persist()
     if model is None:
         model = fit(train, config)
     test = predict(model, assemble(prepared.split("test"), prepared.features))
