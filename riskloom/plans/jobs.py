@@ -289,6 +289,13 @@ def outlier_audit(spark, data_dir):
 
 # ---------------------------------------------------------------- cleaning and features
 
+def raw_table_info(spark, data_dir):
+    """Type, position and non-null count of every delivered column, with the row
+    count: the first look at a delivery before any profiling."""
+    from riskloom.operators.columns import table_info
+    return table_info(read_raw(spark, table_path(data_dir, "credit_records")))
+
+
 def derive_categorical_fields(spark, data_dir):
     return derive_categorical(records(spark, data_dir))
 
@@ -765,7 +772,7 @@ def grid_search(spark, data_dir):
     from riskloom.plans import training as T
     prepared = ensure_prepared(spark, data_dir)
     configs = T.grid_configs(grid_table(spark, data_dir))
-    scores = T.search(prepared, configs)
+    scores = T.search(prepared, configs, store=output_dir(spark, data_dir, "grid_scores"))
     best = T.best_per_family(configs, scores)
     train = T.training_table(prepared)
     for family, (cfg, _) in best.items():
@@ -783,7 +790,8 @@ def tune_and_select_model(spark, data_dir):
     from riskloom.plans import training as T
     prepared = ensure_prepared(spark, data_dir)
     configs = T.grid_configs(grid_table(spark, data_dir))
-    best = T.best_per_family(configs, T.search(prepared, configs))
+    best = T.best_per_family(configs, T.search(prepared, configs,
+                                               store=output_dir(spark, data_dir, "grid_scores")))
     train = T.training_table(prepared)
     results = {}
     for family, (cfg, _) in best.items():

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.evaluation import METRIC_COLUMNS, METRIC_NAMES, classification_metrics
 from riskloom.operators.models import (
-    FAMILIES, ModelConfig, assemble, config_from_row, cross_validate, fit, fold_metrics,
+    FAMILIES, ModelConfig, assemble, config_from_row, cross_validate, describe, fit, fold_metrics,
     grid_scores, predict,
 )
 from riskloom.operators.sampling import stratified_folds
@@ -152,11 +152,29 @@ def unshuffled_folds(train: DataFrame, folds: int = FOLDS) -> DataFrame:
     return stratified_folds(train, "label", folds, seed=None)
 
 
-def search(prepared: PreparedSet, configs, folds: int = FOLDS, parallelism: int = 4):
-    """Mean cross-validated macro-F1 of every candidate over unshuffled stratified folds."""
-    train = training_table(prepared, "train")
-    folded = unshuffled_folds(train, folds).persist(StorageLevel.MEMORY_AND_DISK)
-    return grid_scores(folded, configs, parallelism=parallelism)
+def search(prepared: PreparedSet, configs, folds: int = FOLDS, parallelism: int = 4,
+           store: str | None = None):
+    """Mean cross-validated macro-F1 of every candidate over unshuffled stratified folds.
+
+    With ``store`` (a folder), each candidate's score is written as soon as it is
+    known and read back on a rerun, so a long search resumes where it stopped."""
+    spark = prepared.spark
+    done = {}
+    if store is not None and _exists(spark, store):
+        done = {r["key"]: r["score"] for r in spark.read.json(store).collect()}
+    todo = [c for c in configs if describe(c) not in done]
+    if todo:
+        train = training_table(prepared, "train")
+        folded = unshuffled_folds(train, folds).persist(StorageLevel.MEMORY_AND_DISK)
+        for start in range(0, len(todo), max(1, parallelism)):
+            chunk = todo[start:start + max(1, parallelism)]
+            scores = grid_scores(folded, chunk, parallelism=parallelism)
+            fresh = {describe(c): s for c, s in zip(chunk, scores)}
+            done.update(fresh)
+            if store is not None:
+                spark.createDataFrame([(k, v) for k, v in fresh.items()], "key string, score double") \
+                    .coalesce(1).write.mode("append").json(store)
+    return [done[describe(c)] for c in configs]
 
 
 def grid_configs(grid: DataFrame):

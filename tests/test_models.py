@@ -60,8 +60,10 @@ def test_search_marks_best_per_family(spark, prepared):
     p, _ = prepared
     configs = [ModelConfig("rfc", 10, 4, candidate_id=1), ModelConfig("rfc", 10, 2, candidate_id=2),
                ModelConfig("xgb", 3, 2, learning_rate=0.3, class_weight=None, candidate_id=3)]
-    scores = T.search(p, configs, folds=3, parallelism=2)
+    store = tempfile.mkdtemp(prefix="riskloom-grid-") + "/scores"
+    scores = T.search(p, configs, folds=3, parallelism=2, store=store)
     assert all(0 <= s <= 1 for s in scores)
+    assert T.search(p, configs, folds=3, parallelism=2, store=store) == scores
     best = T.best_per_family(configs, scores)
     assert set(best) == {"rfc", "xgb"}
     assert best["xgb"][0].candidate_id == 3

@@ -192,3 +192,18 @@ def test_distributed_group_medians_equal_buffer(spark):
     buf = stats.group_medians(df, "g", cols, method="buffer")
     dist = stats.group_medians(df, "g", cols, method="distributed")
     assert buf == dist
+
+
+def test_read_raw_csv(spark, tmp_path):
+    from riskloom.sources.records import RAW_COLUMNS, read_raw_csv
+    # Made-up record: quoted commas in the loan list and spelled-out missing values.
+    header = ",".join(RAW_COLUMNS)
+    values = ["7", "R7", "C_1", "May", "NA", "34_", "x", "_______", "1.5", "", "1", "2", "3", "4",
+              '"Auto Loan, and Payday Loan"', "5", "6", "7.5", "8.0", "Good", "9.5", "10.5",
+              "1 Years and 2 Months", "Yes", "11.5", "nan", "High_spent_Small_value_payments", "12.5", "Poor"]
+    path = tmp_path / "records.csv"
+    path.write_text(header + "\n" + ",".join(values) + "\n")
+    row = read_raw_csv(spark, str(path)).first().asDict()
+    assert row["row_id"] == 7 and row["Name"] is None and row["Monthly_Inhand_Salary"] is None
+    assert row["Type_of_Loan"] == "Auto Loan, and Payday Loan"
+    assert row["Amount_invested_monthly"] is None and row["Age"] == "34_"
