@@ -280,7 +280,10 @@ def kernel_density(df: DataFrame, value: Column, points: int = 200) -> DataFrame
     """Gaussian kernel density on an equally spaced grid from min to max, with
     Scott's bandwidth s * n^(-1/5). (point_index, x, density).
 
-    One pass: each grid point is one sum aggregate over the rows (no join)."""
+    Rows are first reduced to (distinct value, count): a customer's income
+    repeats month after month, so each kernel term is evaluated once per distinct
+    value and weighted by its count, which gives the same sums. Each grid point
+    is then one weighted-sum aggregate (no join)."""
     x = value.cast("double")
     st = df.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("s"),
                 F.min(x).alias("lo"), F.max(x).alias("hi")).first()
@@ -290,11 +293,14 @@ def kernel_density(df: DataFrame, value: Column, points: int = 200) -> DataFrame
     h = s * n ** (-1 / 5)
     grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
+    distinct = (df.select(x.alias("_x")).where(F.col("_x").isNotNull())
+                .groupBy("_x").agg(F.count(F.lit(1)).alias("_k")))
 
     def z(g):
-        return (F.lit(g) - x) / F.lit(h)
+        return (F.lit(g) - F.col("_x")) / F.lit(h)
 
-    row = df.agg(*[F.sum(F.exp(-0.5 * z(g) * z(g))).alias(f"d{i}") for i, g in enumerate(grid)])
+    row = distinct.agg(*[F.sum(F.col("_k") * F.exp(-0.5 * z(g) * z(g))).alias(f"d{i}")
+                         for i, g in enumerate(grid)])
     return _long(row, [F.struct(F.lit(i + 1).alias("point_index"), F.lit(g).alias("x"),
                                 (F.col(f"d{i}") * F.lit(norm)).alias("density"))
                        for i, g in enumerate(grid)])
