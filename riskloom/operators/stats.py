@@ -35,10 +35,12 @@ DISTRIBUTED_QUANTILE_BYTES = 8 * 1024 ** 3
 
 
 def _estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the plan (file sizes through projections)."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return 0
+    return int(size) if isinstance(size, int) else int(str(size.toString()))
 
 
 def exact_quantiles(df: DataFrame, columns: dict, probs, method: str = "auto") -> dict:
