@@ -23,9 +23,6 @@ LOAN_TYPES = (
     "Mortgage Loan", "Not Specified", "Payday Loan", "Personal Loan", "Student Loan",
 )
 
-# Derived column names, in the order the cleaned table lists them.
-CATEGORICAL_OUTPUT = ("Occupation", "Credit_Mix", "Spending_Level", "Payment_Size", "Loan_Count")
-
 
 def categorical_columns(loans_vocab) -> dict:
     """Expressions for the derived categorical fields of a raw record."""

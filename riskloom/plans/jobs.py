@@ -15,7 +15,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.encoding import CLASS_NAMES, class_name, label_code
+from riskloom.functions.encoding import CLASS_NAMES, class_name
 from riskloom.functions.text import (
     digits_to_number, history_months, loan_tokens, parse_number, present, raw_loan_pieces,
 )
@@ -23,7 +23,7 @@ from riskloom.operators import profile, stats
 from riskloom.operators.encoders import fit_standardizer, fit_vocabulary, one_hot, standardize
 from riskloom.operators.evaluation import (
     classification_metrics, classification_report as report_rows, confusion_matrix as cm_rows,
-    cv_summary, labelled_predictions, METRIC_COLUMNS, METRIC_NAMES,
+    cv_summary, labelled_predictions, METRIC_COLUMNS,
 )
 from riskloom.operators.fill import fill_neighbours
 from riskloom.operators.sampling import class_weights as class_weight_table

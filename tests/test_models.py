@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.evaluation import classification_metrics
-from riskloom.operators.models import ModelConfig, assemble, fit, predict
+from riskloom.operators.models import ModelConfig, assemble, predict
 from riskloom.plans import jobs
 from riskloom.plans import training as T
 
@@ -84,3 +84,24 @@ def test_stream_equals_batch_and_resumes(spark, prepared):
     want = sorted(map(tuple, batch.select(*cols).collect()), key=str)
     assert sorted(map(tuple, first.select(*cols).collect()), key=str) == want
     assert sorted(map(tuple, second.select(*cols).collect()), key=str) == want
+
+
+def test_evaluation_report_laws(spark, prepared):
+    p, _ = prepared
+    report, cv, _ = T.evaluate(p, ModelConfig("rfc", 10, 4))
+    rows = {r["Metric"]: r for r in report.collect()}
+    assert list(rows) == ["Accuracy", "Precision (Macro)", "Recall (Macro)", "F1 Macro", "F1 Micro"]
+    for r in rows.values():
+        assert 0 <= r["cv_mean"] <= 1 and 0 <= r["test"] <= 1 and r["cv_std"] >= 0
+    for col in ("cv_mean", "cv_std", "test"):
+        assert rows["F1 Micro"][col] == rows["Accuracy"][col]
+    assert cv.count() == 5
+
+
+def test_copies_score_alike(spark, prepared):
+    p, _ = prepared
+    model, _ = T.fit_and_predict(p, ModelConfig("rfc", 10, 4))
+    out = predict(model, assemble(p.split(), p.features)).select("row_id", "class_index", "probabilities")
+    per_row = out.groupBy("row_id").agg(F.countDistinct("class_index", "probabilities").alias("k"))
+    assert per_row.where(F.col("k") > 1).count() == 0
+    assert out.count() == p.split().count()
