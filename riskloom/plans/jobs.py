@@ -271,9 +271,11 @@ for _name, _fn in list(globals().items()):
 
 
 def repair_numeric_columns(spark, data_dir):
-    """All seventeen numeric fields with the training recipe; saves the fitted state."""
+    """All seventeen numeric fields with the training recipe; saves the fitted
+    state and reports the rows still above each fence."""
     out, state = rp.repair_training(records(spark, data_dir))
     _save_text(spark, output_dir(spark, data_dir, "repair_state"), state.to_json())
+    rp.outlier_audit(out, state).write.mode("overwrite").json(output_dir(spark, data_dir, "repair_audit"))
     return out
 
 
@@ -311,6 +313,8 @@ def clean_credit_records(spark, data_dir):
         cleaned, state = clean_records(read_raw(spark, table_path(data_dir, "credit_records")))
         cleaned.write.mode("overwrite").parquet(path)
         _save_text(spark, output_dir(spark, data_dir, "cleaning_state"), state.to_json())
+        rp.outlier_audit(spark.read.parquet(path), state.repair).write.mode("overwrite") \
+            .json(output_dir(spark, data_dir, "cleaning_audit"))
     return spark.read.parquet(path)
 
 
@@ -335,7 +339,10 @@ def post_clean_quality_report(spark, data_dir):
 
 
 def encode_credit_features(spark, data_dir):
-    encoded, _ = encode_features(clean_credit_records(spark, data_dir))
+    """The 47 features and label; the occupation and loan vocabularies are kept
+    for scoring."""
+    encoded, spec = encode_features(clean_credit_records(spark, data_dir))
+    _save_text(spark, output_dir(spark, data_dir, "feature_spec"), spec.to_json())
     return encoded
 
 
@@ -599,8 +606,16 @@ def format_score_responses(spark, data_dir):
 
 # ---------------------------------------------------------------- scoring requests
 
+def _set_aside(df, path):
+    """Write the requests that could not be read, with the reason."""
+    df.where(F.col("error").isNotNull()).select("request_id", "error").write.mode("overwrite").json(path)
+
+
 def parse_score_requests(spark, data_dir):
-    return parse_requests(requests_table(spark, data_dir))
+    """Typed form fields per distinct request; unreadable requests are set aside with the reason."""
+    out = parse_requests(requests_table(spark, data_dir))
+    _set_aside(out, output_dir(spark, data_dir, "rejected_requests"))
+    return out
 
 
 def validate_score_requests(spark, data_dir):
@@ -701,6 +716,10 @@ def evaluate_model(spark, data_dir):
     report, _, _ = T.evaluate(prepared, T.DEFAULT_FOREST, model=_default_forest(spark, data_dir),
                               cv=_forest_fold_metrics(spark, data_dir))
     report.write.mode("overwrite").option("header", True).csv(output_dir(spark, data_dir, "reports/rfc"))
+    rows = {r["Metric"]: r for r in report.collect()}
+    _save_text(spark, output_dir(spark, data_dir, "metrics/rfc"), json.dumps({
+        "test_accuracy": rows["Accuracy"]["test"], "cv_mean_accuracy": rows["Accuracy"]["cv_mean"],
+        "test_f1_macro": rows["F1 Macro"]["test"], "cv_mean_f1_macro": rows["F1 Macro"]["cv_mean"]}))
     return report
 
 
@@ -750,6 +769,7 @@ def score_request_batch(spark, data_dir):
     out = score_requests(requests_table(spark, data_dir), model, scaler, spec.features)
     out.select("response").where(F.col("response").isNotNull()).write.mode("overwrite") \
         .text(output_dir(spark, data_dir, "request_responses"))
+    _set_aside(out, output_dir(spark, data_dir, "rejected_scored_requests"))
     return out
 
 

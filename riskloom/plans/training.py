@@ -133,6 +133,8 @@ def evaluate(prepared: PreparedSet, config: ModelConfig, model=None, folds: int
     """Five-metric report: mean and population deviation over shuffled stratified
     folds of the training rows (refitted per fold, or ``cv`` when given), and
     the holdout value of ``model`` (fitted on all training rows when not given)."""
+    if config is None:
+        raise ValueError("no model given to evaluate")
     train = training_table(prepared, "train")
     cv = (cv if cv is not None else cv_fold_metrics(prepared, config, folds, seed)).persist()
     if model is None:
