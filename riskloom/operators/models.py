@@ -172,7 +172,7 @@ def predict(model, df: DataFrame) -> DataFrame:
 
 
 def cross_validate(data: DataFrame, config: ModelConfig, fold_col: str = "fold",
-                   label: str = "label", parallelism: int = 3) -> DataFrame:
+                   label: str = "label", parallelism: int = 5) -> DataFrame:
     """Refit on all folds but one and predict that one, for every fold; returns the
     held-out predictions of all folds (``fold``, ``label``, ``class_index``, ...).
     Folds are fitted concurrently; each fit is itself a distributed job."""

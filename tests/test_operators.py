@@ -1,4 +1,7 @@
-"""Edge cases of the operators on small rows built here, including odd ones."""
+"""Edge cases of the operators on small rows built here, including odd ones.
+
+All inputs in this file, dirty text included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
