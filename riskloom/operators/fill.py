@@ -110,10 +110,15 @@ def fill_neighbours(df: DataFrame, cols, key: str | None = "Customer_ID",
         w = (Window.partitionBy(*parts)
              .orderBy(*([F.col(CARRY).desc()] if key is not None else []), F.col(order))
              .rowsBetween(Window.unboundedPreceding, 0))
-        data = data.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in cols else c
-                             for c in data.columns])
         if key is not None:
+            # A row without a key is nobody's neighbour: it keeps its own value.
+            data = data.select(*[F.when(F.col(key).isNull(), F.col(c))
+                                 .otherwise(F.last(c, ignorenulls=True).over(w)).alias(c)
+                                 if c in cols else c for c in data.columns])
             data = data.where(~F.col(CARRY)).drop(CARRY)
+        else:
+            data = data.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in cols else c
+                                 for c in data.columns])
         if key is None and not backward:
             data = _global_forward_carry(data, cols, order)
             return data.select(*names)

@@ -210,3 +210,10 @@ def test_read_raw_csv(spark, tmp_path):
     assert row["row_id"] == 7 and row["Name"] is None and row["Monthly_Inhand_Salary"] is None
     assert row["Type_of_Loan"] == "Auto Loan, and Payday Loan"
     assert row["Amount_invested_monthly"] is None and row["Age"] == "34_"
+
+
+def test_rows_without_key_keep_their_value(spark):
+    rows = [(1, "A", 3.0), (2, None, None), (3, None, 9.0), (4, "A", None)]
+    df = spark.createDataFrame(rows, "row_id long, k string, v double")
+    fwd = fill_neighbours(df, ["v"], key="k", backward=False).orderBy("row_id").collect()
+    assert [r["v"] for r in fwd] == [3.0, None, 9.0, 3.0]
