@@ -255,6 +255,11 @@ def repair(df: DataFrame, recipe: dict, key: str = "Customer_ID", order: str = "
         if not pending:
             break
         stat_cols = [c for c, s in pending.items() if s.op in _STAT_OPS]
+        if stat_cols and any(s.op in _FILL_OPS for s in pending.values()):
+            # A statistic that no later fill depends on can wait for the round
+            # after the fill, where it shares a job with the others.
+            if not any(any(st.op in _FILL_OPS for st in recipe[c][pos[c]:]) for c in stat_cols):
+                stat_cols = []
         work = work.select(*base_cols, *[exprs[c].alias(c) for c in columns])
         exprs = {c: F.col(c) for c in columns}
         if stat_cols:
