@@ -171,6 +171,26 @@ def duplicate_counts(df: DataFrame, variants: dict) -> DataFrame:
                        for n in ["rows", *variants]])
 
 
+def nested_duplicate_counts(df: DataFrame, id_cols) -> DataFrame:
+    """One row: ``rows``, ``duplicate_rows`` over all columns and
+    ``duplicate_rows_without_ids`` over all columns but ``id_cols``.
+
+    Rows equal on every column are also equal without the identifiers, so one
+    grouping by the non-identifier columns (one shuffle of the table) gives both:
+    within a group, rows minus distinct identifier tuples are the full duplicates.
+    NULL equals NULL throughout."""
+    rest = [c for c in df.columns if c not in id_cols]
+    # Hash-partitioned once by the non-identifier columns: grouping by all
+    # columns and then by the non-identifier ones both reuse that partitioning.
+    spread_rows = df.repartition(*[F.col(c) for c in rest])
+    full = spread_rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("k"))
+    groups = full.groupBy(*rest).agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("d"))
+    return groups.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum(F.col("n") - F.col("d")), F.lit(0)).cast("long").alias("duplicate_rows"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows_without_ids"))
+
+
 def column_quantiles(df: DataFrame, columns, probs, exact: bool = True,
                      accuracy: int = stats.APPROX_ACCURACY) -> DataFrame:
     """(column_name, probability, quantile) for every column and probability."""

@@ -420,10 +420,8 @@ def count_implausible_rows(spark, data_dir):
 
 
 def duplicate_record_count(spark, data_dir):
-    cols = list(RAW_COLUMNS)
-    return profile.duplicate_counts(records(spark, data_dir), {
-        "duplicate_rows": cols,
-        "duplicate_rows_without_ids": [c for c in cols if c not in ("row_id", "ID")]})
+    """Repeated records over all columns and over all but the identifiers, from one grouping."""
+    return profile.nested_duplicate_counts(records(spark, data_dir), ("row_id", "ID"))
 
 
 def column_quantiles(spark, data_dir):
