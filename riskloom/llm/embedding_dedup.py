@@ -82,8 +82,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, pivots:
         number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf))
     key = F.when(usable, F.struct(F.xxhash64("label", "embedding").alias("hi"),
                                   F.xxhash64(F.lit(1), "label", "embedding").alias("lo")))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"),
-                          F.col("label")).select("*", key.alias("key"))
+    given = vectors.schema["embedding"].dataType.simpleString()
+    kind = given if given == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind), F.col("label")) \
+        .select("*", key.alias("key"))
     distinct = rows.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("label").alias("label"),
         F.first("embedding").alias("embedding")).checkpoint()
@@ -111,7 +113,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, pivots:
 
     label = distinct.schema["label"].dataType.simpleString()
     dealt = distinct.select("node", "copies", "label", "embedding").mapInArrow(
-        deal, f"node long, copies long, label {label}, embedding array<double>, home int, visits array<int>")
+        deal, f"node long, copies long, label {label}, embedding {kind}, home int, visits array<int>")
     members = dealt.select("node", "copies", "label", "embedding", F.size("embedding").alias("length"), "home",
                            F.explode(F.array_append("visits", F.col("home"))).alias("cell"))
     keys = ["label", "length", "cell"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from array import array
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -71,22 +71,28 @@ def train(texts: list[str | None], toxic: list[int], steps: int = 400, rate: flo
     insult. Features in fewer than ``min_docs`` documents are left out, and ``shrink`` keeps
     a weight at zero unless the labels speak for it.
     """
-    bags, doc_of, seen = [], [], Counter()
+    index: dict[str, int] = {}
+    of_word: dict[str, list[int]] = {}
+    feature, sentence, doc_of = array("i"), array("i"), array("i")
     for d, text in enumerate(texts):
-        own = [[f for w in set(WORDS.findall(sentence)) for f in word_features(w)]
-               for sentence in SENTENCE_END.split((text or "").lower())]
-        seen.update({f for bag in own for f in bag})
-        bags += own
-        doc_of += [d] * len(own)
-    names = sorted(f for f, n in seen.items() if n >= min_docs)
-    index = {f: i for i, f in enumerate(names)}
-    pairs = np.array([(index[f], s) for s, bag in enumerate(bags) for f in bag if f in index], np.int64).reshape(-1, 2)
-    feature, sentence = pairs[:, 0], pairs[:, 1]
-    doc_of, label = np.array(doc_of, np.int64), np.array(toxic, float)
+        for part in SENTENCE_END.split((text or "").lower()):
+            for word in set(WORDS.findall(part)):
+                if word not in of_word:
+                    of_word[word] = [index.setdefault(f, len(index)) for f in word_features(word)]
+                feature.extend(of_word[word])
+                sentence.extend([len(doc_of)] * len(of_word[word]))
+            doc_of.append(d)
+    feature, sentence, doc_of = (np.frombuffer(x, np.int32) if x else np.zeros(0, np.int32) for x in (feature, sentence, doc_of))
+    held = np.unique(feature.astype(np.int64) * max(1, len(texts)) + doc_of[sentence]) // max(1, len(texts))
+    common = np.bincount(held, minlength=len(index)) >= min_docs
+    names = [f for f, keep in zip(index, common) if keep]
+    taking_part = common[feature]
+    feature, sentence = (np.cumsum(common) - 1)[feature[taking_part]], sentence[taking_part]
+    bags, label = len(doc_of), np.array(toxic, float)
     weights, bias = np.zeros(len(names)), -5.0
     first, second = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1 if len(texts) else 1):
-        z = bias + np.bincount(sentence, weights[feature], len(bags))
+        z = bias + np.bincount(sentence, weights[feature], bags)
         clean = np.bincount(doc_of, np.logaddexp(0, z), len(texts))  # -log P(no toxic sentence)
         slope = np.where(label == 1, -1 / np.expm1(np.clip(clean, 1e-6, 500)), 1.0)
         pull = slope[doc_of] / (1 + np.exp(-z)) / len(texts)
