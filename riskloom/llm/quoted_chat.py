@@ -60,18 +60,19 @@ def answered_messages(messages: DataFrame) -> DataFrame:
 def follow_to_start(answers: DataFrame) -> DataFrame:
     """(message_id, conversation_id, turn): the first message reached and the steps to it.
 
-    Every round doubles the steps that are known, so a chain of n messages takes log n rounds.
+    Every round doubles the steps that are known, so a chain of n messages takes log n rounds;
+    messages that have arrived take no part in later ones.
     """
     known = answers.select("message_id", F.coalesce("parent", "message_id").alias("up"),
-                           F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("turn")).checkpoint()
-    steps = None
-    while (total := known.agg(F.sum("turn")).first()[0]) != steps:
-        steps = total
+                           F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("turn"),
+                           F.col("parent").isNotNull().alias("open")).checkpoint()
+    while not known.where("open").isEmpty():
         above = known.where(F.col("turn") > 0).select(
             F.col("message_id").alias("up"), F.col("up").alias("top"), F.col("turn").alias("more"))
-        known = known.join(above, "up", "left").select(
+        moved = known.where("open").join(above, "up", "left").select(
             "message_id", F.coalesce("top", "up").alias("up"),
-            (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn")).checkpoint()
+            (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"), F.col("top").isNotNull().alias("open"))
+        known = known.where(~F.col("open")).unionAll(moved).checkpoint()
     return known.select("message_id", F.col("up").alias("conversation_id"), "turn")
 
 
