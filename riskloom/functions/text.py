@@ -15,7 +15,7 @@ NA_TOKENS = (
 
 # A plain decimal number: optional sign, digits with optional fraction, optional
 # exponent, nothing around it.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # "N Years and M Months", singular or plural, case-sensitive.
 HISTORY_PATTERN = r"([0-9]+)\s+Years?\s+and\s+([0-9]+)\s+Months?"

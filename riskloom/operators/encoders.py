@@ -31,10 +31,10 @@ def fit_vocabulary(df: DataFrame, expr, is_array: bool = False, max_size: int =
 
 
 def one_hot(expr, categories, prefix: str, drop_first: bool = True) -> dict:
-    """{prefix_X: 0/1 int} for sorted categories, without the first when ``drop_first``."""
+    """{prefix + category: 0/1 int} for sorted categories, without the first when ``drop_first``."""
     cats = list(categories)[1:] if drop_first else list(categories)
     c = _col(expr)
-    return {f"{prefix}{flag_name(v)}": F.coalesce((c == F.lit(v)).cast("int"), F.lit(0))
+    return {f"{prefix}{v}": F.coalesce((c == F.lit(v)).cast("int"), F.lit(0))
             for v in cats}
 
 

@@ -34,13 +34,27 @@ BUCKETS_PER_PARTITION = 4
 
 
 def _bucket_plan(df: DataFrame, order: str, rows_per_bucket: int):
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    """Where each range but the first begins: quantiles of ``order``, so that ranges hold
+    about as many rows each, however the positions are spread. None for an empty table."""
+    n = df.count()
     if not n:
         return None
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(parts * BUCKETS_PER_PARTITION, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / n_buckets))
-    return int(lo), int(width)
+    cuts = df.agg(F.percentile_approx(order, [k / n_buckets for k in range(1, n_buckets)], 10 * n_buckets)).first()[0]
+    return sorted(set(cuts or ()))
+
+
+def _bucket(order: str, cuts: list):
+    """The number of cuts at or below a position, found in two steps of about sqrt(n) comparisons."""
+    if not cuts:
+        return F.lit(0)
+    step = math.isqrt(len(cuts)) + 1
+    blocks = [cuts[i:i + step] for i in range(0, len(cuts), step)]
+    passed = lambda bounds: F.size(F.filter(bounds, lambda b: b <= F.col(order)))
+    block = passed(F.array(*[F.lit(b[0]) for b in blocks]))
+    inner = F.get(F.array(*[F.array(*map(F.lit, b)) for b in blocks]), block - 1)
+    return F.when(block == 0, 0).otherwise((block - 1) * step + passed(inner))
 
 
 def _last_seen(c: str, order: str):
@@ -96,8 +110,7 @@ def fill_neighbours(df: DataFrame, cols, key: str | None = "Customer_ID",
     plan = _bucket_plan(df, order, rows_per_bucket)
     if plan is None:
         return df
-    lo, width = plan
-    data = df.withColumn(BUCKET, F.expr(f"(`{order}` - {lo}) div {width}"))
+    data = df.withColumn(BUCKET, _bucket(order, plan))
 
     if forward and key is not None:
         carries = _key_carries(data, cols, key, order)

@@ -65,6 +65,8 @@ def config_from_row(row) -> ModelConfig:
 
 
 def assemble(df: DataFrame, features, output: str = "features") -> DataFrame:
+    """The standardised features as one vector; a missing one takes 0, the training mean."""
+    df = df.fillna(0.0, subset=list(features))
     return VectorAssembler(inputCols=list(features), outputCol=output,
                            handleInvalid="error").transform(df)
 
@@ -147,10 +149,10 @@ def fit(train: DataFrame, config: ModelConfig, features_col: str = "features", l
             **({"weightCol": "weight"} if config.class_weight else {}))
         return ForestModel(rf.fit(data))
     if config.family in ("xgb", "lgbm"):
-        depth = 6 if config.max_depth is None else int(config.max_depth)
-        min_rows = 1
-        if config.family == "lgbm":
-            depth, min_rows = min(depth, LEAF_BOUND_DEPTH), LEAF_MIN_ROWS
+        leaf_bound = config.family == "lgbm"
+        default = LEAF_BOUND_DEPTH if leaf_bound else 6
+        depth = default if config.max_depth is None else int(config.max_depth)
+        min_rows = LEAF_MIN_ROWS if leaf_bound else 1
         def fit_class(c):
             binary = train.withColumn("_target", (F.col(label) == c).cast("double"))
             gbt = GBTClassifier(featuresCol=features_col, labelCol="_target",

@@ -2,10 +2,8 @@
 
 Every statistic is one aggregate job over all requested columns at once; only the
 resulting numbers (or a size-checked table of group statistics) reach the driver.
-Exact quantiles use Spark's ``percentile`` (linear interpolation between order
-statistics, like pandas and DuckDB ``quantile_cont``); its buffer holds the
-distinct values of a column, so very large, high-cardinality deliveries should
-use the approximate variants, whose rank error is stated.
+Exact quantiles interpolate linearly between order statistics and are ranked across
+tasks; the approximate variants are cheaper and state their rank error.
 """
 
 from __future__ import annotations
@@ -30,37 +28,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Inputs Catalyst estimates above this size use the distributed exact method.
-DISTRIBUTED_QUANTILE_BYTES = 8 * 1024 ** 3
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of the plan (file sizes through projections)."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    except Exception:
-        return 0
-    return int(size) if isinstance(size, int) else int(str(size.toString()))
-
-
-def exact_quantiles(df: DataFrame, columns: dict, probs, method: str = "auto") -> dict:
+def exact_quantiles(df: DataFrame, columns: dict, probs) -> dict:
     """{name: [q(p) for p in probs]} for each named column expression.
 
     Linear interpolation between order statistics; NULLs are ignored and a column
-    without values gives a list of None. ``method``: ``"buffer"`` is one
-    ``percentile`` aggregate (its final merge holds a column's distinct values in
-    one task), ``"distributed"`` ranks distinct values across tasks (see
-    :func:`distributed_quantiles`), ``"auto"`` picks by the estimated input size.
+    without values gives a list of None. Distinct values are ranked across tasks
+    (see :func:`distributed_quantiles`), so no task gathers a column.
     """
-    if not columns:
-        return {}
-    probs = [float(p) for p in probs]
-    if method == "auto":
-        method = "distributed" if _estimated_bytes(df) > DISTRIBUTED_QUANTILE_BYTES else "buffer"
-    if method == "distributed":
-        return distributed_quantiles(df, columns, probs)
-    row = df.agg(*[F.percentile(_col(e), probs).alias(n) for n, e in columns.items()]).first()
-    return {n: (list(row[n]) if row[n] is not None else [None] * len(probs)) for n in columns}
+    return distributed_quantiles(df, columns, probs) if columns else {}
 
 
 def distributed_quantiles(df: DataFrame, columns: dict, probs, group=None) -> dict:
@@ -182,30 +157,20 @@ def medians(df: DataFrame, columns: dict) -> dict:
     return {n: q[0] for n, q in exact_quantiles(df, columns, [0.5]).items()}
 
 
-def group_medians(df: DataFrame, group, columns: dict, max_groups: int = MAX_LOOKUP_GROUPS,
-                  method: str = "auto"):
+def group_medians(df: DataFrame, group, columns: dict, max_groups: int = MAX_LOOKUP_GROUPS):
     """Median of each column per non-null group value.
 
     Returns ``{name: {group_value: median}}`` when the number of groups is within
-    ``max_groups``, else the grouped DataFrame (``_group`` plus one column per
-    name) for a join. On large inputs (``method="auto"``) the medians are ranked
-    across tasks by :func:`distributed_quantiles`, so a group holding a large
-    share of the rows is not merged in one task.
+    ``max_groups``, ranked across tasks by :func:`distributed_quantiles`, so a group with a
+    large share of the rows is not merged in one task. More groups come back as a
+    DataFrame (``_group`` plus one column per name) for a join.
     """
     g = _col(group).alias("_group")
     narrow = df.select(g, *[_col(e).alias(n) for n, e in columns.items()]).where(F.col("_group").isNotNull())
-    if method == "auto":
-        method = "distributed" if _estimated_bytes(df) > DISTRIBUTED_QUANTILE_BYTES else "buffer"
-    if method == "distributed":
-        n_groups = narrow.select("_group").distinct().limit(max_groups + 1).count()
-        if n_groups <= max_groups:
-            res = distributed_quantiles(narrow, {n: F.col(n) for n in columns}, [0.5], group="_group")
-            return {n: {gv: q[0] for gv, q in res[n].items()} for n in columns}
-    table = narrow.groupBy("_group").agg(*[F.median(n).alias(n) for n in columns])
-    rows = table.limit(max_groups + 1).collect()
-    if len(rows) > max_groups:
-        return table
-    return {n: {r["_group"]: r[n] for r in rows if r[n] is not None} for n in columns}
+    if narrow.select("_group").distinct().limit(max_groups + 1).count() > max_groups:
+        return narrow.groupBy("_group").agg(*[F.median(n).alias(n) for n in columns])
+    res = distributed_quantiles(narrow, {n: F.col(n) for n in columns}, [0.5], group="_group")
+    return {n: {gv: q[0] for gv, q in res[n].items()} for n in columns}
 
 
 def lookup(key, mapping: dict) -> Column:

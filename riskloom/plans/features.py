@@ -71,7 +71,7 @@ class FeatureSpec:
 
     @property
     def features(self) -> list:
-        occ = [OCCUPATION_PREFIX + flag_name(o) for o in self.occupation_categories[1:]]
+        occ = [OCCUPATION_PREFIX + o for o in self.occupation_categories[1:]]
         return list(SCALAR_FEATURES) + list(self.loan_features) + occ
 
     def to_json(self) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,15 +81,27 @@ def parsed_numeric() -> dict:
     return cols
 
 
+INPUT_TABLES = ("credit_records", "score_requests", "model_predictions", "tuning_grid")
+
+
 def data_key(spark: SparkSession, data_dir: str) -> str:
-    """Identity of the delivered records: path, size and modification time."""
-    path = table_path(data_dir, "credit_records")
+    """Identity of the inputs: path, size and modification time of every file of every
+    table, and the code of the recipes, so that no result outlives what it was made from."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(hpath)
-    ident = f"{fs.makeQualified(hpath).toString()}|{st.getLen()}|{st.getModificationTime()}"
-    return hashlib.sha1(ident.encode()).hexdigest()[:16]
+    ident = hashlib.sha1()
+    for module in ("clean.py", "features.py", "repair.py", "training.py"):
+        ident.update(resources.files("riskloom.plans").joinpath(module).read_bytes())
+    for name in INPUT_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            continue
+        listing, found = fs.listFiles(path, True), []
+        while listing.hasNext():
+            st = listing.next()
+            found.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        ident.update("\n".join([name, *sorted(found)]).encode())
+    return ident.hexdigest()[:16]
 
 
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -247,7 +260,9 @@ def zero_outliers_inquiries(spark, data_dir):
 
 def _repair_job(columns):
     def job(spark, data_dir):
-        out, _ = rp.repair_training(records(spark, data_dir), columns)
+        out, state = rp.repair_training(records(spark, data_dir), columns)
+        # Kept to repair new records with the same fences and medians.
+        _save_text(spark, output_dir(spark, data_dir, f"repair_state_{'_'.join(columns)}"), state.to_json())
         return out
     return job
 
@@ -731,27 +746,27 @@ def _winner_from_stored_runs(spark, data_dir):
     return config_from_row(row), chosen["run_id"]
 
 
-def ensure_winner(spark, data_dir):
-    """The saved winning model bundle (model, scaler, spec, meta).
+def deploy_selected_model(spark, data_dir):
+    """Fit the candidate that the stored tuning runs selected and save it as the winner.
 
-    A bundle saved by :func:`tune_and_select_model` is used as is. Without one,
-    the candidate chosen by the stored tuning runs is refitted on the training
-    split and saved as the winner.
-    """
+    A step of its own, for when no search has saved a winner: scoring only ever loads."""
     from riskloom.plans import training as T
-    root = output_dir(spark, data_dir, "winner")
-    if not T.winner_exists(spark, root):
-        prepared = ensure_prepared(spark, data_dir)
-        config, run = _winner_from_stored_runs(spark, data_dir)
-        model = T.fit(T.training_table(prepared), config)
-        T.save_model(prepared, model, T.winner_path(root), config, {"selected_by": run})
-    return T.load_winner(spark, root)
+    prepared = ensure_prepared(spark, data_dir)
+    config, run = _winner_from_stored_runs(spark, data_dir)
+    model = T.fit(T.training_table(prepared), config)
+    T.save_model(prepared, model, T.winner_path(output_dir(spark, data_dir, "winner")), config, {"selected_by": run})
+
+
+def saved_winner(spark, data_dir):
+    """The saved winning model with its scaler, feature spec and metadata; fails if there is none."""
+    from riskloom.plans import training as T
+    return T.load_winner(spark, output_dir(spark, data_dir, "winner"))
 
 
 def predict_with_model(spark, data_dir):
     """Every cleaned and encoded record scored by the saved winner."""
     from riskloom.operators.models import assemble, predict
-    model, scaler, spec, _ = ensure_winner(spark, data_dir)
+    model, scaler, spec, _ = saved_winner(spark, data_dir)
     prepared = ensure_prepared(spark, data_dir)
     rows = assemble(prepared.split(), spec.features)
     out = predict(model, rows)
@@ -762,7 +777,7 @@ def predict_with_model(spark, data_dir):
 def score_request_batch(spark, data_dir):
     """Requests decoded, validated, featurised, scaled and scored; responses written as JSON lines."""
     from riskloom.plans.scoring import check_feature_order, score_requests
-    model, scaler, spec, _ = ensure_winner(spark, data_dir)
+    model, scaler, spec, _ = saved_winner(spark, data_dir)
     check_feature_order(spec.features)
     out = score_requests(requests_table(spark, data_dir), model, scaler, spec.features)
     out.select("response").where(F.col("response").isNotNull()).write.mode("overwrite") \
@@ -772,15 +787,20 @@ def score_request_batch(spark, data_dir):
 
 
 def score_request_stream(spark, data_dir):
-    """The request table consumed as a stream with checkpointed progress."""
+    """The request table consumed as a stream with checkpointed progress.
+
+    All files of the table are read, whatever their names, and files added later continue the
+    stream. Another model starts a stream of its own, so results never mix models."""
     from riskloom.plans.scoring import check_feature_order
     from riskloom.streaming.scoring import score_stream
-    model, scaler, spec, _ = ensure_winner(spark, data_dir)
+    model, scaler, spec, meta = saved_winner(spark, data_dir)
     check_feature_order(spec.features)
-    schema = requests_table(spark, data_dir).schema
-    base = output_dir(spark, data_dir, "request_stream")
-    return score_stream(spark, data_dir, schema, model, scaler, f"{base}/sink", f"{base}/checkpoint",
-                        file_pattern="score_requests.parquet")
+    source = table_path(data_dir, "score_requests")
+    version = hashlib.sha1(json.dumps([meta, scaler, source], sort_keys=True).encode()).hexdigest()[:16]
+    base = artifact_path(spark, "request_stream", version)
+    out = score_stream(spark, source, spark.read.parquet(source).schema, model, scaler, f"{base}/sink", f"{base}/checkpoint")
+    _set_aside(out, output_dir(spark, data_dir, "rejected_streamed_requests"))
+    return out
 
 
 def grid_search(spark, data_dir):

@@ -203,8 +203,8 @@ def _project(step: Step, c: Column, column: str, state: RepairState) -> Column |
 def _apply_stat(step: Step, c: Column, column: str, state: RepairState) -> Column:
     if step.op in ("fence_mask", "fence_cap", "zero_outside"):
         fence = state.fences[column][2]
-        if fence is None:
-            return c
+        if fence is None:  # a column without any value
+            return F.coalesce(c, F.lit(0.0)) if step.op == "zero_outside" else c
         f = F.lit(fence)
         if step.op == "fence_mask":
             return F.when(c <= f, c)
@@ -264,7 +264,9 @@ def repair(df: DataFrame, recipe: dict, key: str = "Customer_ID", order: str = "
         exprs = {c: F.col(c) for c in columns}
         if stat_cols:
             if fitting:
-                _fit_stats(work, {c: pending[c] for c in stat_cols}, state, exact)
+                tables = _fit_stats(work, {c: pending[c] for c in stat_cols}, state, exact)
+            else:
+                tables = {}
             updates = {}
             for c in stat_cols:
                 step = pending[c]
@@ -276,7 +278,7 @@ def repair(df: DataFrame, recipe: dict, key: str = "Customer_ID", order: str = "
             for group in {pending[c].args[0] for c in stat_cols if pending[c].op == "group_median"}:
                 group_cols = [c for c in stat_cols
                               if pending[c].op == "group_median" and pending[c].args[0] == group]
-                fitted = {c: state.group_medians.get(c, {}) for c in group_cols}
+                fitted = tables.get(group) or {c: state.group_medians.get(c, {}) for c in group_cols}
                 work = stats.fill_from_groups(work, group, fitted, group_cols)
             for c in stat_cols:
                 pos[c] += 1
@@ -294,7 +296,11 @@ def repair(df: DataFrame, recipe: dict, key: str = "Customer_ID", order: str = "
     return out, state
 
 
-def _fit_stats(work: DataFrame, steps: dict, state: RepairState, exact: bool) -> None:
+def _fit_stats(work: DataFrame, steps: dict, state: RepairState, exact: bool) -> dict:
+    """Learn the statistics of ``steps`` into ``state``.
+
+    Medians of more groups than a saved state should hold are returned as tables by group column.
+    """
     fence_cols = {c: F.col(c) for c, s in steps.items()
                   if s.op in ("fence_mask", "fence_cap", "fence_keep", "zero_outside", "audit_fence")}
     median_cols = {c: F.col(c) for c, s in steps.items() if s.op == "median"}
@@ -308,16 +314,18 @@ def _fit_stats(work: DataFrame, steps: dict, state: RepairState, exact: bool) ->
         target[c] = [q1, q3, stats.upper_fence(q1, q3)]
     for c in median_cols:
         state.medians[c] = q[f"m_{c}"][2]
-    groups = {}
+    groups, tables = {}, {}
     for c, s in steps.items():
         if s.op == "group_median":
             groups.setdefault(s.args[0], []).append(c)
     for group, cols in groups.items():
         fitted = stats.group_medians(work, group, {c: F.col(c) for c in cols})
-        if not isinstance(fitted, dict):
-            raise RuntimeError(f"more than {stats.MAX_LOOKUP_GROUPS} groups in {group}")
+        if isinstance(fitted, DataFrame):
+            tables[group] = fitted
+            continue
         for c in cols:
             state.group_medians[c] = fitted[c]
+    return tables
 
 
 def repair_training(df: DataFrame, columns=None, keep=(), state=None):
@@ -333,10 +341,12 @@ def repair_exploratory(df: DataFrame, columns=None, keep=(), state=None):
 
 
 def outlier_audit(repaired: DataFrame, state: RepairState, columns=AUDITED_COLUMNS) -> DataFrame:
-    """Per audited column: its fitted fence and the repaired rows still above it."""
-    cols = [c for c in columns if state.fence_of(c) is not None and c in repaired.columns]
-    counts = repaired.agg(*[F.count_if(F.col(c) > F.lit(state.fence_of(c))).alias(c) for c in cols])
-    rows = [F.struct(F.lit(c).alias("column_name"),
-                     F.lit(float(state.fence_of(c))).alias("upper_fence"),
+    """Per audited column: its fitted fence and the repaired rows still above it.
+
+    A column without values has no fence and no row above it."""
+    cols = [c for c in columns if c in repaired.columns]
+    fences = {c: F.lit(state.fence_of(c)).cast("double") for c in cols}
+    counts = repaired.agg(*[F.count_if(F.col(c) > fences[c]).alias(c) for c in cols])
+    rows = [F.struct(F.lit(c).alias("column_name"), fences[c].alias("upper_fence"),
                      F.col(c).cast("long").alias("rows_above")) for c in cols]
     return counts.select(F.inline(F.array(*rows)))

@@ -32,7 +32,7 @@ FORM_RANGES = {
 UNBOUNDED_FIELDS = ("Monthly_Balance", "Changed_Credit_Limit")
 CREDIT_MIXES = ("Good", "Standard", "Bad")
 MIN_PAYMENTS = ("No", "Yes", "Not Mentioned")
-BEHAVIOUR_PATTERN = r"^(High|Low)_spent_(Small|Medium|Large)_value_payments$"
+BEHAVIOUR_PATTERN = r"^(High|Low)_spent_(Small|Medium|Large)_value_payments\z"
 
 
 def _absent(name: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,18 @@ def _string_list(v: Column) -> Column:
                   F.try_variant_get(v, "$", "array<string>"))
 
 
+@contextmanager
+def _repeated_keys_allowed(spark):
+    """Expressions analysed inside accept JSON objects that repeat a key; the last value counts."""
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def decode_requests(requests: DataFrame, keep=("request_id",)) -> DataFrame:
     """Typed form fields of each request, with ``error`` set when it cannot be read.
 
@@ -62,13 +76,17 @@ def decode_requests(requests: DataFrame, keep=("request_id",)) -> DataFrame:
     ``_present`` lists the keys the object carries, so callers can tell an
     absent field from a NULL one.
     """
-    doc = F.try_parse_json(F.col("body"))
+    # As an array element followed by an end mark, a body with text after its object does not parse.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(', "end"]')))
+    ended = F.try_variant_get(whole, "$[1]", "string") == "end"
+    doc = F.when(ended & F.try_variant_get(whole, "$[2]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
     is_object = _type_of(doc).startswith("OBJECT")
     error = (F.when(F.col("content_type").isNull() | (F.col("content_type") != JSON_CONTENT_TYPE),
                     F.lit(UNSUPPORTED))
              .when(~F.coalesce(is_object, F.lit(False)), F.lit(MALFORMED)))
-    staged = requests.select(*keep, error.alias("error"), doc.alias("_doc"),
-                             F.json_object_keys("body").alias("_keys"))
+    with _repeated_keys_allowed(requests.sparkSession):
+        staged = requests.select(*keep, error.alias("error"), doc.alias("_doc"),
+                                 F.json_object_keys("body").alias("_keys"))
     ok = F.col("error").isNull()
     fields = {}
     for name in TEXT_FIELDS:

@@ -176,8 +176,9 @@ def test_distributed_quantiles_equal_percentile(spark):
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
     cols = {n: F.col(n) for n in "abcd"}
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    exact = stats.exact_quantiles(df, cols, probs, method="buffer")
-    dist = stats.exact_quantiles(df, cols, probs, method="distributed")
+    row = df.agg(*[F.percentile(n, probs).alias(n) for n in "abcd"]).first()
+    exact = {n: row[n] or [None] * len(probs) for n in "abcd"}
+    dist = stats.exact_quantiles(df, cols, probs)
     for n in "abcd":
         for x, y in zip(exact[n], dist[n]):
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12), (n, exact[n], dist[n])
@@ -192,8 +193,9 @@ def test_distributed_group_medians_equal_buffer(spark):
     rows += [("empty", None, None)]
     df = spark.createDataFrame(rows, "g string, v double, w double")
     cols = {"v": F.col("v"), "w": F.col("w")}
-    buf = stats.group_medians(df, "g", cols, method="buffer")
-    dist = stats.group_medians(df, "g", cols, method="distributed")
+    rows = df.where("g is not null").groupBy("g").agg(F.median("v").alias("v"), F.median("w").alias("w")).collect()
+    buf = {n: {r.g: r[n] for r in rows if r[n] is not None} for n in "vw"}
+    dist = stats.group_medians(df, "g", cols)
     assert buf == dist
 
 

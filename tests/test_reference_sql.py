@@ -34,15 +34,3 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     actual = getattr(jobs, name)(spark, data_dir).toPandas()
     assert_same(actual, expected[list(actual.columns)] if set(actual.columns) == set(expected.columns)
                 else expected, rel=1e-9, abs_=1e-7)
-
-
-def test_repair_with_distributed_statistics_matches_reference(spark, monkeypatch):
-    """The repair recipe gives the same numbers when every quantile and group
-    median is ranked across tasks (the method used for large inputs)."""
-    from riskloom.operators import stats
-    from tests.conftest import data_root
-    monkeypatch.setattr(stats, "DISTRIBUTED_QUANTILE_BYTES", 0)
-    d = os.path.join(data_root(), "sf0.001")
-    expected = duckdb_result(d, STATEMENTS["repair_numeric_columns"])
-    actual = jobs.repair_numeric_columns(spark, d).toPandas()
-    assert_same(actual, expected[list(actual.columns)], rel=1e-9, abs_=1e-7)
