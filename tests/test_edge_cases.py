@@ -87,3 +87,21 @@ def test_an_unreadable_model_is_not_a_missing_one(spark, tmp_path):
     (tmp_path / "meta" / "part-0").write_text("not json")
     with pytest.raises(ValueError):
         load_bundle(spark, str(tmp_path))
+
+
+def test_a_stream_reads_every_file_of_the_table_once(spark, sf0001, tmp_path):
+    from riskloom.streaming.scoring import read_arriving
+    single = os.path.join(sf0001, "score_requests.parquet")
+    rows = spark.read.parquet(single)
+    folder, seen = f"{tmp_path}/score_requests.parquet", []
+    rows.repartition(3).write.parquet(folder)
+
+    def run(table, progress):
+        seen.clear()
+        (read_arriving(spark, table, rows.schema, 1).writeStream.foreachBatch(lambda batch, _: seen.append(batch.count()))
+         .option("checkpointLocation", f"{tmp_path}/{progress}").trigger(availableNow=True).start().awaitTermination())
+        return sum(seen)
+
+    assert run(single, "a") == run(folder, "b") == rows.count()
+    rows.limit(7).write.mode("append").parquet(folder)
+    assert run(folder, "b") == 7

@@ -77,9 +77,9 @@ def test_stream_equals_batch_and_resumes(spark, prepared):
     requests = jobs.requests_table(spark, d)
     batch = score_requests(requests, model, p.scaler, p.features)
     base = tempfile.mkdtemp(prefix="riskloom-stream-")
-    kwargs = dict(file_pattern="score_requests.parquet")
-    first = score_stream(spark, d, requests.schema, model, p.scaler, f"{base}/sink", f"{base}/ck", **kwargs)
-    second = score_stream(spark, d, requests.schema, model, p.scaler, f"{base}/sink", f"{base}/ck", **kwargs)
+    table = os.path.join(d, "score_requests.parquet")
+    first = score_stream(spark, table, requests.schema, model, p.scaler, f"{base}/sink", f"{base}/ck")
+    second = score_stream(spark, table, requests.schema, model, p.scaler, f"{base}/sink", f"{base}/ck")
     cols = ["request_id", "error", "credit_score_prediction", "class_index", "response"]
     want = sorted(map(tuple, batch.select(*cols).collect()), key=str)
     assert sorted(map(tuple, first.select(*cols).collect()), key=str) == want
