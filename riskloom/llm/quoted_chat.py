@@ -28,7 +28,7 @@ def text_at_level(text: Column, level: int) -> Column:
     """The lines of one quote level without their marks; level 0 is the message's own text."""
     lines = F.filter(F.split(text, r"\r?\n", -1), lambda x: quote_level(x) == level)
     if level == 0:
-        kept = F.filter(lines, lambda x: ~x.rlike(INTRODUCTION)) if level == 0 else lines
+        kept = F.filter(lines, lambda x: ~x.rlike(INTRODUCTION))
         return F.btrim(F.array_join(F.when(text.rlike(r"(?m)^[ \t]*>"), kept).otherwise(lines), "\n"), F.lit(" \t\r\n"))
     return F.btrim(F.array_join(F.transform(lines, lambda x: F.regexp_replace(x, MARKS + " ?", "")), "\n"), F.lit(" \t\r\n"))
 
