@@ -68,9 +68,12 @@ def _first_seen(c: str, order: str):
     return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
 
 
-def _key_carries(data: DataFrame, cols, key: str, order: str) -> DataFrame:
+def _key_carries(data: DataFrame, cols, key: str, order: str, or_later: bool) -> DataFrame:
     """Per (key, bucket): the key's last value before the bucket, for each column
-    whose first rows in the bucket are gaps. One row per such (key, bucket)."""
+    whose first rows in the bucket are gaps. One row per such (key, bucket).
+
+    With ``or_later`` a key without an earlier value gives its first value, which is
+    then the nearest later one."""
     aggs = []
     for i, c in enumerate(cols):
         aggs += [
@@ -78,13 +81,19 @@ def _key_carries(data: DataFrame, cols, key: str, order: str) -> DataFrame:
             F.min(F.when(F.col(c).isNull(), F.col(order))).alias(f"_gap{i}"),
             F.min(F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_val{i}"),
         ]
+        if or_later:
+            aggs.append(_first_seen(c, order).alias(f"_first{i}"))
     summary = data.groupBy(key, BUCKET).agg(*aggs)
-    before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    by_key = Window.partitionBy(key).orderBy(BUCKET)
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    anywhere = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = []
     for i, c in enumerate(cols):
         gap, val = F.col(f"_gap{i}"), F.col(f"_val{i}")
         leading_gap = gap.isNotNull() & (val.isNull() | (gap < val))
         prior = F.last(F.col(f"_last{i}"), ignorenulls=True).over(before)
+        if or_later:
+            prior = F.coalesce(prior, F.first(F.col(f"_first{i}"), ignorenulls=True).over(anywhere))
         carried.append(F.when(leading_gap, prior).alias(c))
     out = summary.select(key, BUCKET, *carried)
     any_carry = F.col(cols[0]).isNotNull()
@@ -95,14 +104,19 @@ def _key_carries(data: DataFrame, cols, key: str, order: str) -> DataFrame:
 
 def fill_neighbours(df: DataFrame, cols, key: str | None = "Customer_ID",
                     order: str = "row_id", forward: bool = True, backward: bool = True,
-                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int = ROWS_PER_BUCKET, within_key: bool = False) -> DataFrame:
     """Fill gaps in ``cols`` from neighbouring rows in ``order``.
 
     ``forward``: a gap takes the nearest earlier value of the same ``key``
     (or of the whole table when ``key`` is None). ``backward``: a gap still left
     takes the nearest later value in the whole table, whatever its key. Gaps
     after the last value stay NULL. All columns share one shuffle and one sort.
+
+    ``within_key``: both fills stay within the key, so a key without any value keeps its gaps.
     """
+    if within_key and (key is None or not (forward and backward)):
+        raise ValueError("filling within a key needs the key and both directions")
+    backward = backward and not within_key
     cols = list(cols)
     if not cols or not (forward or backward):
         return df
@@ -113,7 +127,7 @@ def fill_neighbours(df: DataFrame, cols, key: str | None = "Customer_ID",
     data = df.withColumn(BUCKET, _bucket(order, plan))
 
     if forward and key is not None:
-        carries = _key_carries(data, cols, key, order)
+        carries = _key_carries(data, cols, key, order, within_key)
         data = (data.withColumn(CARRY, F.lit(False))
                 .unionByName(carries.withColumn(CARRY, F.lit(True)), allowMissingColumns=True))
     data = data.repartition(BUCKET)

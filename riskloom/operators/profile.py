@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import present
+from riskloom.functions.text import parse_number, present
 from riskloom.operators import stats
 
 
@@ -102,6 +102,26 @@ def profile_columns(df: DataFrame, columns) -> DataFrame:
              "row_count", "missing_count", "distinct_count")
 
 
+def column_type_audit(df: DataFrame, columns) -> DataFrame:
+    """Per column: the type that an inferring reader would give it, its present values that are
+    numbers and that are not, and the most frequent of the latter (ties to the smallest).
+
+    One stray value such as ``'34_'`` makes such a reader take a whole number column for
+    text. Numbers are counted as one group before the shuffle, which carries only the junk."""
+    cols = {n: present(e.cast("string")) for n, e in _columns(columns).items()}
+    pairs = _unpivot(df, cols).withColumn("is_number", parse_number("value").isNotNull())
+    counts = pairs.groupBy("column_name", "is_number", F.when(~F.col("is_number"), F.col("value")).alias("other")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    junk = F.col("other").isNotNull()
+    out = counts.groupBy("column_name").agg(
+        F.sum(F.when(F.col("is_number"), F.col("n")).otherwise(0)).alias("number_count"),
+        F.sum(F.when(junk, F.col("n")).otherwise(0)).alias("other_count"),
+        F.min_by("other", F.when(junk, F.struct(-F.col("n"), F.col("other")))).alias("top_other"),
+        F.coalesce(F.max(F.when(junk, F.col("n"))), F.lit(0)).alias("top_other_count"))
+    return out.select("column_name", F.when(F.col("other_count") == 0, "numeric").otherwise("text").alias("inferred_type"),
+                      "number_count", "other_count", "top_other", "top_other_count")
+
+
 def approx_distinct(df: DataFrame, columns, rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
     """Distinct present values per column: a HyperLogLog++ estimate (never above
     the row count), made exact for columns estimated at ``exact_below`` values or

@@ -38,7 +38,7 @@ from riskloom.sources.records import (
     CATEGORICAL_COLUMNS, RAW_COLUMNS, load_records, read_raw, spread, table_path,
 )
 from riskloom.sources.requests import parse_requests
-from riskloom.workspace import artifact_path
+from riskloom.workspace import artifact_path, materialize
 
 PARSED_TEXT_COLUMNS = (
     "Age", "Annual_Income", "Monthly_Inhand_Salary", "Num_Bank_Accounts", "Num_Credit_Card",
@@ -294,6 +294,31 @@ def repair_numeric_columns(spark, data_dir):
     return out
 
 
+def repair_numeric_within_customers(spark, data_dir):
+    """All seventeen numeric fields; no customer's value is written into another's records."""
+    out, state = rp.repair_within_customers(records(spark, data_dir))
+    _save_text(spark, output_dir(spark, data_dir, "repair_state_within_customers"), state.to_json())
+    return out
+
+
+def _repair_state(spark, data_dir):
+    """The fences and medians fitted on the records, read back from where a repair saved them."""
+    path = output_dir(spark, data_dir, "repair_state")
+    if not _done(spark, path):
+        _, state = rp.repair_training(records(spark, data_dir))
+        _save_text(spark, path, state.to_json())
+    return rp.RepairState.from_json(spark.read.text(path, wholetext=True).first()[0])
+
+
+def repair_requests_with_fitted_state(spark, data_dir):
+    """Numbers of incomplete or absurd requests, repaired with what the records taught."""
+    from riskloom.sources.requests import decode_requests
+    decoded = decode_requests(requests_table(spark, data_dir).dropDuplicates(["request_id"]))
+    occupation = F.when(F.col("Occupation") == "Unknown", rp.OCCUPATION_SENTINEL).otherwise(F.col("Occupation"))
+    return rp.repair_single_rows(decoded.where(F.col("error").isNull()), _repair_state(spark, data_dir), occupation,
+                                 keep=["request_id"])
+
+
 def repair_numeric_exploratory(spark, data_dir):
     out, _ = rp.repair_exploratory(records(spark, data_dir))
     return out
@@ -394,6 +419,17 @@ def profile_raw_records(spark, data_dir):
     return profile.profile_columns(records(spark, data_dir), list(RAW_COLUMNS))
 
 
+def column_type_audit(spark, data_dir):
+    """Columns that junk makes look like text although they hold numbers."""
+    return profile.column_type_audit(records(spark, data_dir), list(RAW_COLUMNS))
+
+
+def customer_fact_conflicts(spark, data_dir):
+    """Months in which a fact differs from the customer's usual one: is a neighbour's value safe to copy?"""
+    from riskloom.plans.conflicts import fact_conflicts
+    return fact_conflicts(records(spark, data_dir))
+
+
 def approx_distinct_counts(spark, data_dir):
     return profile.approx_distinct(records(spark, data_dir), list(RAW_COLUMNS))
 
@@ -568,7 +604,7 @@ def classification_metrics_by_fold(spark, data_dir):
 
 def cv_summary_report(spark, data_dir):
     """Report per run, family and metric; one report folder per model family."""
-    out = cv_summary(classification_metrics_by_fold(spark, data_dir), ["run_id", "model_family"])
+    out = materialize(cv_summary(classification_metrics_by_fold(spark, data_dir), ["run_id", "model_family"]), "cv-summary")
     out.write.mode("overwrite").partitionBy("model_family").option("header", True) \
         .csv(output_dir(spark, data_dir, "cv_summary_report"))
     return out
@@ -613,6 +649,7 @@ def format_score_responses(spark, data_dir):
                        F.col("class_index").cast("int"), "probabilities")
     out = out.withColumn("response", response_json(F.col("credit_score_prediction"), F.col("class_index"),
                                                    F.col("probabilities")))
+    out = materialize(out, "responses")
     out.select("response").write.mode("overwrite").text(output_dir(spark, data_dir, "score_responses"))
     return out
 
@@ -626,7 +663,7 @@ def _set_aside(df, path):
 
 def parse_score_requests(spark, data_dir):
     """Typed form fields per distinct request; unreadable requests are set aside with the reason."""
-    out = parse_requests(requests_table(spark, data_dir))
+    out = materialize(parse_requests(requests_table(spark, data_dir)), "requests")
     _set_aside(out, output_dir(spark, data_dir, "rejected_requests"))
     return out
 
@@ -779,13 +816,30 @@ def score_request_batch(spark, data_dir):
     from riskloom.plans.scoring import check_feature_order, score_requests
     model, scaler, spec, _ = saved_winner(spark, data_dir)
     check_feature_order(spec.features)
-    out = score_requests(requests_table(spark, data_dir), model, scaler, spec.features)
+    out = materialize(score_requests(requests_table(spark, data_dir), model, scaler, spec.features), "scored-requests")
     out.select("response").where(F.col("response").isNotNull()).write.mode("overwrite") \
         .text(output_dir(spark, data_dir, "request_responses"))
     _set_aside(out, output_dir(spark, data_dir, "rejected_scored_requests"))
     return out
 
 
+def request_feature_drift(spark, data_dir):
+    """How far the features of incoming requests lie from those of the training records."""
+    from riskloom.plans.monitoring import feature_drift
+    from riskloom.sources.requests import decode_requests
+    decoded = decode_requests(requests_table(spark, data_dir).dropDuplicates(["request_id"]))
+    return feature_drift(encode_credit_features(spark, data_dir), decoded)
+
+
+def scored_class_shares_by_day(spark, data_dir):
+    """Class shares and errors of the requests of each day, scored by the saved winner."""
+    from riskloom.plans.monitoring import class_shares_by_day
+    from riskloom.plans.scoring import check_feature_order, score_requests
+    model, scaler, spec, _ = saved_winner(spark, data_dir)
+    check_feature_order(spec.features)
+    return class_shares_by_day(score_requests(requests_table(spark, data_dir), model, scaler, spec.features, ["received_at"]))
+
+
 def score_request_stream(spark, data_dir):
     """The request table consumed as a stream with checkpointed progress.
 

@@ -67,6 +67,7 @@ def constant(value=0.0):
 
 FILL = Step("fill")                        # forward per customer, then backward
 FORWARD = Step("forward")                  # forward per customer only
+FILL_WITHIN = Step("fill_within")          # forward, then backward, both per customer
 MEDIAN = Step("median")                    # NULLs take the column median
 FENCE_MASK = Step("fence_mask")            # values above the IQR fence become NULL
 FENCE_CAP = Step("fence_cap")              # values above the IQR fence become the fence
@@ -83,7 +84,7 @@ def group_median(group: str):
 
 _STAT_OPS = {"fence_mask", "fence_cap", "audit_fence", "fence_keep", "zero_outside",
              "median", "group_median"}
-_FILL_OPS = {"fill", "forward"}
+_FILL_OPS = {"fill", "forward", "fill_within"}
 
 # Working group columns the recipes can refer to.
 RAW_OCCUPATION = "_occ_raw"          # Occupation text as delivered; the sentinel is a group
@@ -134,6 +135,10 @@ EXPLORATORY_RECIPE = {
     "Credit_History_Age_Months": [parse_history(), floor(), FILL, constant()],
 }
 
+# The training recipe without values that wander from one customer's records into another's.
+WITHIN_CUSTOMER_RECIPE = {c: [FILL_WITHIN if s is FILL else s for s in steps]
+                          for c, steps in TRAINING_RECIPE.items()}
+
 # Columns whose repaired value the outlier audit compares with a fitted fence.
 AUDITED_COLUMNS = (
     "Annual_Income", "Interest_Rate", "Monthly_Inhand_Salary", "Num_Credit_Card",
@@ -285,11 +290,15 @@ def repair(df: DataFrame, recipe: dict, key: str = "Customer_ID", order: str = "
             continue
         fill_cols = [c for c, s in pending.items() if s.op == "fill"]
         fwd_cols = [c for c, s in pending.items() if s.op == "forward"]
+        own_cols = [c for c, s in pending.items() if s.op == "fill_within"]
         if fill_cols:
             work = fill_neighbours(work, fill_cols, key=key, order=order)
         if fwd_cols:
             work = fill_neighbours(work, fwd_cols, key=key, order=order, backward=False)
-        for c in fill_cols + fwd_cols:
+        if own_cols:
+            # Written once: the medians and fences after the fill read it several times.
+            work = materialize(fill_neighbours(work, own_cols, key=key, order=order, within_key=True), "fill")
+        for c in fill_cols + fwd_cols + own_cols:
             pos[c] += 1
 
     out = work.select(*carry, *[exprs[c].alias(c) for c in columns])
@@ -340,6 +349,37 @@ def repair_exploratory(df: DataFrame, columns=None, keep=(), state=None):
     return repair(df, recipe, keep=keep, state=state)
 
 
+def repair_within_customers(df: DataFrame, columns=None, keep=(), state=None):
+    """The training recipe with neighbour fills that never leave the customer's own records."""
+    recipe = {c: WITHIN_CUSTOMER_RECIPE[c] for c in (columns or WITHIN_CUSTOMER_RECIPE)}
+    return repair(df, recipe, keep=keep, state=state)
+
+
+def repair_single_rows(df: DataFrame, state: RepairState, group: Column, keep=(), recipe=None) -> DataFrame:
+    """Repair typed rows that have no neighbours, such as scoring requests, by a fitted state.
+
+    Each column of ``recipe`` (the training recipe by default) starts from its number in
+    ``df`` and takes its steps but for the neighbour fills. Fences and medians are those of
+    ``state``; ``group`` is the row's group among the fitted group medians, and a row of
+    an unknown group keeps its gap. A projection: no row influences another.
+    """
+    repaired = {}
+    for column, steps in (recipe or TRAINING_RECIPE).items():
+        value = F.col(column)
+        for step in steps[1:]:
+            if step.op in _FILL_OPS:
+                continue
+            if step.op == "group_median":
+                if column not in state.group_medians:
+                    raise ValueError(f"the fitted state holds no group medians of {column}")
+                value = F.coalesce(value, stats.lookup(group, state.group_medians[column]))
+                continue
+            projected = _project(step, value, column, state)
+            value = _apply_stat(step, value, column, state) if projected is None else projected
+        repaired[column] = value.cast("double")
+    return df.select(*keep, *[e.alias(c) for c, e in repaired.items()])
+
+
 def outlier_audit(repaired: DataFrame, state: RepairState, columns=AUDITED_COLUMNS) -> DataFrame:
     """Per audited column: its fitted fence and the repaired rows still above it.
 

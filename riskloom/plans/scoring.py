@@ -125,15 +125,15 @@ def response_json(name: Column, index: Column, probs: Column) -> Column:
                               probs.alias("probabilities")), {"ignoreNullFields": "false"})
 
 
-def score_decoded(decoded: DataFrame, model, scaler: dict, features=FEATURES) -> DataFrame:
+def score_decoded(decoded: DataFrame, model, scaler: dict, features=FEATURES, keep=()) -> DataFrame:
     """Score decoded requests: featurise, scale, predict, format.
 
     Rows with a parse error or a NULL feature are not scored; their ``error``
-    says why. ``violations`` never stops scoring.
+    says why. ``violations`` never stops scoring. ``keep`` names further columns to carry along.
     """
     feats = feature_columns("training")
     staged = decoded.select(
-        "request_id", "error",
+        "request_id", *keep, "error",
         F.when(F.col("error").isNull(), violations(decoded)).alias("violations"),
         *[F.when(F.col("error").isNull(), e).alias(n) for n, e in feats.items()])
     any_null = F.lit(False)
@@ -147,10 +147,10 @@ def score_decoded(decoded: DataFrame, model, scaler: dict, features=FEATURES) ->
     scaled = standardize(good, {c: scaler[c] for c in features})
     scored = predict(model, assemble(scaled, features))
     scored = scored.select(
-        "request_id", "error", "violations",
+        "request_id", *keep, "error", "violations",
         class_name(F.col("class_index")).alias("credit_score_prediction"),
         "class_index", "probabilities")
-    failed = bad.select("request_id", "error", "violations",
+    failed = bad.select("request_id", *keep, "error", "violations",
                         F.lit(None).cast("string").alias("credit_score_prediction"),
                         F.lit(None).cast("int").alias("class_index"),
                         F.lit(None).cast("array<double>").alias("probabilities"))
@@ -160,9 +160,10 @@ def score_decoded(decoded: DataFrame, model, scaler: dict, features=FEATURES) ->
         response_json(F.col("credit_score_prediction"), F.col("class_index"), F.col("probabilities"))))
 
 
-def score_requests(requests: DataFrame, model, scaler: dict, features=FEATURES) -> DataFrame:
+def score_requests(requests: DataFrame, model, scaler: dict, features=FEATURES, keep=()) -> DataFrame:
     """One scored row per distinct request_id (retried deliveries count once)."""
-    return score_decoded(decode_requests(requests.dropDuplicates(["request_id"])), model, scaler, features)
+    decoded = decode_requests(requests.dropDuplicates(["request_id"]), ("request_id", *keep))
+    return score_decoded(decoded, model, scaler, features, keep)
 
 
 def check_feature_order(spec_features) -> None:
