@@ -11,7 +11,10 @@ take two passes and bring only the limits to the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -241,32 +244,75 @@ def iqr_fence_table(df: DataFrame, columns, exact: bool = True) -> DataFrame:
     return _long(row, structs)
 
 
+def _pair_moments(x: np.ndarray) -> dict[str, np.ndarray]:
+    """Moments of every pair of columns of ``x`` over the rows that hold both.
+
+    Entry [i, j] of ``mean``, ``square``, ``low`` and ``high`` is of column i where column j is present;
+    ``product`` and ``square`` are sums of deviations from those means. NaN is missing."""
+    held = ~np.isnan(x)
+    seen = held.astype(float)
+    centre = np.where(held, x, 0.0).sum(0) / np.maximum(1.0, seen.sum(0))
+    z = np.where(held, x - centre, 0.0)
+    n = seen.T @ seen
+    total, rows = z.T @ seen, np.maximum(1.0, n)
+    bounds = [[extreme.reduce(x[held[:, j]], axis=0, initial=start) for j in range(x.shape[1])]
+              for extreme, start in ((np.fmin, np.inf), (np.fmax, -np.inf))]
+    return {"n": n, "mean": np.where(n > 0, centre[:, None] + total / rows, 0.0),
+            "square": (z * z).T @ seen - total ** 2 / rows, "product": z.T @ z - total * total.T / rows,
+            "low": np.array(bounds[0]).T, "high": np.array(bounds[1]).T}
+
+
+def _merged_moments(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The moments of two sets of rows taken together."""
+    n = a["n"] + b["n"]
+    rows, apart = np.maximum(1.0, n), b["mean"] - a["mean"]
+    weight = a["n"] * b["n"] / rows
+    return {"n": n, "mean": a["mean"] + apart * b["n"] / rows, "square": a["square"] + b["square"] + weight * apart ** 2,
+            "product": a["product"] + b["product"] + weight * apart * apart.T,
+            "low": np.minimum(a["low"], b["low"]), "high": np.maximum(a["high"], b["high"])}
+
+
 def correlation_matrix(df: DataFrame, columns) -> DataFrame:
     """(column_a, column_b, correlation): Pearson over pairwise-complete rows, NULL
     for fewer than two rows or a constant column; all ordered pairs.
 
-    Each row is unpivoted into its column pairs (upper triangle) and the pairs are
-    aggregated by name; map-side partial aggregation leaves one row per pair and
-    task, so the shuffle is tiny whatever the row count."""
+    Every task reduces its rows to the moments of each pair by matrix products and sends one small row
+    for a pair, whatever the row count."""
     cols = {n: e.cast("double") for n, e in _columns(columns).items()}
     names = list(cols)
-    narrow = df.select(*[e.alias(f"_c{i}") for i, e in enumerate(cols.values())])
-    pairs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                      F.col(f"_c{i}").alias("x"), F.col(f"_c{j}").alias("y"))
-             for i in range(len(names)) for j in range(i, len(names))]
-    sums = (narrow.select(F.inline(F.array(*pairs))).groupBy("i", "j")
-            .agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("xx"),
-                 F.regr_syy("y", "x").alias("yy"), F.regr_sxy("y", "x").alias("xy")))
-    ok = (F.col("n") >= 2) & (F.col("xx") > 0) & (F.col("yy") > 0)
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = None
+        for batch in batches:
+            if batch.num_rows:
+                part = _pair_moments(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]))
+                m = part if m is None else _merged_moments(m, part)
+        if m is not None:
+            i, j = np.triu_indices(len(names))
+            yield pa.RecordBatch.from_pydict({
+                "i": i, "j": j, "n": m["n"][i, j], "x": m["mean"][i, j], "y": m["mean"][j, i],
+                "xx": m["square"][i, j], "yy": m["square"][j, i], "xy": m["product"][i, j],
+                "x_low": m["low"][i, j], "x_high": m["high"][i, j], "y_low": m["low"][j, i], "y_high": m["high"][j, i]})
+
+    fields = ["i long", "j long", *[f"{c} double" for c in ("n", "x", "y", "xx", "yy", "xy", "x_low", "x_high", "y_low", "y_high")]]
+    parts = df.select(*[e.alias(f"_c{i}") for i, e in enumerate(cols.values())]).mapInArrow(moments, ", ".join(fields))
+    # One row for each task in a window.
+    pair = Window.partitionBy("i", "j")
+    off = {c: F.col(c) - F.try_divide(F.sum(F.col("n") * F.col(c)).over(pair), F.sum("n").over(pair)) for c in "xy"}
+    n, dx, dy = F.col("n"), F.col("dx"), F.col("dy")
+    sums = parts.withColumns({"dx": off["x"], "dy": off["y"]}).groupBy("i", "j").agg(
+        F.sum("n").alias("n"), F.sum(F.col("xx") + n * dx * dx).alias("xx"), F.sum(F.col("yy") + n * dy * dy).alias("yy"),
+        F.sum(F.col("xy") + n * dx * dy).alias("xy"),
+        (F.min("x_low") < F.max("x_high")).alias("x_varies"), (F.min("y_low") < F.max("y_high")).alias("y_varies"))
     value = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
         F.col("xy") / F.sqrt(F.col("xx") * F.col("yy")))
     both = F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
                    F.struct(F.col("j").alias("a"), F.col("i").alias("b")))
-    labelled = sums.select(F.when(ok, value).cast("double").alias("correlation"),
-                           F.explode(F.array_distinct(both)).alias("p"))
+    ok = (F.col("n") >= 2) & F.col("x_varies") & F.col("y_varies")
+    labelled = sums.select(F.when(ok, value).alias("correlation"), F.explode(F.array_distinct(both)).alias("p"))
     lookup = F.array(*[F.lit(n) for n in names])
-    return labelled.select(F.get(lookup, F.col("p.a")).alias("column_a"),
-                           F.get(lookup, F.col("p.b")).alias("column_b"), "correlation")
+    return labelled.select(F.get(lookup, F.col("p.a").cast("int")).alias("column_a"),
+                           F.get(lookup, F.col("p.b").cast("int")).alias("column_b"), "correlation")
 
 
 def histogram(df: DataFrame, columns) -> DataFrame:

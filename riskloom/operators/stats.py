@@ -43,11 +43,10 @@ def distributed_quantiles(df: DataFrame, columns: dict, probs, group=None) -> di
 
     1. Count rows per (column, distinct value): map-side partial aggregation,
        then a shuffle of distinct values spread over all tasks.
-    2. Range-partition those counts by (column, value); within each partition a
-       running sum gives local ranks, and a small table of partition totals gives
-       each partition's offset (one row per partition and column).
-    3. Keep only the distinct values whose rank range covers a wanted position
-       (two per probability), bring those few rows back and interpolate.
+    2. Range-partition those counts by (column, value). The partitions' totals tell which
+       of them hold the wanted ranks (two per probability); a partition holds one column's
+       values, or the end of one and the beginning of the next.
+    3. Rank the values of those partitions only, bring the wanted ones back and interpolate.
 
     With ``group`` the ranks are taken per (column, group value) and the result
     is ``{name: {group_value: [...]}}``; a hot group is spread like any column.
@@ -68,33 +67,29 @@ def distributed_quantiles(df: DataFrame, columns: dict, probs, group=None) -> di
     ranged = counts.repartitionByRange(parts, "c", "v").withColumn("p", F.spark_partition_id())
     from riskloom.workspace import materialize
     ranged = materialize(ranged, "quantile-ranks")
-    totals = ranged.groupBy("c", "p").agg(F.sum("k").alias("t"))
-    before = Window.partitionBy("c").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("c", "p", F.coalesce(F.sum("t").over(before), F.lit(0)).alias("off"))
-    sizes = {(r["c"]["i"], r["c"]["g"]): r["n"]
-             for r in totals.groupBy("c").agg(F.sum("t").alias("n")).collect()}
-    wanted = {}
-    for c, n in sizes.items():
-        pos = set()
-        for p in probs:
-            h = (n - 1) * p + 1
-            pos.update({int(math.floor(h)), min(int(math.floor(h)) + 1, n)})
-        wanted[c] = sorted(pos)
-    if not wanted:
+    totals = ranged.groupBy("c", "p").agg(F.sum("k").alias("t")).collect()
+    sizes = {}
+    for r in totals:
+        key = (r["c"]["i"], r["c"]["g"])
+        sizes[key] = sizes.get(key, 0) + r["t"]
+    if not sizes:
         return {n: ({} if group is not None else [None] * len(probs)) for n in names}
+    wanted = {key: {rank for p in probs for rank in _ranks(n, p)} for key, n in sizes.items()}
+    passed, targets = dict.fromkeys(sizes, 0), []
+    for r in sorted(totals, key=lambda r: r["p"]):
+        key = (r["c"]["i"], r["c"]["g"])
+        held = sorted(w for w in wanted[key] if passed[key] < w <= passed[key] + r["t"])
+        if held:
+            targets.append((key, r["p"], passed[key], held))
+        passed[key] += r["t"]
+    targets = df.sparkSession.createDataFrame(targets, "c struct<i:int,g:string>, p int, off long, wanted array<long>")
     local = Window.partitionBy("c", "p").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    # Bounded: one offset row per range partition and (column, group); callers
-    # bound the number of groups.
-    ranked = (ranged.join(F.broadcast(offsets), ["c", "p"])
+    # At most two rows for each probability, column and group.
+    ranked = (ranged.join(F.broadcast(targets), ["c", "p"])
               .withColumn("hi", F.col("off") + F.sum("k").over(local))
               .withColumn("lo", F.col("hi") - F.col("k") + 1))
-    # The wanted rank positions per (column, group), as a literal lookup.
-    lookup_pos = F.create_map(*[x for c, pos in wanted.items()
-                                for x in (F.struct(F.lit(c[0]).alias("i"), F.lit(c[1]).cast("string").alias("g")),
-                                          F.array(*[F.lit(p) for p in pos]))])
-    positions = F.element_at(lookup_pos, F.col("c"))
-    want_expr = F.exists(positions, lambda x: (x >= F.col("lo")) & (x <= F.col("hi")))
-    hits = ranked.where(want_expr).select("c", "v", "lo", "hi").collect()
+    hits = ranked.where(F.exists("wanted", lambda x: (x >= F.col("lo")) & (x <= F.col("hi")))) \
+        .select("c", "v", "lo", "hi").collect()
     by_key = {}
     for r in hits:
         by_key.setdefault((r["c"]["i"], r["c"]["g"]), []).append((r["lo"], r["hi"], r["v"]))
@@ -111,6 +106,12 @@ def distributed_quantiles(df: DataFrame, columns: dict, probs, group=None) -> di
     return out
 
 
+def _ranks(n: int, p: float) -> tuple[int, int]:
+    """The two ranks, from 1, between which quantile ``p`` of ``n`` values lies."""
+    below = math.floor((n - 1) * p + 1)
+    return below, min(below + 1, n)
+
+
 def _interpolate(rows, n, probs, name):
     """Linear quantiles from the (lo, hi, value) rank ranges covering the wanted positions."""
     def at(pos):
@@ -121,10 +122,9 @@ def _interpolate(rows, n, probs, name):
 
     res = []
     for p in probs:
-        h = (n - 1) * p + 1
-        f = int(math.floor(h))
-        a, b = at(f), at(min(f + 1, n))
-        res.append(a + (h - f) * (b - a))
+        f, after = _ranks(n, p)
+        a, b = at(f), at(after)
+        res.append(a + ((n - 1) * p + 1 - f) * (b - a))
     return res
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import parse_number
 from riskloom.operators.encoders import one_hot
 from riskloom.operators.fill import BUCKET, _bucket, _bucket_plan
+from riskloom.operators import profile
 from riskloom.plans import jobs
 from riskloom.plans import repair as rp
 from riskloom.sources.models import ModelMissingError, load_bundle
@@ -105,3 +107,16 @@ def test_a_stream_reads_every_file_of_the_table_once(spark, sf0001, tmp_path):
     assert run(single, "a") == run(folder, "b") == rows.count()
     rows.limit(7).write.mode("append").parquet(folder)
     assert run(folder, "b") == 7
+
+
+def test_correlation_of_sparse_and_constant_columns(spark):
+    """Pairs are taken over the rows that hold both, even if a column is constant only there."""
+    rows = [(1e9 + 1, 2.0, 0.1, 5.0), (1e9 + 2, 4.5, 0.1, None), (1e9 + 3, 5.5, 0.1, 5.0), (None, 1.0, 0.1, 7.0), (1e9 + 5, None, 0.1, 5.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").withColumn("e", F.lit(None).cast("double"))
+    for parts in (1, 3, 8):
+        got = {(r.column_a, r.column_b): r.correlation for r in
+               profile.correlation_matrix(df.repartition(parts), df.columns).collect()}
+        assert len(got) == 25
+        assert got["a", "b"] == got["b", "a"] == pytest.approx(np.corrcoef([1, 2, 3], [2, 4.5, 5.5])[0, 1])
+        assert got["b", "d"] == pytest.approx(np.corrcoef([2, 5.5, 1], [5, 5, 7])[0, 1])
+        assert [got[p] for p in (("a", "a"), ("a", "d"), ("c", "c"), ("a", "c"), ("e", "e"), ("a", "e"))] == [1.0] + [None] * 5
