@@ -20,6 +20,7 @@ from riskloom.operators.models import assemble, predict
 from riskloom.plans.clean import LOAN_TYPES, PAYMENT_SIZES, SPENDING_LEVELS
 from riskloom.plans.features import FEATURES, LOAN_FEATURES, OCCUPATIONS, SCALAR_FEATURES
 from riskloom.sources.requests import NUMBER_FIELDS, decode_requests
+from riskloom.workspace import materialize
 
 MISSING_VALUE = "missing value"
 
@@ -161,9 +162,12 @@ def score_decoded(decoded: DataFrame, model, scaler: dict, features=FEATURES, ke
 
 
 def score_requests(requests: DataFrame, model, scaler: dict, features=FEATURES, keep=()) -> DataFrame:
-    """One scored row per distinct request_id (retried deliveries count once)."""
+    """One scored row per distinct request_id (retried deliveries count once).
+
+    The decoded requests are written first: decoding and featurising as one expression is more
+    code than Spark compiles, and every feature would decode the body again."""
     decoded = decode_requests(requests.dropDuplicates(["request_id"]), ("request_id", *keep))
-    return score_decoded(decoded, model, scaler, features, keep)
+    return score_decoded(materialize(decoded, "decoded"), model, scaler, features, keep)
 
 
 def check_feature_order(spec_features) -> None:
