@@ -828,7 +828,7 @@ def request_feature_drift(spark, data_dir):
     from riskloom.plans.monitoring import feature_drift
     from riskloom.sources.requests import decode_requests
     decoded = decode_requests(requests_table(spark, data_dir).dropDuplicates(["request_id"]))
-    return feature_drift(encode_credit_features(spark, data_dir), decoded)
+    return feature_drift(encode_credit_features(spark, data_dir), materialize(decoded, "decoded"))
 
 
 def scored_class_shares_by_day(spark, data_dir):
