@@ -53,11 +53,12 @@ def set_mixing_rates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Every document with its ``rate``, the expected number of copies to train on.
 
     The rates give the languages their target shares. Documents never to be drawn are dropped.
+    Documents without a doc_id are kept and share one rate, like all rows of one doc_id.
     """
     reviewed = docs.join(table(spark, sf_dir, "labels").select("doc_id"), "doc_id", "left_semi") \
         .select("doc_id", F.col("lang").alias("domain"))
-    rates = mix_to_targets(docs, reviewed, LANGUAGE_TARGETS).select("doc_id", "rate")
-    return docs.join(rates, "doc_id").where(F.col("rate") > 0)
+    rates = mix_to_targets(docs, reviewed, LANGUAGE_TARGETS).select(F.col("doc_id").alias("_rated"), "rate")
+    return docs.join(rates, F.col("doc_id").eqNullSafe(F.col("_rated"))).where(F.col("rate") > 0).drop("_rated")
 
 
 STAGES = [
