@@ -1,7 +1,9 @@
 """Toxic documents by multiple-instance learning.
 
 Only whole documents are labelled. Each sentence gets a probability of being toxic
-from its words, and a document is toxic if any of its sentences is (noisy-or).
+from its words, and a document is toxic if any of its sentences is (noisy-or). What a
+sentence without offending words would score counts once per document, not once per sentence,
+so a clean text stays clean at any length.
 Training on the documents' labels therefore also finds out which sentences offend.
 """
 
@@ -58,9 +60,10 @@ class SentenceModel:
         return [1 / (1 + math.exp(-min(30.0, max(-60.0, t)))) for t in totals]
 
 
-def document_score(sentences: list[float]) -> float:
-    """Noisy-or: the probability that at least one sentence is toxic."""
-    return -math.expm1(sum(math.log1p(-p) for p in sentences))
+def document_score(sentences: list[float], bias: float) -> float:
+    """Noisy-or over what each sentence's words add to the bias, and the bias once."""
+    clean = -math.log1p(math.exp(bias))  # log P(a sentence without offending words is not toxic)
+    return -math.expm1(clean + sum(min(0.0, math.log1p(-p) - clean) for p in sentences))
 
 
 def train(texts: list[str | None], toxic: list[int], steps: int = 400, rate: float = 0.1,
@@ -93,10 +96,13 @@ def train(texts: list[str | None], toxic: list[int], steps: int = 400, rate: flo
     first, second = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1 if len(texts) else 1):
         z = bias + np.bincount(sentence, weights[feature], bags)
-        clean = np.bincount(doc_of, np.logaddexp(0, z), len(texts))  # -log P(no toxic sentence)
+        # -log P(no toxic sentence); the bias counts once, and a sentence by what its words add.
+        clean = np.bincount(doc_of, np.logaddexp(0, z) - np.logaddexp(0, bias), len(texts)) + np.logaddexp(0, bias)
         slope = np.where(label == 1, -1 / np.expm1(np.clip(clean, 1e-6, 500)), 1.0)
-        pull = slope[doc_of] / (1 + np.exp(-z)) / len(texts)
-        gradient = np.append(np.bincount(feature, pull[sentence], len(names)) + shrink, pull.sum())
+        chance, alone = 1 / (1 + np.exp(-z)), 1 / (1 + np.exp(-bias))
+        pull = slope[doc_of] * chance / len(texts)
+        gradient = np.append(np.bincount(feature, pull[sentence], len(names)) + shrink,
+                             (slope[doc_of] * (chance - alone)).sum() / len(texts) + slope.mean() * alone)
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient ** 2
         move = rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
@@ -136,7 +142,7 @@ def toxicity_of(text: Column, model: SentenceModel) -> Column:
             sentences = model.sentence_scores(text.as_py())
             peak.append(max(sentences))
             worst.append(sentences.index(peak[-1]))
-            scores.append(document_score(sentences))
+            scores.append(document_score(sentences, model.bias))
         return pa.StructArray.from_arrays(
             [pa.array(scores, pa.float64()), pa.array(worst, pa.int32()), pa.array(peak, pa.float64())],
             ["score", "worst_sentence", "worst_score"])

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from riskloom.llm.toxicity import fit_toxicity, held_out, score_toxicity, train
+from riskloom.llm.toxicity import document_score, fit_toxicity, held_out, score_toxicity, train
 
 # Invented words; the insults are made up for the test.
 CALM = [f"word{i}" for i in range(300)]
@@ -42,6 +42,14 @@ def test_unseen_endings_are_recognised():
     assert max(model.sentence_scores("word1 word2. word3 word4")) < 0.1
 
 
+def test_long_clean_texts_stay_clean():
+    rows = corpus(600, seed=2)
+    model = train([t for _, t, _ in rows], [x for _, _, x in rows])
+    clean = "word1 word2. 3.14! " * 100_000
+    short, long, insulting = (document_score(model.sentence_scores(t), model.bias) for t in ("word1.", clean, f"{clean} snarfix word3."))
+    assert abs(long - short) < 1e-6 and long < 0.1 and insulting > 0.5
+
+
 def test_odd_texts_and_no_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "!!!"), (4, "word " * 100_000), (4, "a"), (None, "b")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
