@@ -1,7 +1,8 @@
-"""The main text of web pages, by the distribution of text over their lines.
+"""The main text of web pages, by their elements or the distribution of text over their lines.
 
 Markup is stripped so that every block element becomes a line. Text of menus, adverts
-and the like counts as no text. The lengths of neighbouring lines are summed over a
+and the like counts as no text. All other text inside an article or main element is kept. On
+pages without these elements, the lengths of neighbouring lines are summed over a
 sliding window: the sums surge where an article begins and dive to nothing where it ends, and
 the text between those points is kept.
 """
@@ -37,12 +38,26 @@ ASIDE = frozenset("""aside button canvas dialog footer form head iframe menu nav
     template""".split())
 # Elements that are named for the article or the whole page, whatever their class says.
 WHOLE = frozenset("html body main article".split())
-# Words of a class, id or role that mark such elements too.
+# Names in a class, id or role that mark such elements too.
 ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
     commentlist comments complementary consent contentinfo cookie cookies disqus footer header masthead menu modal
     nav navbar navigation newsletter notice notification pager pagination popup promo promoted related replies search
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
-NEGATING = ("has-", "no-", "with-", "without-")
+# Words that form such names together with the ones above: "site-footer", "share-buttons", "post-comments".
+PAGE_PARTS = frozenset("bottom desktop global left main mobile right site sticky top".split())
+LAYOUT_WORDS = PAGE_PARTS | frozenset("""area article articles bar block body box button buttons container entry form
+    google icons inner item items link links list page post posts primary secondary section slot stories story text
+    unit wrap wrapper""".split())
+# Parts of an article have these too ("post-header", "text-widget"), so they only go with parts of a page.
+AMBIGUOUS = frozenset({"header", "widget"})
+NOT_AN_ARTICLE = frozenset({"comment", "comments", "ad", "advert", "sponsored", "promo"})
+
+
+def _names_aside(name: str, words: frozenset[str]) -> bool:
+    """Whether a name is one of ``words`` or made up of them and words for layout."""
+    parts = {p for p in re.split("[-_]+", name) if p.strip("0123456789x")}
+    found = parts & words
+    return bool(found) and parts - found <= (PAGE_PARTS if found <= AMBIGUOUS else LAYOUT_WORDS)
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
@@ -51,15 +66,14 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in WHOLE and name != "article" or name in INLINE or not attributes:
         return False
-    words = " ".join(next(filter(None, m.groups()[1:]), "") for m in ATTRIBUTE.finditer(attributes)).lower().split()
-    parts = {p for w in words if not w.startswith(NEGATING) for p in re.split("[-_]+", w)}
-    if name == "article" or name == "header":
-        return not parts.isdisjoint({"comment", "comments", "ad", "advert", "sponsored", "promo"})
-    return not parts.isdisjoint(ASIDE_WORDS)
+    names = " ".join(next(filter(None, m.groups()[1:]), "") for m in ATTRIBUTE.finditer(attributes)).lower().split()
+    words = NOT_AN_ARTICLE if name in ("article", "header") else ASIDE_WORDS - {"header"} if in_article else ASIDE_WORDS
+    return any(_names_aside(n, words) for n in names)
 
 
-def page_lines(html: str) -> list[tuple[str, int]]:
-    """Each line's text with its length, which is zero for text beside the article."""
+def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
+    """Each line's text with its length, which is zero for text beside the article; and whether
+    an element marks the article."""
     lines: list[tuple[str, int]] = []
     text: list[str] = []
     linked = articles = depth = 0
@@ -109,12 +123,14 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             articles = max(0, articles + (-1 if ends else 1))
     add(html[at:])
     end_line()
-    return lines
+    return lines, has_article
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by an empty line; empty if there is none."""
-    lines = page_lines(html or "")
+    lines, has_article = page_lines(html or "")
+    if has_article:
+        return "\n\n".join(text for text, length in lines if length)
     sums = [sum(n for _, n in lines[i:i + WINDOW]) for i in range(len(lines))]
     needed = min(SURGE, max(sums, default=0) / 2)
     kept, at = [], 0

@@ -18,6 +18,22 @@ def test_page_without_article_element():
     assert main_text(page) == f"{LONG.strip()}\n\nShort."
 
 
+def test_short_lines_between_furniture_stay_in_the_article():
+    share = "<ul class='share-buttons'><li>Mail</li><li>Post</li><li>Print</li><li>Link</li></ul>"
+    advert = "<div class='ad-slot-2'><p>Buy</p><p>more</p><p>now</p></div>"
+    page = f"<article><h1>A short headline</h1>{share}<p>{LONG}</p>{advert}<p>The end.</p></article>"
+    assert main_text(page) == f"A short headline\n\n{LONG.strip()}\n\nThe end."
+    assert main_text(page.replace("article>", "main>")) == main_text(page)
+
+
+def test_only_whole_names_mark_furniture():
+    page = f"""<article class="post comments-open"><div class="article-header"><h1>Title</h1></div><div class="header">Lead</div>
+    <div class="elementor-widget elementor-widget-text-editor"><p>{LONG}</p></div><div class="post-comments">Nice!</div></article>"""
+    assert main_text(page) == f"Title\n\nLead\n\n{LONG.strip()}"
+    body = f"<div class='site-header'>Site {LONG}</div><div class='text-widget'>{LONG}</div><div id='site_footer'>{LONG}</div>"
+    assert main_text(body) == LONG.strip()
+
+
 def test_broken_pages():
     assert main_text("<article><p>Cut off</p><p>in a ta</p></artic") == "Cut off\n\nin a ta"
     assert main_text("<article><p>Cut off in a reference &am") == "Cut off in a reference &am"
