@@ -1,9 +1,9 @@
 """Conversations rebuilt from messages that quote what they answer.
 
 Mail and forum archives rarely say which message a reply belongs to, but replies quote
-it. Each message is split into its own text and its quote levels. The passage quoted at the first level,
-with the one quoted inside it, identifies the message answered; the latest earlier
-message of that wording is taken. Following the answers up to their first message gives the
+it. Each message is split into paragraphs with their quote levels. What a message has at some level,
+its answers quote one level deeper, whole or in part; the latest earlier message that has all
+the quoted paragraphs is the one answered. Following the answers up to their first message gives the
 conversation and each message's place in it.
 """
 
@@ -16,7 +16,7 @@ from riskloom.operators.fill import forward_fill
 
 MARKS = r"^(?:[ \t]*>)+"
 # The line that mail programs put before a quote.
-INTRODUCTION = r"(?i)^[^>\n]*\b(wrote|schrieb|a écrit|escribió) ?:\s*\z"
+INTRODUCTION = r"(?i)^.*\b(wrote|schrieb|a écrit|escribió) ?:\s*\z"
 
 
 def quote_level(line: Column) -> Column:
@@ -24,37 +24,95 @@ def quote_level(line: Column) -> Column:
     return F.char_length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", ""))
 
 
-def text_at_level(text: Column, level: int) -> Column:
-    """The lines of one quote level without their marks; level 0 is the message's own text."""
-    lines = F.filter(F.split(text, r"\r?\n", -1), lambda x: quote_level(x) == level)
-    if level == 0:
-        kept = F.filter(lines, lambda x: ~x.rlike(INTRODUCTION))
-        return F.btrim(F.array_join(F.when(text.rlike(r"(?m)^[ \t]*>"), kept).otherwise(lines), "\n"), F.lit(" \t\r\n"))
-    return F.btrim(F.array_join(F.transform(lines, lambda x: F.regexp_replace(x, MARKS + " ?", "")), "\n"), F.lit(" \t\r\n"))
+def own_text(text: Column) -> Column:
+    """The lines without quote marks; in a message with quotes, also without their introductions."""
+    lines = F.filter(F.split(text, r"\r?\n", -1), lambda x: quote_level(x) == 0)
+    kept = F.filter(lines, lambda x: ~x.rlike(INTRODUCTION))
+    return F.btrim(F.array_join(F.when(text.rlike(r"(?m)^[ \t]*>"), kept).otherwise(lines), "\n"), F.lit(" \t\r\n"))
 
 
-def wording(*passages: str) -> Column:
-    """A key of passages that ignores case and white space."""
-    return F.sha2(F.concat_ws("\x1f", *[F.regexp_replace(F.lower(F.btrim(p)), r"\s+", " ") for p in passages]), 256)
+def paragraphs(text: Column) -> Column:
+    """The paragraphs of all levels as (level, wording), in order.
+
+    A paragraph ends at an empty line or where the level changes. Introductions of quotes are
+    left out, and a wording ignores case and white space.
+    """
+    lines = F.transform(F.split(F.translate(F.lower(text), "\x1e\x1f", "  "), r"\r?\n", -1), lambda x: F.struct(
+        quote_level(x).alias("level"), F.btrim(F.regexp_replace(x, MARKS, ""), F.lit(" \t\r")).alias("words")))
+    lines = F.filter(lines, lambda x: ~x["words"].rlike(INTRODUCTION))
+
+    def mark(all_lines: Column) -> Column:
+        def begin(line: Column, i: Column) -> Column:
+            last = F.get(all_lines, i - 1)
+            goes_on = (last["level"] == line["level"]) & (last["words"] != "") & (line["words"] != "")
+            return F.concat(F.when(goes_on, " ").otherwise(F.concat(F.lit("\x1e"), line["level"].cast("string"), F.lit("\x1f"))), line["words"])
+        return F.array_join(F.transform(all_lines, begin), "")
+
+    # An array of one element, so that the lines are split once and not for each line.
+    marked = F.split(F.transform(F.array(lines), mark)[0], "\x1e", -1)
+    return F.transform(F.filter(marked, lambda x: x.rlike("\x1f.")), lambda x: F.struct(
+        F.substring_index(x, "\x1f", 1).cast("int").alias("level"),
+        F.regexp_replace(F.substring_index(x, "\x1f", -1), r"\s+", " ").alias("wording")))
+
+
+def _key(level: Column, wording: Column) -> Column:
+    return F.sha2(F.concat_ws("\x1f", level.cast("string"), wording), 256)
 
 
 def answered_messages(messages: DataFrame) -> DataFrame:
-    """(message_id, parent) for parsed messages (message_id, own, quoted, quoted_before).
+    """(message_id, parent) for messages (message_id, paragraphs) that quote an earlier one.
 
-    The parent is the latest earlier message with the quoted text, which itself quoted the
-    inner passage; null if there is none. The search runs over ranges of message ids, so a
-    wording that very many messages share is spread over all tasks.
+    A message with exactly the quoted paragraphs comes first, then one that has them all among others; the
+    latest of them is the parent. Quoted paragraphs that no earlier message has are ignored. If
+    the others come from several messages, the latest one quoted at the first level is taken. The
+    search runs over ranges of message ids, so a wording that very many messages share
+    is spread over all tasks.
     """
+    def whole(rows: Column, less: int) -> Column:
+        return _key(F.lit(-1), F.array_join(F.transform(rows, lambda x: F.concat_ws(
+            "\x1f", (x["level"] - less).cast("string"), x["wording"])), "\x1e"))
+
+    def keys(rows: Column, less: int) -> Column:
+        each = F.transform(rows, lambda x: F.struct(
+            _key(x["level"] - less, x["wording"]).alias("wording"), (x["level"] == less).alias("direct"), F.lit(False).alias("exact")))
+        return F.explode(F.array_distinct(F.concat(each, F.array(F.struct(
+            whole(F.array_sort(rows), less).alias("wording"), F.lit(False).alias("direct"), F.lit(True).alias("exact"))))))
+
+    quoted = F.filter("paragraphs", lambda x: x["level"] > 0)
     place = F.col("message_id").cast("decimal(20,0)") * 2
-    originals = messages.where(F.col("own") != "").select(
-        wording("own", "quoted").alias("wording"), (place + 1).cast("long").alias("place"),
-        F.col("message_id").alias("parent"), F.lit(None).cast("long").alias("message_id"))
-    replies = messages.where(F.col("quoted") != "").select(
-        wording("quoted", "quoted_before").alias("wording"), place.cast("long").alias("place"),
-        F.lit(None).cast("long").alias("parent"), "message_id")
-    both = originals.unionAll(replies).checkpoint()
-    return forward_fill(both, ["parent"], key="wording", order="place") \
-        .where(F.col("message_id").isNotNull()).select("message_id", "parent")
+    none = F.lit(None).cast("long")
+    originals = messages.where(F.exists("paragraphs", lambda x: x["level"] == 0)) \
+        .select("message_id", keys(F.col("paragraphs"), 0).alias("key")).select(
+            "key.wording", place.cast("long").alias("place"), F.col("message_id").alias("parent"), none.alias("message_id"),
+            F.lit(False).alias("direct"), F.lit(False).alias("exact")).checkpoint()
+    asked = messages.where(F.exists("paragraphs", lambda x: x["level"] == 1)) \
+        .select("message_id", keys(quoted, 1).alias("key")) \
+        .select("key.wording", (place - 1).cast("long").alias("place"), none.alias("parent"), "message_id", "key.direct", "key.exact")
+
+    def latest(asked: DataFrame) -> DataFrame:
+        return forward_fill(originals.unionByName(asked).checkpoint(), ["parent"], key="wording", order="place") \
+            .where(F.col("message_id").isNotNull())
+
+    found = latest(asked).where(F.col("parent").isNotNull()).checkpoint()
+    state = found.groupBy("message_id").agg(
+        F.max(F.when(F.col("exact"), F.col("parent"))).alias("same"), F.max(F.when(F.col("direct"), F.col("parent"))).alias("last"),
+        F.min("parent").alias("low"), F.max("parent").alias("high")).where(F.col("last").isNotNull()).checkpoint()
+    settled = F.col("same").isNotNull() | (F.col("low") == F.col("high"))
+    answers = state.where(settled).select("message_id", F.coalesce("same", "low").alias("parent"))
+    # No message after the earliest one found has all paragraphs, so the search goes on from there.
+    state = state.where(~settled).select("message_id", "last", "low")
+    while not state.isEmpty():
+        again = found.where(~F.col("exact")).drop("parent", "place").join(state, "message_id").select(
+            "wording", (F.col("low").cast("decimal(20,0)") * 2 + 1).cast("long").alias("place"), none.alias("parent"),
+            "message_id", "direct", "exact")
+        reached = latest(again).groupBy("message_id").agg(
+            F.min("parent").alias("low"), F.max("parent").alias("high"), F.count_if(F.col("parent").isNull()).alias("missing"))
+        state = reached.join(state.select("message_id", "last"), "message_id").checkpoint()
+        ends = (F.col("missing") > 0) | (F.col("low") == F.col("high"))
+        answers = answers.unionAll(state.where(ends).select(
+            "message_id", F.when(F.col("missing") > 0, F.col("last")).otherwise(F.col("low")).alias("parent")))
+        state = state.where(~ends).select("message_id", "last", "low")
+    return answers
 
 
 def follow_to_start(answers: DataFrame) -> DataFrame:
@@ -85,15 +143,14 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
     their turn. A message that quotes nothing, or nothing known, begins a
     conversation; so does one that quotes an empty message. A null text counts as empty. Rows that repeat a
     message_id are one message, of which the smallest role and text are taken; rows
-    without one are left out. Quotes must be whole and keep one inner level where the quoted message
-    had one. Other columns are ignored; an empty table gives an empty result.
+    without one are left out. Quotes may leave out paragraphs and inner levels; a paragraph of
+    which only a part is quoted is not recognised. Other columns are ignored; an empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = messages.select(F.col("message_id").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")) \
         .where(F.col("message_id").isNotNull()).groupBy("message_id") \
         .agg(F.min(F.struct("role", "text")).alias("first")).select("message_id", "first.*")
-    parsed = rows.select("message_id", "role", *[
-        text_at_level(text, k).alias(c) for k, c in enumerate(("own", "quoted", "quoted_before"))]).checkpoint()
+    parsed = rows.select("message_id", "role", own_text(text).alias("own"), paragraphs(text).alias("paragraphs")).checkpoint()
     answers = parsed.select("message_id").join(answered_messages(parsed), "message_id", "left")
     return parsed.join(follow_to_start(answers), "message_id").select(
         "conversation_id", "turn", "message_id", "role", F.col("own").alias("text"))

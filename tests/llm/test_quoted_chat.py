@@ -21,6 +21,22 @@ def test_replies_join_the_messages_they_quote(spark):
     assert [got[i][:2] for i in (8, 9, 10)] == [(8, 0), (9, 0), (10, 0)]
 
 
+def test_introductions_trimmed_quotes_and_deep_levels(spark):
+    # Made-up mails. 12 and 22 have the same text in different threads.
+    got = rebuilt(spark, [
+        (1, "user", "How do I sort?\n\nMy list is long."),
+        (2, "assistant", "Use sort.\n\nIt is stable.\n\nAda <ada@example.org> wrote:\n> How do I sort?\n>\n> My list is long."),
+        (3, "user", "Thanks!\nBob wrote:\n> Use sort.\n>\n> It is stable.\n>\n> Ada <ada@example.org> wrote:\n> > How do I sort?\n> >\n> > My list is long."),
+        (4, "user", "Stable?\n> It is stable."),
+        (5, "assistant", "Welcome.\n> Thanks!\n> Bob wrote:\n> > Use sort.\n> >\n> > Ada wrote:\n> > > My list is long."),
+        (11, "user", "Cats?\n\nOr dogs?"), (12, "assistant", "Yes.\n> Cats?\n>\n> Or dogs?"),
+        (21, "user", "Tea?"), (22, "assistant", "Yes.\n> Tea?"), (23, "user", "Cats?"), (24, "assistant", "No.\n> Cats?"),
+        (30, "user", "Good.\n> Yes.\n> > Cats?"), (31, "user", "Both.\n> Tea?\n\n> No.")])
+    assert got[2] == (1, 1, "Use sort.\n\nIt is stable.") and got[3] == (1, 2, "Thanks!")
+    assert got[4][:2] == (1, 2) and got[5][:2] == (1, 3)
+    assert got[30][:2] == (11, 2) and got[31][:2] == (23, 2)
+
+
 def test_long_chain_and_shared_opening(spark):
     chain = [(0, "user", "m0"), (1, "user", "m1\n> m0")] + [(i, "user", f"m{i}\n> m{i - 1}\n> > m{i - 2}") for i in range(2, 70)]
     many = [x for k in range(100, 400, 2) for x in ((k, "user", "Hi"), (k + 1, "assistant", f"Yes {k}?\n> Hi"))]
