@@ -1,16 +1,19 @@
 """Benchmark passages in training documents, by pigeonhole edit matching.
 
-A passage may be copied with up to ``budget`` edits. Cut into budget + 1 pieces, at
-least one piece must then be copied unchanged, so exact hits of the pieces lead to every
-possible copy. Each hit is verified with Myers' bit-parallel edit distance.
+A passage may be copied with up to ``budget`` edits. Cut into budget + 2 pieces, at
+least two pieces must then be copied unchanged, and edits shift them against each other by no more
+than the budget. Such pairs of exact hits lead to every possible copy and are rare by
+chance. Each is verified with Myers' bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -57,28 +60,44 @@ class PassageMatcher:
     def __init__(self, items: list[tuple[int, str]], edit_share: float):
         self.items = [(item, text, int(len(text) * edit_share), letter_masks(text)) for item, text in items]
         self.pieces = ahocorasick.Automaton()
-        where: dict[str, list[tuple[int, int]]] = {}
+        where: dict[str, list[tuple[int, int, int]]] = {}
         for n, (_, text, budget, _) in enumerate(self.items):
-            cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
-            for a, z in zip(cuts, cuts[1:]):
-                where.setdefault(text[a:z], []).append((n, z - 1))
-        for piece, places in where.items():
-            self.pieces.add_word(piece, places)
+            cuts = [len(text) * k // (budget + 2) for k in range(budget + 3)]
+            for k, (a, z) in enumerate(zip(cuts, cuts[1:])):
+                where.setdefault(text[a:z], []).append((n, z - 1, k))
+        for number, piece in enumerate(where):
+            self.pieces.add_word(piece, number)
         if where:
             self.pieces.make_automaton()
+        # The places of piece i are those from first[i], count[i] in number.
+        self.passage, self.offset, self.part = np.array([p for ps in where.values() for p in ps], np.int64).reshape(-1, 3).T
+        self.count = np.array([len(ps) for ps in where.values()], np.int64)
+        self.first = np.cumsum(self.count) - self.count
+        self.budgets = np.array([budget for _, _, budget, _ in self.items], np.int64)
+
+    def candidates(self, document: str) -> dict[int, list[int]]:
+        """For each passage, in order, where it may begin: two of its pieces agree on it within the budget."""
+        hits = np.fromiter(chain.from_iterable(self.pieces.iter(document)), np.int64).reshape(-1, 2)
+        ends, pieces = hits[:, 0], hits[:, 1]
+        count = self.count[pieces]
+        place = np.arange(count.sum()) + np.repeat(self.first[pieces] - np.cumsum(count) + count, count)
+        passage, begin, part = self.passage[place], np.repeat(ends, count) - self.offset[place], self.part[place]
+        order = np.lexsort((begin, passage))
+        passage, begin, part = passage[order], begin[order], part[order]
+        pair = (passage[1:] == passage[:-1]) & (part[1:] != part[:-1]) & (np.diff(begin) <= self.budgets[passage[1:]])
+        found: dict[int, list[int]] = {}
+        for n, at in zip(passage[1:][pair].tolist(), begin[1:][pair].tolist()):
+            found.setdefault(n, []).append(at)
+        return found
 
     def matches(self, document: str) -> Iterator[tuple[int, int]]:
         """(item_id, distance) of each passage that the normalised document holds."""
         if not self.items:
             return
-        starts: dict[int, set[int]] = {}
-        for end, places in self.pieces.iter(document):
-            for n, offset in places:
-                starts.setdefault(n, set()).add(end - offset)
-        for n, begins in starts.items():
+        for n, begins in self.candidates(document).items():
             item, text, budget, masks = self.items[n]
             best, window = budget + 1, None
-            for begin in [*sorted(begins), None]:
+            for begin in [*begins, None]:
                 # Windows that overlap are searched as one.
                 if window and (begin is None or begin - budget > window[1]):
                     best = min(best, best_distance(text, document[max(0, window[0]):window[1]], masks))
@@ -123,7 +142,7 @@ def _searches(documents: DataFrame, benchmark: DataFrame, edit_share: float, min
         yield passages_in(F.col("text").cast("string"), shared, edit_share)
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.07,
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.1,
                       min_chars: int = 40, block_chars: int = 10_000_000) -> DataFrame:
     """(doc_id, item_id, distance) for each benchmark passage that a document holds.
 
@@ -140,7 +159,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, edit_share: fl
     return reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
 
-def without_benchmark(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.07,
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.1,
                       min_chars: int = 40, block_chars: int = 10_000_000) -> DataFrame:
     """The rows of ``documents`` that hold no benchmark passage, by the same rules."""
     for search in _searches(documents, benchmark, edit_share, min_chars, block_chars):

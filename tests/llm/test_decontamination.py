@@ -42,7 +42,7 @@ def test_finds_exactly_the_passages_within_the_budget(spark):
     for d, text, _ in docs[:60]:
         for i, item in items:
             distance = edits(normalise(item), normalise(text))
-            if distance <= int(len(normalise(item)) * 0.07):
+            if distance <= int(len(normalise(item)) * 0.1):
                 expected[d, i] = distance
     for block in (10_000_000, 100):
         got = {(r.doc_id, r.item_id): r.distance for r in benchmark_matches(df, bench, block_chars=block).collect()}
@@ -51,6 +51,16 @@ def test_finds_exactly_the_passages_within_the_budget(spark):
         assert clean == {d for d, _, _ in docs} - {d for d, _ in expected}
 
 
+def test_copy_with_two_words_replaced(spark):
+    # A made-up passage of 100 characters, and a copy with two words of five letters changed.
+    passage = "the quick brown fox jumps over the lazy dog while seven small birds sing songs in an old green tree."
+    copy = passage.replace("quick", "hazel").replace("seven", "forty")
+    docs = spark.createDataFrame([(1, f"before {copy} after", 0)], SCHEMA)
+    bench = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    assert len(passage) == 100 and best_distance(passage, copy) > 7
+    assert [r.item_id for r in benchmark_matches(docs, bench).collect()] == [7]
+
+
 def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "item_id long, text string")
     assert benchmark_matches(docs, bench).count() == 0
