@@ -2,15 +2,13 @@
 
 Email and IP addresses, card and phone numbers have forms of their own and are the seeds.
 The words before them are patterns ("card number is", "reach me at"). A graph of patterns
-and the tokens they introduce is scored back and forth: a pattern is as good as its
-tokens, a token as good as its patterns. Tokens of no known form that follow a
-trusted pattern are found as well.
+and the words they introduce is scored back and forth: a pattern is as good as its
+words, a word as good as its patterns. Words of no known form that follow a
+trusted pattern are found as well, with or without digits.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +23,9 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IP_PARTS = r"\A(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|\z)){4}\z"
-# A token of moderate length with a digit in it: what an identifier may look like.
-TOKEN = r"(?<!\S)(?=[^\s0-9]{0,40}[0-9])\S{5,64}(?!\S)"
+# A word with the white space before it. Numbers written in groups are one word; the bounds keep the search linear.
+WORD = (r"\s*+(?:[^\s\p{L}\p{N}+]*+(?:\+[0-9][\x20().0-9-]{1,40}[0-9]|[0-9](?:[\x20-]?[0-9]){1,40}+)(?=[^\s\p{L}\p{N}]*+(?:\s|\z))"
+        r"|\S++)")
 BLOCK = 256
 
 
@@ -99,6 +98,35 @@ def _listed(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _number_if_valid(k: int):
+    return lambda found: F.when((found != "") & _valid(KINDS[k], found), k)
+
+
+def words_in_context(source: DataFrame) -> DataFrame:
+    """(doc_id, version, start, end, pattern, token, kind) of each word of (doc_id, text) that follows two others.
+
+    Punctuation around a word is no part of it. ``kind`` is that of the data of fixed form in the word, or null.
+    """
+    def place(pieces: Column) -> Column:
+        starts = running_totals(F.transform(pieces, lambda x: F.char_length(x)))
+        return F.transform(F.arrays_zip(pieces.alias("piece"), starts.alias("at")), lambda x, i: F.struct(
+            x["piece"].alias("piece"), x["at"].alias("at"), F.get(pieces, i - 1).alias("last"), F.get(pieces, i - 2).alias("before")))
+
+    words = source.select("doc_id", F.xxhash64("text").alias("version"), F.explode(
+        _let(F.regexp_extract_all("text", F.lit(WORD), 0), place)).alias("word")).where(F.col("word.before").isNotNull())
+    core = F.regexp_replace("word.piece", r"\A[^\p{L}\p{N}+]++", "")
+    words = words.select("doc_id", "version", (F.col("word.at") + F.char_length("word.piece") - F.char_length(core)).alias("start"),
+                         F.regexp_replace(core, r"(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++\z", "").alias("value"),
+                         F.xxhash64(F.translate(F.lower(F.concat_ws(" ", *[F.regexp_replace(f"word.{c}", r"\A\s+", "") for c in (
+                             "before", "last")])), "123456789", "000000000")).alias("pattern")).where(F.col("value") != "")
+
+    def kind_of(value: Column) -> Column:
+        return F.coalesce(*[_let(F.regexp_extract(value, f"({FORMS[kind]})", 1), _number_if_valid(k)) for k, kind in enumerate(KINDS)])
+
+    return words.select("doc_id", "version", "start", (F.col("start") + F.char_length("value")).alias("end"), "pattern",
+                        F.xxhash64("value").alias("token"), F.when(F.col("value").rlike("[0-9@]"), _let(F.col("value"), kind_of)).alias("kind"))
+
+
 def trusted_patterns(tokens: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3) -> DataFrame:
     """(pattern, kind) of the contexts that mostly introduce personal data.
 
@@ -135,16 +163,12 @@ def find_personal_data(documents: DataFrame, rounds: int = 3, confidence: float
     base = source.select("doc_id", F.xxhash64("text").alias("version"),
                          *[_base_spans(F.col("text"), k).alias(kind) for k, kind in enumerate(KINDS)])
 
-    words = F.regexp_extract(F.translate(F.lower("span.before"), "123456789", "000000000"), r"(\S+\s+\S+)\s*\z", 1)
-    value = F.col("span.value")
-    kind = reduce(lambda rest, k: F.when(value.rlike(rf"\A{FORMS[KINDS[k]]}\z") & _valid(KINDS[k], value), k)
-                  .otherwise(rest), reversed(range(len(KINDS))), F.lit(None).cast("int"))
-    tokens = source.select("doc_id", F.xxhash64("text").alias("version"),
-                           F.explode(find_spans(F.col("text"), TOKEN)).alias("span")) \
-        .select("doc_id", "version", "span.start", "span.end", F.xxhash64(words).alias("pattern"),
-                F.xxhash64(value).alias("token"), kind.alias("kind"), words.alias("words")) \
-        .where(F.col("words") != "").drop("words").checkpoint()
-    added = (tokens.where(F.col("kind").isNull()).drop("kind")
+    words = words_in_context(source)
+    # Only words after a pattern that enough seeds follow can matter.
+    seeded = words.where(F.col("kind").isNotNull()).groupBy("pattern").agg(F.count_distinct("token").alias("seeds")) \
+        .where(F.col("seeds") >= support).select("pattern").checkpoint()
+    tokens = words.join(F.broadcast(seeded), "pattern", "left_semi").checkpoint()
+    added = (tokens.where(F.col("kind").isNull() & (F.col("end") - F.col("start")).between(5, 64)).drop("kind")
              .join(trusted_patterns(tokens, rounds, confidence, support), "pattern")
              .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added")))
     known = F.concat(*KINDS)

@@ -49,6 +49,17 @@ def test_trusted_context_finds_what_has_no_known_form(spark):
     assert got[51].spans == "" and got[0].spans == got[0].base == "card:15:31"
 
 
+def test_seeds_of_every_form_teach_their_context(spark):
+    """Made-up data: phones and cards in groups, emails without digits, each followed by punctuation."""
+    rows = [(i, f"Please call me at +49 30 5550 {i}17, thanks") for i in range(10, 18)]
+    rows += [(20 + i, f"Ann, my email is {name}@example.org.") for i, name in enumerate(("ada", "bob", "cyd", "dan", "eve"))]
+    rows += [(30 + i, f"1 2x Card no: {c}!") for i, c in enumerate(("4111 1111 1111 1111", "5500 0055 5555 5559", "6011 0000 0000 0004"))]
+    rows += [(50, "Please call me at extension-seven, thanks"), (51, "Well, my email is (fay[at]example)."), (52, "Lost 7x1: card no: 41x1-22x2, 9")]
+    got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i].spans for i in (50, 51, 52)] == ["phone:18:33", "email:19:33", "card:19:28"]
+    assert all(got[i].spans == got[i].base != "" for i, _ in rows[:-3])
+
+
 def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a@b.c"), (1, "a@b.c"), (1, "x"), (None, "a@b.c")], "doc_id long, text string")
     assert sorted(r.spans for r in find_personal_data(df).collect()) == ["", "email:0:5", "email:0:5", "email:0:5"]
