@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import benchmark_matches
 from riskloom.llm.embedding_dedup import near_duplicate_vectors
+from riskloom.llm.exact_dedup import exact_duplicates
 from riskloom.llm.html_text import extract_pages
 from riskloom.llm.line_dedup import drop_repeated_lines
 from riskloom.llm.mixing import mix_to_targets
@@ -75,3 +76,8 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_pages(table(spark, data_dir, "pages"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are the same text but for white space, and which of them stays."""
+    return exact_duplicates(table(spark, data_dir, "documents"))
