@@ -13,6 +13,7 @@ from riskloom.llm.decontamination import benchmark_matches
 from riskloom.llm.embedding_dedup import near_duplicate_vectors
 from riskloom.llm.exact_dedup import exact_duplicates
 from riskloom.llm.html_text import extract_pages
+from riskloom.llm.infilling import fill_in_middle, restored
 from riskloom.llm.line_dedup import drop_repeated_lines
 from riskloom.llm.mixing import mix_to_targets
 from riskloom.llm.personal_data import find_personal_data
@@ -81,3 +82,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are the same text but for white space, and which of them stays."""
     return exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document was rearranged for infilling, with digests of the result and of the text rebuilt from it."""
+    texts = fill_in_middle(table(spark, data_dir, "documents"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
