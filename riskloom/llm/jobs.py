@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.collocations import collocations
 from riskloom.llm.decontamination import benchmark_matches
 from riskloom.llm.embedding_dedup import near_duplicate_vectors
 from riskloom.llm.exact_dedup import exact_duplicates
@@ -89,3 +90,8 @@ def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = fill_in_middle(table(spark, data_dir, "documents"))
     return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                         F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(table(spark, data_dir, "documents"))
