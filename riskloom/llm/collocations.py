@@ -6,6 +6,11 @@ Burrows-Wheeler index). A phrase is an interval in both orders. Intervals are ex
 at either end, all of a length at once, which gives every phrase up to the longest length with its
 count. Counts are then summed over the tasks, and phrases are scored by how much more often
 their parts meet than stand alone.
+
+Most phrases of a corpus occur once or twice. So that these need not be shuffled as text, a first pass counts
+hash values of phrases, in four bytes each, and keeps a bitmap of fixed size of the frequent ones. Phrases
+outside it cannot be frequent; those inside are counted as they are, so a clash of hash values
+changes no result.
 """
 
 from __future__ import annotations
@@ -16,15 +21,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The words that one index holds; only a piece of text that is longer makes it larger.
-INDEX_WORDS = 4_000_000
+INDEX_WORDS = 1_000_000
 # Long texts are read in parts of about this many bytes.
 PART_BYTES = 1 << 24
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 NORMAL = bytes.maketrans(SEPARATORS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * len(SEPARATORS) + b" abcdefghijklmnopqrstuvwxyz")
+# Size of the bitmap of frequent phrases: 32 MB, at any size of the corpus.
+FILTER_BITS = 28
+# Text for which one task counts hash values.
+BYTES_PER_RANGE = 1 << 25
 GAP = 0  # stands between pieces of text, where no phrase goes on
 
 
@@ -116,50 +126,106 @@ class _Shard:
         self.totals[lang] += int(np.count_nonzero(self.pieces[-1]))
         self.size += len(words)
 
-    def counts(self, longest: int) -> Iterator[pa.RecordBatch]:
-        """(lang, phrase, words, f); the empty phrase occurs once for each word."""
+    def phrases(self, longest: int) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+        """For each length, all phrases as (word numbers at each place, count, hash value)."""
         text = np.concatenate(self.pieces)
+        keys = np.zeros(self.known + 1, np.uint64)
+        for lang, numbers in self.numbers.items():
+            seed = xxhash.xxh32_intdigest(lang)
+            for word, number in numbers.items():
+                keys[number] = xxhash.xxh3_64_intdigest(word, seed)
+        for length, (place, count) in enumerate(count_phrases(text, longest), 1):
+            words = [text[place + k] for k in range(length)]
+            mixed = np.zeros(len(place), np.uint64)
+            for word in words:
+                mixed = (mixed ^ keys[word]) * np.uint64(0x9E3779B97F4A7C15)
+                mixed ^= mixed >> np.uint64(32)
+            yield words, count, mixed * np.uint64(0x9E3779B97F4A7C15)
+
+    def names(self) -> tuple[pa.Array, pa.Array]:
+        """The word and the language of each number."""
         names, langs = np.empty(self.known + 1, object), np.empty(self.known + 1, object)
         for lang, numbers in self.numbers.items():
             for name, number in numbers.items():
                 names[number], langs[number] = name, lang
-        names, langs = pa.array(names, pa.binary()).cast(pa.string()), pa.array(langs, pa.string())
-        yield pa.RecordBatch.from_pydict({
-            "lang": list(self.totals), "phrase": [""] * len(self.totals), "words": pa.array([0] * len(self.totals), pa.int32()),
-            "f": list(self.totals.values())})
-        for length, (place, count) in enumerate(count_phrases(text, longest), 1):
-            for part in range(0, len(place), 100_000):
-                at = place[part:part + 100_000]
-                words = [names.take(pa.array(text[at + k])) for k in range(length)]
-                yield pa.RecordBatch.from_arrays(
-                    [langs.take(pa.array(text[at])), pc.binary_join_element_wise(*words, " "),
-                     pa.array(np.full(len(at), length, np.int32)), pa.array(count[part:part + 100_000])],
-                    ["lang", "phrase", "words", "f"])
-
-
-def phrase_counts(documents: DataFrame, longest: int = 3, index_words: int = INDEX_WORDS) -> DataFrame:
-    """(lang, phrase, words, f) of every phrase of up to ``longest`` words in (lang, text).
+        return pa.array(names, pa.binary()).cast(pa.string()), pa.array(langs, pa.string())
+
+
+def _shards(batches: Iterator[pa.RecordBatch], index_words: int) -> Iterator[_Shard]:
+    """The texts of (lang, text) in shards of about ``index_words`` words."""
+    shard = _Shard()
+    for batch in batches:
+        for lang, text in zip(batch.column(0), batch.column(1)):
+            text, at = (text.as_py() or b"").translate(NORMAL), 0
+            while at < len(text):
+                end = text.find(b"\n", at + PART_BYTES) + 1 or len(text)  # a part ends where a piece does
+                shard.add(lang.as_py(), text[at:end])
+                at = end
+                if shard.size >= index_words:
+                    yield shard
+                    shard = _Shard()
+    if shard.size:
+        yield shard
+
+
+def frequent_hashes(texts: DataFrame, longest: int, min_count: int, index_words: int) -> np.ndarray:
+    """A bitmap over the first FILTER_BITS bits of hash values, set where a phrase can occur ``min_count`` times."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((size // BYTES_PER_RANGE).bit_length(), 1), FILTER_BITS - 8)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The range of hash values, its first bits, and the next 32 bits of each value in it."""
+        for shard in _shards(batches, index_words):
+            found = np.sort(np.concatenate([np.repeat(h, np.minimum(count, min_count)) for _, count, h in shard.phrases(longest)]))
+            part = (found >> np.uint64(64 - bits)).astype(np.int32)
+            first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            values = (found >> np.uint64(32 - bits)).astype(np.uint32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[first]), pa.array([v.tobytes() for v in np.split(values, first[1:])])], ["part", "hashes"])
+
+    def mark(part: pa.Table) -> pa.Table:
+        values = np.sort(np.frombuffer(b"".join(part["hashes"].to_pylist()), np.uint32))
+        often = values[min_count - 1:][values[min_count - 1:] == values[:len(values) - min_count + 1]]
+        marks = np.zeros(1 << FILTER_BITS - bits, bool)
+        marks[often >> np.uint32(32 - FILTER_BITS + bits)] = True
+        return pa.table({"part": part["part"][:1], "marks": pa.array([np.packbits(marks).tobytes()])})
+
+    marked = texts.mapInArrow(deal, "part int, hashes binary").groupBy("part").applyInArrow(mark, "part int, marks binary")
+    bitmap = np.zeros((1 << bits, 1 << FILTER_BITS - bits - 3), np.uint8)
+    for row in marked.toLocalIterator():
+        bitmap[row.part] = np.frombuffer(row.marks, np.uint8)
+    return bitmap.reshape(-1)
+
+
+def phrase_counts(documents: DataFrame, longest: int = 3, min_count: int = 10, index_words: int = INDEX_WORDS) -> DataFrame:
+    """(lang, phrase, words, f) of every phrase of up to ``longest`` words that occurs ``min_count`` times in (lang, text).
 
     The empty phrase, of no words, has the number of all words of its language.
     """
+    texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
+                             F.col("text").cast("string").cast("binary").alias("text"))
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_hashes(texts, longest, min_count, index_words))
+    columns = ["lang", "phrase", "words", "f"]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = _Shard()
-        for batch in batches:
-            for lang, text in zip(batch.column(0), batch.column(1)):
-                text, at = (text.as_py() or b"").translate(NORMAL), 0
-                while at < len(text):
-                    end = text.find(b"\n", at + PART_BYTES) + 1 or len(text)  # a part ends where a piece does
-                    shard.add(lang.as_py(), text[at:end])
-                    at = end
-                    if shard.size >= index_words:
-                        yield from shard.counts(longest)
-                        shard = _Shard()
-        if shard.size:
-            yield from shard.counts(longest)
-
-    source = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.col("text").cast("string").cast("binary"))
-    return source.mapInArrow(count, "lang string, phrase string, words int, f long") \
-        .groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
+        for shard in _shards(batches, index_words):
+            names, langs = shard.names()
+            none = len(shard.totals)
+            yield pa.RecordBatch.from_arrays([pa.array(list(shard.totals)), pa.array([""] * none), pa.array([0] * none, pa.int32()),
+                                              pa.array(list(shard.totals.values()))], columns)
+            for words, count, hashes in shard.phrases(longest):
+                bit = hashes >> np.uint64(64 - FILTER_BITS)
+                kept = np.flatnonzero(frequent.value[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8) & 0x80)
+                for part in range(0, len(kept), 100_000):
+                    at = kept[part:part + 100_000]
+                    texts = [names.take(pa.array(w[at])) for w in words]
+                    yield pa.RecordBatch.from_arrays(
+                        [langs.take(pa.array(words[0][at])), pc.binary_join_element_wise(*texts, " "),
+                         pa.array(np.full(len(at), len(words), np.int32)), pa.array(count[at])], columns)
+
+    counts = texts.mapInArrow(count, "lang string, phrase string, words int, f long").groupBy("lang", "phrase", "words") \
+        .agg(F.sum("f").alias("f"))
+    return counts.where((F.col("f") >= min_count) | (F.col("words") == 0))
 
 
 def collocations(documents: DataFrame, longest: int = 3, min_count: int = 10, absorbed: int = 50,
@@ -175,8 +241,7 @@ def collocations(documents: DataFrame, longest: int = 3, min_count: int = 10, ab
     Rows without a language form the language ``und``; null and empty texts add nothing; repeated rows
     count again; other columns are ignored; an empty table gives an empty result.
     """
-    counts = phrase_counts(documents, longest, index_words) \
-        .where((F.col("f") >= min_count) | (F.col("words") == 0)).checkpoint()
+    counts = phrase_counts(documents, longest, min_count, index_words).checkpoint()
     words = F.split("phrase", " ", -1)
 
     def cut(k: Column) -> Column:
