@@ -99,20 +99,31 @@ def answered_messages(messages: DataFrame) -> DataFrame:
         F.min("parent").alias("low"), F.max("parent").alias("high")).where(F.col("last").isNotNull()).checkpoint()
     settled = F.col("same").isNotNull() | (F.col("low") == F.col("high"))
     answers = state.where(settled).select("message_id", F.coalesce("same", "low").alias("parent"))
-    # No message after the earliest one found has all paragraphs, so the search goes on from there.
-    state = state.where(~settled).select("message_id", "last", "low")
-    while not state.isEmpty():
-        again = found.where(~F.col("exact")).drop("parent", "place").join(state, "message_id").select(
-            "wording", (F.col("low").cast("decimal(20,0)") * 2 + 1).cast("long").alias("place"), none.alias("parent"),
-            "message_id", "direct", "exact")
-        reached = latest(again).groupBy("message_id").agg(
-            F.min("parent").alias("low"), F.max("parent").alias("high"), F.count_if(F.col("parent").isNull()).alias("missing"))
-        state = reached.join(state.select("message_id", "last"), "message_id").checkpoint()
-        ends = (F.col("missing") > 0) | (F.col("low") == F.col("high"))
-        answers = answers.unionAll(state.where(ends).select(
-            "message_id", F.when(F.col("missing") > 0, F.col("last")).otherwise(F.col("low")).alias("parent")))
-        state = state.where(~ends).select("message_id", "last", "low")
-    return answers
+    state = state.where(~settled)
+    wanted = found.where(~F.col("exact")).select("wording", "message_id").join(state, "message_id")
+    common = latest_with_all(originals.select("wording", "parent"), wanted.select("wording", "message_id"))
+    return answers.unionAll(state.join(common, "message_id", "left").select("message_id", F.coalesce("parent", "last").alias("parent")))
+
+
+def latest_with_all(held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(message_id, parent): the latest earlier message that has all wordings which a message wants.
+
+    ``held`` has the distinct (wording, parent), ``wanted`` the distinct (wording, message_id). Messages that want the same
+    wordings are looked up once, among the messages that have the rarest of them. The number of joins is fixed.
+    """
+    rare = wanted.join(held.groupBy("wording").agg(F.count("*").alias("holders")), "wording").groupBy("message_id").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "wording"))).alias("rated"))
+    asking = rare.select("message_id", F.col("rated")[0]["wording"].alias("rarest"), F.transform("rated", lambda x: x["wording"]).alias("all")) \
+        .withColumn("group", F.sha2(F.array_join("all", ""), 256)).checkpoint()
+    groups = asking.select("group", "rarest", "all").distinct()
+    having = groups.join(held.withColumnRenamed("wording", "rarest"), "rarest") \
+        .select("group", "parent", F.size("all").alias("size"), F.explode("all").alias("wording")) \
+        .join(held, ["wording", "parent"]).groupBy("group", "parent", "size").count().where(F.col("count") == F.col("size"))
+    none, place = F.lit(None).cast("long"), lambda c, less: (F.col(c).cast("decimal(20,0)") * 2 - less).cast("long").alias("place")
+    timeline = having.select("group", place("parent", 0), "parent", none.alias("message_id")).unionAll(
+        asking.select("group", place("message_id", 1), none, "message_id"))
+    return forward_fill(timeline.checkpoint(), ["parent"], key="group", order="place") \
+        .where(F.col("message_id").isNotNull()).select("message_id", "parent")
 
 
 def follow_to_start(answers: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
-from riskloom.llm.quoted_chat import rebuild_conversations
+import random
+
+from riskloom.llm.quoted_chat import answered_messages, rebuild_conversations
 
 SCHEMA = "message_id long, role string, text string, turn string"
 
@@ -45,5 +47,32 @@ def test_long_chain_and_shared_opening(spark):
     assert all(got[k + 1][:2] == (k, 1) for k in range(100, 400, 2))
 
 
+def answered(messages):
+    """The rule for finding the answered message, stated message by message."""
+    out = {}
+    for m, rows in messages.items():
+        quoted = [(level - 1, words) for level, words in rows if level]
+        earlier = {p: other for p, other in messages.items() if p < m and any(level == 0 for level, _ in other)}
+        known = {q for q in quoted if any(q in other for other in earlier.values())}
+        direct = [p for p, other in earlier.items() if any(q[0] == 0 and q in other for q in known)]
+        if direct and any(level == 1 for level, _ in rows):
+            same = [p for p, other in earlier.items() if sorted(other) == sorted(quoted)]
+            out[m] = max(same or [p for p, other in earlier.items() if known <= set(other)] or direct)
+    return out
+
+
+def test_the_latest_message_with_all_quoted_paragraphs_is_answered(spark):
+    """Made-up threads of few wordings; "hi" and "bye" are common but never in one message."""
+    pick, messages = random.Random(4), {}
+    for m in range(400):
+        own = [(0, pick.choice(["hi", "bye"]))] * pick.randint(0, 1) + [(0, w) for w in pick.sample("abcdef", pick.randint(0, 3))]
+        quoted = [(pick.choice([1, 1, 2]), w) for w in pick.sample([*"abcdefxy", "hi", "bye"], pick.randint(0, 4))]
+        messages[m] = own + quoted
+    messages |= {400 + m: [(1, "hi"), (1, "bye")] for m in range(5)}
+    df = spark.createDataFrame([(m, [(level, w) for level, w in rows]) for m, rows in messages.items()],
+                               "message_id long, paragraphs array<struct<level: int, wording: string>>")
+    assert {m: p for m, p in answered_messages(df).collect()} == answered(messages)
+
+
 def test_empty_table(spark):
     assert rebuilt(spark, []) == {}
