@@ -1,42 +1,36 @@
-"""Tree-ensemble classifiers on MLlib, their cross-validation and grid search.
+"""Tree-ensemble classifiers, their cross-validation and the search of a tuning grid.
 
-* Random forest: ``RandomForestClassifier`` with balanced class weights.
-* Boosted trees for three classes: MLlib's ``GBTClassifier`` is binary, so one
-  booster per class is fitted (class vs rest) and the positive probabilities
-  are normalised to sum to 1. Depth-wise boosting grows trees level by level on
-  binned features; the leaf-bounded variant caps trees at 32 leaves (depth 5)
-  and requires at least 20 rows per leaf.
-
-Fitting and predicting are Spark jobs over the (cached) feature table; the
-driver only loops over folds and candidates.
+The families are a random forest with class weights (``rfc``), boosted trees limited in depth (``xgb``) and
+boosted trees limited to 31 leaves of at least 20 rows (``lgbm``).
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import (
-    GBTClassificationModel, GBTClassifier, RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.evaluation import classification_metrics
-from riskloom.operators.sampling import with_class_weights
+from riskloom.operators.ensembles import TreeSettings, fit_ensembles, matrix
+from riskloom.operators.evaluation import CLASSES, classification_metrics, metrics_from_cells
+from riskloom.operators.trees import Trees
+from riskloom.workspace import materialize
 
 FAMILIES = ("rfc", "xgb", "lgbm")
-MAX_TREE_DEPTH = 30          # MLlib's limit; stands in for "unlimited"
-LEAF_BOUND_DEPTH = 5         # at most 32 leaves per tree
+MAX_TREE_DEPTH = 30          # stands in for "unlimited"
+MAX_LEAVES = 31              # of a leaf-bounded tree
 LEAF_MIN_ROWS = 20
-MAX_BINS = 32
 
 
-@dataclass
+@dataclass(frozen=True)
 class ModelConfig:
     """One candidate: family and hyperparameters (a tuning-grid row)."""
 
@@ -71,62 +65,38 @@ def assemble(df: DataFrame, features, output: str = "features") -> DataFrame:
                            handleInvalid="error").transform(df)
 
 
-@dataclass
-class ForestModel:
-    model: RandomForestClassificationModel
-    kind: str = "forest"
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        out = self.model.transform(df)
-        probs = vector_to_array(F.col("probability"))
-        return out.drop("rawPrediction", "prediction").withColumn("probabilities", probs).drop("probability")
-
-    def write(self):
-        return self.model.write()
+def class_shares(totals: np.ndarray, kind: str) -> np.ndarray:
+    """Class probabilities from the summed values of all trees: votes of a forest, log-odds of a booster."""
+    if kind == "boosted":
+        totals = np.exp(totals - totals.max(axis=1, keepdims=True))
+    return totals / totals.sum(axis=1, keepdims=True)
 
 
 @dataclass
-class OneVsRestBoostedModel:
-    """One binary booster per class; probabilities normalised across classes."""
+class EnsembleModel:
+    """A fitted forest or booster."""
 
-    models: list = field(default_factory=list)
-    kind: str = "boosted"
+    trees: Trees
+    kind: str
 
     def predict(self, df: DataFrame) -> DataFrame:
-        out = df
-        for c, m in enumerate(self.models):
-            out = (m.transform(out)
-                   .withColumn(f"_p{c}", F.get(vector_to_array(F.col("probability")), 1))
-                   .drop("rawPrediction", "prediction", "probability"))
-        total = sum((F.col(f"_p{c}") for c in range(len(self.models))), F.lit(0.0))
-        probs = F.array(*[F.col(f"_p{c}") / total for c in range(len(self.models))])
-        return out.withColumn("probabilities", probs).drop(*[f"_p{c}" for c in range(len(self.models))])
-
-    def write(self):
-        return _BoostedWriter(self)
-
+        """The rows with the column ``probabilities``, in class order."""
+        trees, kind = self.trees, self.kind
 
-class _BoostedWriter:
-    def __init__(self, model):
-        self.model, self._overwrite = model, False
+        @F.pandas_udf("array<double>")
+        def probabilities(x: pd.Series) -> pd.Series:
+            return pd.Series(list(class_shares(next(trees.totals(np.stack(x), [len(trees.roots)])), kind)) if len(x) else [])
 
-    def overwrite(self):
-        self._overwrite = True
-        return self
+        return df.withColumn("probabilities", probabilities(vector_to_array("features")))
 
     def save(self, path: str) -> None:
-        for c, m in enumerate(self.model.models):
-            w = m.write()
-            (w.overwrite() if self._overwrite else w).save(f"{path}/class_{c}")
+        SparkSession.active().createDataFrame(self.trees.to_arrow()).write.mode("overwrite").parquet(path)
 
 
-def load_classifier(path: str, kind: str):
-    if kind == "forest":
-        return ForestModel(RandomForestClassificationModel.load(path))
-    if kind == "boosted":
-        return OneVsRestBoostedModel([GBTClassificationModel.load(f"{path}/class_{c}")
-                                      for c in range(3)])
-    raise ValueError(f"unknown model kind {kind!r}")
+def load_classifier(path: str, kind: str) -> EnsembleModel:
+    if kind not in ("forest", "boosted"):
+        raise ValueError(f"unknown model kind {kind!r}")
+    return EnsembleModel(Trees.of(SparkSession.active().read.parquet(path)), kind)
 
 
 def with_prediction(df: DataFrame) -> DataFrame:
@@ -136,56 +106,48 @@ def with_prediction(df: DataFrame) -> DataFrame:
     return df.withColumn("class_index", best.cast("int"))
 
 
-def fit(train: DataFrame, config: ModelConfig, features_col: str = "features", label: str = "label"):
-    """Fit one candidate on an assembled table (``features``, ``label``)."""
+def tree_settings(config: ModelConfig, without_fold: int | None = None) -> TreeSettings:
+    """How to grow a candidate's trees. ``min_samples_split`` of a forest is applied to the grown trees."""
+    if config.family not in FAMILIES:
+        raise ValueError(f"unknown model family {config.family!r}; expected one of {FAMILIES}")
+    leaf_bound = config.family == "lgbm"
+    default_depth = 6 if config.family == "xgb" else MAX_TREE_DEPTH
+    return TreeSettings(
+        trees=int(config.n_estimators), boosted=config.family != "rfc", rate=float(config.learning_rate or 0.1),
+        depth=default_depth if config.max_depth is None else int(config.max_depth),
+        leaves=MAX_LEAVES if leaf_bound else None, leaf_rows=LEAF_MIN_ROWS if leaf_bound else 1,
+        balanced=config.class_weight is not None, without_fold=without_fold, seed=config.seed)
+
+
+def _model(nodes: DataFrame | pa.Table, config: ModelConfig) -> EnsembleModel:
+    trees = Trees.of(nodes)
     if config.family == "rfc":
-        data = with_class_weights(train, label, "weight") if config.class_weight else train
-        depth = MAX_TREE_DEPTH if config.max_depth is None else int(config.max_depth)
-        split = config.min_samples_split or 2
-        rf = RandomForestClassifier(
-            featuresCol=features_col, labelCol=label, numTrees=int(config.n_estimators),
-            maxDepth=depth, featureSubsetStrategy="sqrt", seed=config.seed, maxBins=MAX_BINS,
-            minInstancesPerNode=1 if split <= 2 else 2, cacheNodeIds=True,
-            **({"weightCol": "weight"} if config.class_weight else {}))
-        return ForestModel(rf.fit(data))
-    if config.family in ("xgb", "lgbm"):
-        leaf_bound = config.family == "lgbm"
-        default = LEAF_BOUND_DEPTH if leaf_bound else 6
-        depth = default if config.max_depth is None else int(config.max_depth)
-        min_rows = LEAF_MIN_ROWS if leaf_bound else 1
-        def fit_class(c):
-            binary = train.withColumn("_target", (F.col(label) == c).cast("double"))
-            gbt = GBTClassifier(featuresCol=features_col, labelCol="_target",
-                                maxIter=int(config.n_estimators), maxDepth=depth,
-                                stepSize=float(config.learning_rate or 0.1), seed=config.seed,
-                                maxBins=MAX_BINS, minInstancesPerNode=min_rows)
-            return gbt.fit(binary)
-
-        # The three boosters are independent; fitting them concurrently overlaps
-        # the per-round job latency of sequential boosting.
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            models = list(pool.map(fit_class, range(3)))
-        return OneVsRestBoostedModel(models)
-    raise ValueError(f"unknown model family {config.family!r}; expected one of {FAMILIES}")
-
-
-def predict(model, df: DataFrame) -> DataFrame:
+        return EnsembleModel(trees.cut(config.n_estimators, min_split=config.min_samples_split or 0), "forest")
+    return EnsembleModel(trees, "boosted")
+
+
+def fit(train: DataFrame, config: ModelConfig) -> EnsembleModel:
+    """Fit one candidate on an assembled table (``row_id``, ``features``, ``label``)."""
+    return _model(fit_ensembles(train, [tree_settings(config)]), config)
+
+
+def predict(model: EnsembleModel, df: DataFrame) -> DataFrame:
+    """The rows with ``probabilities`` and ``class_index``."""
     return with_prediction(model.predict(df))
 
 
-def cross_validate(data: DataFrame, config: ModelConfig, fold_col: str = "fold",
-                   label: str = "label", parallelism: int = 5) -> DataFrame:
-    """Refit on all folds but one and predict that one, for every fold; returns the
-    held-out predictions of all folds (``fold``, ``label``, ``class_index``, ...).
-    Folds are fitted concurrently; each fit is itself a distributed job."""
-    folds = sorted(r[0] for r in data.select(fold_col).distinct().collect())
+def fit_all(train: DataFrame, configs: list[ModelConfig]) -> list[EnsembleModel]:
+    """Fit several candidates on the same rows at once."""
+    nodes = materialize(fit_ensembles(train, [tree_settings(c) for c in configs]), "models")
+    return [_model(nodes.where(F.col("model") == k), c) for k, c in enumerate(configs)]
 
-    def one(f):
-        model = fit(data.where(F.col(fold_col) != f), config, label=label)
-        return predict(model, data.where(F.col(fold_col) == f))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(one, folds))
+def cross_validate(data: DataFrame, config: ModelConfig) -> DataFrame:
+    """Refit on all folds but one and predict that one, for every ``fold``; returns the
+    held-out predictions of all folds (``fold``, ``label``, ``class_index``, ...). All folds are fitted at once."""
+    folds = sorted(r[0] for r in data.select("fold").distinct().collect())
+    nodes = materialize(fit_ensembles(data, [tree_settings(config, f) for f in folds]), "fold-models")
+    parts = [predict(_model(nodes.where(F.col("model") == k), config), data.where(F.col("fold") == f)) for k, f in enumerate(folds)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -196,17 +158,64 @@ def fold_metrics(predictions: DataFrame, fold_col: str = "fold", label: str = "l
     return classification_metrics(predictions, [fold_col], true_col=label, pred_col="class_index")
 
 
-def grid_scores(data: DataFrame, configs, fold_col: str = "fold", label: str = "label",
-                parallelism: int = 4) -> list:
-    """Mean held-out macro-F1 over the folds for each candidate; candidates are
-    fitted concurrently (each fit is itself a distributed job)."""
-    def score(config):
-        preds = cross_validate(data, config, fold_col, label, parallelism=1)
-        m = fold_metrics(preds, fold_col, label).agg(F.avg("f1_macro")).first()[0]
-        return float(m)
+def shared_fit(config: ModelConfig) -> ModelConfig:
+    """The fit that also holds this candidate, but for its number of trees.
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(score, configs))
+    A forest's shallower trees, and those that leave small nodes whole, are parts of its deepest ones."""
+    if config.family == "rfc":
+        config = replace(config, max_depth=None, min_samples_split=None,
+                         class_weight=config.class_weight and "balanced")
+    return replace(config, n_estimators=0, candidate_id=None)
+
+
+def grid_scores(data: DataFrame, configs: list[ModelConfig]) -> list[float]:
+    """Mean held-out macro-F1 over the folds for each candidate.
+
+    Candidates that differ in the number of trees share one fit, and so do all forests with the same weights."""
+    folds = sorted(r[0] for r in data.select("fold").distinct().collect())
+    shared: dict[ModelConfig, list[int]] = {}
+    for k, config in enumerate(configs):
+        shared.setdefault(shared_fit(config), []).append(k)
+    for members in shared.values():
+        members.sort(key=lambda k: configs[k].n_estimators)
+    fits = [(fold, members, replace(common, n_estimators=configs[members[-1]].n_estimators))
+            for fold in folds for common, members in shared.items()]
+    nodes = materialize(fit_ensembles(data, [tree_settings(c, fold) for fold, _, c in fits]), "search-models")
+    cells = None
+    for fold in folds:
+        mine = [k for k, f in enumerate(fits) if f[0] == fold]
+        table = nodes.where(F.col("model").isin(mine)).toArrow()
+        models = [(fits[k][1], Trees.of(table.filter(pc.equal(table["model"], k)))) for k in mine]
+        part = _held_out_cells(data.where(F.col("fold") == fold), models, configs)
+        cells = part if cells is None else cells.unionAll(part)
+    names = [c for c in cells.columns if c.startswith("cell_")]
+    summed = cells.groupBy("candidate", "fold").agg(*[F.sum(c).alias(c) for c in names])
+    means = metrics_from_cells(summed, ["candidate", "fold"]).groupBy("candidate").agg(F.avg("f1_macro")).collect()
+    return [mean for _, mean in sorted(map(tuple, means))]
+
+
+def _held_out_cells(rows: DataFrame, models: list[tuple[list[int], Trees]], configs: list[ModelConfig]) -> DataFrame:
+    """The confusion cells of each candidate over ``rows``, in parts that add up."""
+    held = rows.sparkSession.sparkContext.broadcast(models)
+    names = [f"cell_{t}_{p}" for t in CLASSES for p in CLASSES]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            x, label, counts = matrix(batch.column(0)), batch.column(1).to_numpy(), []
+            for members, trees in held.value:
+                boosted = configs[members[0]].family != "rfc"
+                for cut in {(None, 0) if boosted else (configs[k].max_depth, configs[k].min_samples_split or 0) for k in members}:
+                    same = [k for k in members if boosted or (configs[k].max_depth, configs[k].min_samples_split or 0) == cut]
+                    # A booster begins with a tree of the classes' shares.
+                    totals = trees.totals(x, [configs[k].n_estimators + boosted for k in same], *cut)
+                    counts += [(k, *np.bincount(label * len(CLASSES) + t.argmax(axis=1), minlength=len(names))) for k, t in zip(same, totals)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*counts)] + [
+                pa.array([batch.column(2)[0].as_py()] * len(counts), pa.int32())], ["candidate", *names, "fold"])
+
+    return rows.select(vector_to_array("features"), F.col("label").cast("int"), F.col("fold").cast("int")).mapInArrow(
+        score, f"candidate long, {', '.join(f'{n} long' for n in names)}, fold int")
 
 
 def describe(config: ModelConfig) -> str:

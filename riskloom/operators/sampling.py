@@ -10,6 +10,7 @@ never on partitioning.
 
 from __future__ import annotations
 
+import heapq
 import math
 from fractions import Fraction
 
@@ -153,6 +154,30 @@ def stratified_folds(df: DataFrame, label: str = "label", k: int = 5, seed: int
     return ranked.withColumn(fold_col, fold.cast("int")).drop("_class_rank", "_class_size")
 
 
+GROUP_BUCKETS = 1 << 14
+
+
+def group_folds(df: DataFrame, group: str, k: int = 5, seed: int = 42, fold_col: str = "fold") -> DataFrame:
+    """Add ``fold`` in 0..k-1 so that all rows of a ``group`` lie in one fold, and folds are about equally large.
+
+    Groups are hashed to GROUP_BUCKETS buckets. The largest bucket goes to the emptiest fold first, so one huge
+    group fills a fold while the others share the rest. Fails if there are fewer buckets in use than folds.
+    Null groups count as one.
+    """
+    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), F.col(group)), F.lit(GROUP_BUCKETS)).cast("int"))
+    sizes = keyed.groupBy("_bucket").count().collect()
+    if len(sizes) < k:
+        raise ValueError(f"{len(sizes)} groups cannot fill {k} folds")
+    held, fold_of = [(0, fold) for fold in range(k)], []
+    for size, bucket in sorted((-r["count"], r["_bucket"]) for r in sizes):
+        rows, fold = heapq.heappop(held)
+        heapq.heappush(held, (rows - size, fold))
+        fold_of.append((bucket, fold))
+    # Bounded: one row per bucket.
+    folds = df.sparkSession.createDataFrame(fold_of, f"_bucket int, `{fold_col}` int")
+    return keyed.join(F.broadcast(folds), "_bucket").drop("_bucket")
+
+
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """Balanced weights: n / (classes present x rows of the class)."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))

@@ -3,14 +3,17 @@ returns a DataFrame. They compose the operators and plans of this package and
 are what a scheduler (or ``spark-submit`` wrapper) calls.
 
 Jobs that write (cleaned tables, splits, reports, models) put their output in
-the shared folder of ``spark.checkpoint.dir`` under a key derived from the input
-table, and reuse a complete earlier output of the same input.
+the shared folder of ``spark.checkpoint.dir`` under a key derived from the records
+and the library's code, and reuse a complete earlier output of both. Models in use are
+kept by :mod:`riskloom.sources.registry` and outlive new data and new code.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from dataclasses import replace
+from functools import lru_cache
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +40,7 @@ from riskloom.plans.features import encode_features, encode_label
 from riskloom.sources.records import (
     CATEGORICAL_COLUMNS, RAW_COLUMNS, load_records, read_raw, spread, table_path,
 )
+from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.requests import parse_requests
 from riskloom.workspace import artifact_path, materialize
 
@@ -81,27 +85,33 @@ def parsed_numeric() -> dict:
     return cols
 
 
-INPUT_TABLES = ("credit_records", "score_requests", "model_predictions", "tuning_grid")
+@lru_cache
+def code_key() -> str:
+    """Identity of the code that results depend on."""
+    ident = hashlib.sha1()
+    for package in ("functions", "operators", "plans", "sources"):
+        for module in sorted(resources.files(f"riskloom.{package}").iterdir(), key=lambda m: m.name):
+            if module.name.endswith(".py"):
+                ident.update(module.read_bytes())
+    return ident.hexdigest()
 
 
 def data_key(spark: SparkSession, data_dir: str) -> str:
-    """Identity of the inputs: path, size and modification time of every file of every
-    table, and the code of the recipes, so that no result outlives what it was made from."""
+    """Identity of the delivered records (path, size and modification time of every file) and of the code,
+    so that no result outlives what it was made from."""
     jvm = spark.sparkContext._jvm
-    ident = hashlib.sha1()
-    for module in ("clean.py", "features.py", "repair.py", "training.py"):
-        ident.update(resources.files("riskloom.plans").joinpath(module).read_bytes())
-    for name in INPUT_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            continue
-        listing, found = fs.listFiles(path, True), []
-        while listing.hasNext():
-            st = listing.next()
-            found.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        ident.update("\n".join([name, *sorted(found)]).encode())
-    return ident.hexdigest()[:16]
+    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "credit_records"))
+    fs, found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), [code_key()]
+    listing = fs.listFiles(path, True) if fs.exists(path) else None
+    while listing is not None and listing.hasNext():
+        st = listing.next()
+        found.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
+def model_registry(spark: SparkSession, data_dir: str, name: str) -> ModelRegistry:
+    """The model versions kept for the tables in ``data_dir``, whatever is delivered there later."""
+    return ModelRegistry(spark, artifact_path(spark, "registry", hashlib.sha1(data_dir.encode()).hexdigest()[:16], name))
 
 
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -610,9 +620,8 @@ def cv_summary_report(spark, data_dir):
     return out
 
 
-def select_best_model(spark, data_dir):
-    """Best family per run by cross-validated macro-F1 (absent family: -1; ties
-    rfc, xgb, lgbm); the selection is saved as JSON lines."""
+def _selected_candidates(spark, data_dir):
+    """Best family per run by cross-validated macro-F1 (absent family: -1; ties rfc, xgb, lgbm)."""
     summary = cv_summary(classification_metrics_by_fold(spark, data_dir), ["run_id", "model_family"])
     scores = summary.where(F.col("Metric") == "F1 Macro").select("run_id", "model_family", "cv_mean")
     preds = predictions_table(spark, data_dir)
@@ -631,14 +640,62 @@ def select_best_model(spark, data_dir):
     grid_rows = grid_table(spark, data_dir).select(
         F.col("candidate_id").alias("best_candidate_id"), F.col("n_estimators").cast("int"),
         F.col("max_depth").cast("int"))
-    out = out.join(grid_rows, "best_candidate_id", "left").select(
-        "run_id", "best_family", "best_score", "best_candidate_id", "n_estimators", "max_depth")
-    path = output_dir(spark, data_dir, "selected_models")
-    out.write.mode("overwrite").json(path)
-    saved = spark.read.schema(out.schema).json(path)
-    if saved.limit(1).count() == 0:
+    return materialize(out.join(grid_rows, "best_candidate_id", "left").select(
+        "run_id", "best_family", "best_score", "best_candidate_id", "n_estimators", "max_depth"), "selected")
+
+
+def _publish_runs(spark, data_dir, selected):
+    """Fit the winner of each run that has none yet, in order of run_id, and publish it as a version.
+
+    A version comes into use if it is the first or scores higher than the one in use."""
+    from riskloom.operators.models import config_from_row, describe
+    from riskloom.plans import training as T
+    registry = model_registry(spark, data_dir, "tuning_runs")
+    known = registry.versions()
+    published = {(m["run_id"], m["config"]["candidate_id"], m["cv_f1_macro"]) for m in known.values()}
+    # Bounded: one row per tuning run.
+    new = [r for r in selected.where((F.col("best_score") >= 0) & F.col("best_candidate_id").isNotNull()).orderBy("run_id").collect()
+           if (r.run_id, r.best_candidate_id, r.best_score) not in published]
+    if new:
+        prepared = ensure_prepared(spark, data_dir)
+        grid = {r["candidate_id"]: r for r in grid_table(spark, data_dir).collect()}
+        configs = [config_from_row(grid[r.best_candidate_id]) for r in new]
+        models = T.fit_all(T.training_table(prepared), configs)
+        best = known[registry.current()]["cv_f1_macro"] if known else -1.0
+        for run, config, model in zip(new, configs, models):
+            promoted = run.best_score > best
+            best = max(best, run.best_score)
+            version = T.publish(prepared, registry, model, config, {
+                "run_id": run.run_id, "cv_f1_macro": run.best_score, "promoted": promoted, "settings": describe(config)})
+            if promoted:
+                registry.use(version)
+    return registry
+
+
+def select_best_model(spark, data_dir):
+    """The model family that each tuning run selects; the chosen models are fitted and saved as versions.
+
+    Fails if no run has a model to save."""
+    selected = _selected_candidates(spark, data_dir)
+    if not _publish_runs(spark, data_dir, selected).versions():
         raise RuntimeError("no tuning run has predictions to select a model from; nothing saved")
-    return saved
+    return selected
+
+
+def publish_model_versions(spark, data_dir):
+    """The winners of all tuning runs as numbered model versions, with the one in use.
+
+    The version in use also scores the holdout, as a check that it can be loaded."""
+    from riskloom.operators.models import assemble, predict
+    registry = _publish_runs(spark, data_dir, _selected_candidates(spark, data_dir))
+    current, (model, _, spec, _) = registry.current(), registry.load()
+    holdout = predict(model, assemble(ensure_prepared(spark, data_dir).split("test"), spec.features))
+    holdout.select("row_id", "class_index", "probabilities").write.mode("overwrite") \
+        .parquet(output_dir(spark, data_dir, "current_version_holdout"))
+    rows = [(v, m["run_id"], m["config"]["family"], m["config"]["candidate_id"], m["cv_f1_macro"], m["promoted"], v == current)
+            for v, m in sorted(registry.versions().items())]
+    return spark.createDataFrame(rows, "version int, run_id string, model_family string, candidate_id bigint, "
+                                       "cv_f1_macro double, promoted boolean, is_current boolean")
 
 
 def format_score_responses(spark, data_dir):
@@ -773,31 +830,24 @@ def evaluate_model(spark, data_dir):
     return report
 
 
-def _winner_from_stored_runs(spark, data_dir):
-    """The candidate that the stored tuning runs selected (best score over runs)."""
-    from riskloom.operators.models import config_from_row
-    chosen = select_best_model(spark, data_dir).orderBy(F.col("best_score").desc(), "run_id").first()
-    if chosen is None or chosen["best_candidate_id"] is None:
-        raise RuntimeError("no stored tuning run names a candidate to deploy")
-    row = grid_table(spark, data_dir).where(F.col("candidate_id") == chosen["best_candidate_id"]).first()
-    return config_from_row(row), chosen["run_id"]
-
-
 def deploy_selected_model(spark, data_dir):
-    """Fit the candidate that the stored tuning runs selected and save it as the winner.
+    """Fit the candidate that the stored tuning runs selected and put it in use for scoring.
 
     A step of its own, for when no search has saved a winner: scoring only ever loads."""
+    from riskloom.operators.models import config_from_row
     from riskloom.plans import training as T
-    prepared = ensure_prepared(spark, data_dir)
-    config, run = _winner_from_stored_runs(spark, data_dir)
+    chosen = _selected_candidates(spark, data_dir).orderBy(F.col("best_score").desc(), "run_id").first()
+    if chosen is None or chosen["best_candidate_id"] is None:
+        raise RuntimeError("no stored tuning run names a candidate to deploy")
+    config = config_from_row(grid_table(spark, data_dir).where(F.col("candidate_id") == chosen["best_candidate_id"]).first())
+    prepared, registry = ensure_prepared(spark, data_dir), model_registry(spark, data_dir, "winner")
     model = T.fit(T.training_table(prepared), config)
-    T.save_model(prepared, model, T.winner_path(output_dir(spark, data_dir, "winner")), config, {"selected_by": run})
+    registry.use(T.publish(prepared, registry, model, config, {"selected_by": chosen["run_id"]}))
 
 
 def saved_winner(spark, data_dir):
-    """The saved winning model with its scaler, feature spec and metadata; fails if there is none."""
-    from riskloom.plans import training as T
-    return T.load_winner(spark, output_dir(spark, data_dir, "winner"))
+    """The winning model in use with its scaler, feature spec and metadata; fails if there is none."""
+    return model_registry(spark, data_dir, "winner").load()
 
 
 def predict_with_model(spark, data_dir):
@@ -866,9 +916,9 @@ def grid_search(spark, data_dir):
     configs = T.grid_configs(grid_table(spark, data_dir))
     scores = T.search(prepared, configs, store=output_dir(spark, data_dir, "grid_scores"))
     best = T.best_per_family(configs, scores)
-    train = T.training_table(prepared)
-    for family, (cfg, _) in best.items():
-        T.save_model(prepared, T.fit(train, cfg), output_dir(spark, data_dir, f"models/best_{family}"), cfg)
+    chosen = [c for c, _ in best.values()]
+    for config, model in zip(chosen, T.fit_all(T.training_table(prepared), chosen)):
+        T.save_model(prepared, model, output_dir(spark, data_dir, f"models/best_{config.family}"), config)
     rows = [(c.candidate_id, c.family, s, best[c.family][0].candidate_id == c.candidate_id)
             for c, s in zip(configs, scores)]
     return spark.createDataFrame(rows, "candidate_id bigint, model_family string, mean_f1_macro double, "
@@ -882,26 +932,56 @@ def tune_and_select_model(spark, data_dir):
     from riskloom.plans import training as T
     prepared = ensure_prepared(spark, data_dir)
     configs = T.grid_configs(grid_table(spark, data_dir))
-    best = T.best_per_family(configs, T.search(prepared, configs,
-                                               store=output_dir(spark, data_dir, "grid_scores")))
-    train = T.training_table(prepared)
+    best = T.best_per_family(configs, T.search(prepared, configs, store=output_dir(spark, data_dir, "grid_scores")))
+    chosen = [c for c, _ in best.values()]
     results = {}
-    for family, (cfg, _) in best.items():
-        model = T.fit(train, cfg)
-        report, _, _ = T.evaluate(prepared, cfg, model)
-        report.write.mode("overwrite").option("header", True) \
-            .csv(output_dir(spark, data_dir, f"reports/{family}"))
-        r = {row["Metric"]: row for row in report.collect()}
-        results[family] = (cfg, model, r)
+    for config, model in zip(chosen, T.fit_all(T.training_table(prepared), chosen)):
+        report, cv, _ = T.evaluate(prepared, config, model)
+        report = report.collect()
+        spark.createDataFrame(report).write.mode("overwrite").option("header", True) \
+            .csv(output_dir(spark, data_dir, f"reports/tuned_{config.family}"))
+        _save_text(spark, output_dir(spark, data_dir, f"best_parameters/{config.family}"), json.dumps(config.to_dict()))
+        results[config.family] = (config, model, {r["Metric"]: r for r in report}, cv)
     winner = T.pick_winner({f: v[2]["F1 Macro"]["cv_mean"] for f, v in results.items()})
-    root = output_dir(spark, data_dir, "winner")
-    cfg, model, _ = results[winner]
-    T.save_model(prepared, model, T.winner_path(root), cfg, {"selected_by": "tune_and_select_model"})
-    reloaded, _, _, _ = T.load_winner(spark, root)
-    T.evaluate(prepared, cfg, reloaded)
-    rows = [(f, v[0].candidate_id, v[2]["Accuracy"]["cv_mean"], v[2]["F1 Macro"]["cv_mean"],
-             v[2]["Accuracy"]["test"], v[2]["F1 Macro"]["test"], f == winner)
-            for f, v in results.items()]
+    config, model, report, cv = results[winner]
+    registry = model_registry(spark, data_dir, "winner")
+    registry.use(T.publish(prepared, registry, model, config, {"selected_by": "tune_and_select_model"}))
+    again = {r["Metric"]: r for r in T.evaluate(prepared, config, registry.load()[0], cv=cv)[0].collect()}
+    if again != report:
+        raise RuntimeError("the saved winner predicts differently from the fitted one")
+    rows = [(f, c.candidate_id, r["Accuracy"]["cv_mean"], r["F1 Macro"]["cv_mean"], r["Accuracy"]["test"], r["F1 Macro"]["test"], f == winner)
+            for f, (c, _, r, _) in results.items()]
     return spark.createDataFrame(rows, "model_family string, best_candidate_id bigint, "
                                        "cv_mean_accuracy double, cv_mean_f1_macro double, "
                                        "test_accuracy double, test_f1_macro double, is_winner boolean")
+
+
+def compare_untuned_models(spark, data_dir):
+    """Cross-validated and holdout quality of the three families with their starting settings.
+
+    The leaf-bounded family weights rows by class. Precision, recall and F1 by class and the confusion
+    matrix of each family's holdout are written as reports."""
+    from riskloom.operators.models import assemble, predict
+    from riskloom.plans import training as T
+    prepared = ensure_prepared(spark, data_dir)
+    configs = [T.DEFAULT_FOREST, T.DEFAULT_DEPTHWISE, replace(T.DEFAULT_LEAFBOUND, class_weight="balanced")]
+    test, rows = assemble(prepared.split("test"), prepared.features), []
+    for config, model in zip(configs, T.fit_all(T.training_table(prepared), configs)):
+        report = {r["Metric"]: r for r in T.evaluate(prepared, config, model)[0].collect()}
+        holdout = materialize(predict(model, test).select(F.lit(config.family).alias("model_family"), "label", "class_index"), "holdout")
+        for name, table in (("class_report", report_rows(holdout, ["model_family"], "label", "class_index")),
+                            ("confusion_matrix", cm_rows(holdout, ["model_family"], "label", "class_index"))):
+            table.write.mode("overwrite").option("header", True).csv(output_dir(spark, data_dir, f"untuned/{config.family}/{name}"))
+        accuracy, f1 = report["Accuracy"], report["F1 Macro"]
+        rows.append((config.family, accuracy["cv_mean"], accuracy["cv_std"], f1["cv_mean"], f1["cv_std"], accuracy["test"], f1["test"]))
+    return spark.createDataFrame(rows, "model_family string, cv_mean_accuracy double, cv_std_accuracy double, cv_mean_f1_macro double, "
+                                       "cv_std_f1_macro double, test_accuracy double, test_f1_macro double")
+
+
+def evaluate_on_unseen_customers(spark, data_dir):
+    """Quality of the default forest on customers that it has never seen, by fold."""
+    from riskloom.plans import training as T
+    encoded = encode_credit_features(spark, data_dir)
+    # Rows of one row_id are copies and have one customer.
+    customers = records(spark, data_dir).groupBy("row_id").agg(F.min("Customer_ID").alias("Customer_ID"))
+    return T.unseen_group_quality(encoded.join(customers, "row_id"), "Customer_ID", T.DEFAULT_FOREST)

@@ -2,9 +2,7 @@
 
 The prepared training set (cleaned, encoded, split 80/20 by class, standardised
 with training statistics) is written once per input, partitioned by split, and
-every fit reads its split from there (partition pruning, cached in memory for
-the many passes of tree training). Fits are MLlib jobs; the driver only loops
-over candidates and folds.
+every fit reads its split from there (partition pruning).
 """
 
 from __future__ import annotations
@@ -17,13 +15,16 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.evaluation import METRIC_COLUMNS, METRIC_NAMES, classification_metrics
 from riskloom.operators.models import (
-    FAMILIES, ModelConfig, assemble, config_from_row, cross_validate, describe, fit, fold_metrics,
+    FAMILIES, ModelConfig, assemble, config_from_row, cross_validate, describe, fit, fit_all, fold_metrics,
     grid_scores, predict,
 )
-from riskloom.operators.sampling import stratified_folds
+from riskloom.operators.encoders import fit_standardizer, standardize
+from riskloom.operators.sampling import group_folds, stratified_folds
 from riskloom.plans.features import FeatureSpec, encode_features, prepare_training_set
-from riskloom.sources.models import bundle_exists, load_bundle, save_bundle
+from riskloom.sources.models import save_bundle
+from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.splits import read_splits, write_splits
+from riskloom.workspace import materialize
 
 DEFAULT_FOREST = ModelConfig("rfc", n_estimators=200, max_depth=None, min_samples_split=2,
                              class_weight="balanced")
@@ -86,23 +87,10 @@ def prepared_exists(spark: SparkSession, root: str) -> bool:
     return _exists(spark, f"{root}/_DONE")
 
 
-ROWS_PER_TRAINING_PARTITION = 250_000
-MIN_TRAINING_PARTITIONS = 4
-
-
 def training_table(prepared: PreparedSet, split: str = "train") -> DataFrame:
-    """Assembled rows of one split, cached for the many passes of tree training.
-
-    Rows are hash-partitioned by row_id and sorted within partitions, so the
-    per-row random draws of bagging, and hence a refit with the same seed, do
-    not depend on how the split files were read. Partition count follows the
-    row count (tree training pays a job per level, so tiny partitions only add
-    latency)."""
-    df = assemble(prepared.split(split), prepared.features).select("row_id", "label", "features")
-    n = df.count()
-    parts = max(MIN_TRAINING_PARTITIONS, -(-n // ROWS_PER_TRAINING_PARTITION))
-    df = df.repartition(parts, "row_id").sortWithinPartitions("row_id")
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Assembled rows of one split, cached for the passes of binning and scoring."""
+    return assemble(prepared.split(split), prepared.features).select("row_id", "label", "features") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_and_predict(prepared: PreparedSet, config: ModelConfig):
@@ -119,6 +107,32 @@ def save_model(prepared: PreparedSet, model, path: str, config: ModelConfig, ext
     save_bundle(prepared.spark, path, model, prepared.scaler, prepared.spec, meta)
 
 
+def publish(prepared: PreparedSet, registry: ModelRegistry, model, config: ModelConfig, extra: dict) -> int:
+    """Save a model with the scaler and features of its training set as a new version."""
+    return registry.publish(model, prepared.scaler, prepared.spec, {"kind": model.kind, "config": config.to_dict(), **extra})
+
+
+def unseen_group_quality(encoded: DataFrame, group: str, config: ModelConfig, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Quality of a model on groups of rows that it has not seen, for each fold of whole groups.
+
+    ``encoded`` has row_id, label, the group and the features. Each fold is predicted by a model fitted on the others and
+    standardised with their statistics."""
+    folded = materialize(group_folds(encoded, group, folds, seed), "group-folds")
+    features = [c for c in encoded.columns if c not in ("row_id", "label", group)]
+    parts = None
+    for fold in range(folds):
+        scaled = assemble(standardize(folded, fit_standardizer(folded.where(F.col("fold") != fold), features)), features)
+        model = fit(scaled.where(F.col("fold") != fold), config)
+        part = predict(model, scaled.where(F.col("fold") == fold)).select("fold", group, "label", "class_index")
+        parts = part if parts is None else parts.unionAll(part)
+    parts = materialize(parts, "unseen-predictions")
+    poor = F.col("label") == 0
+    counts = parts.groupBy("fold").agg(
+        F.count_distinct(group).alias("customers"), F.count("*").alias("records"),
+        F.try_divide(F.count_if(poor & (F.col("class_index") != 0)).cast("double"), F.count_if(poor).cast("double")).alias("poor_miss_rate"))
+    return counts.join(fold_metrics(parts), "fold").select("fold", "customers", "records", "accuracy", "f1_macro", "poor_miss_rate")
+
+
 def cv_fold_metrics(prepared: PreparedSet, config: ModelConfig, folds: int = FOLDS,
                     seed: int = SEED) -> DataFrame:
     """Metrics of each shuffled stratified fold of the training rows, the model
@@ -154,28 +168,21 @@ def unshuffled_folds(train: DataFrame, folds: int = FOLDS) -> DataFrame:
     return stratified_folds(train, "label", folds, seed=None)
 
 
-def search(prepared: PreparedSet, configs, folds: int = FOLDS, parallelism: int = 4,
-           store: str | None = None):
+def search(prepared: PreparedSet, configs, folds: int = FOLDS, store: str | None = None):
     """Mean cross-validated macro-F1 of every candidate over unshuffled stratified folds.
 
-    With ``store`` (a folder), each candidate's score is written as soon as it is
-    known and read back on a rerun, so a long search resumes where it stopped."""
+    With ``store`` (a folder), scores are written and read back on a rerun; only new candidates are fitted."""
     spark = prepared.spark
     done = {}
     if store is not None and _exists(spark, store):
         done = {r["key"]: r["score"] for r in spark.read.json(store).collect()}
     todo = [c for c in configs if describe(c) not in done]
     if todo:
-        train = training_table(prepared, "train")
-        folded = unshuffled_folds(train, folds).persist(StorageLevel.MEMORY_AND_DISK)
-        for start in range(0, len(todo), max(1, parallelism)):
-            chunk = todo[start:start + max(1, parallelism)]
-            scores = grid_scores(folded, chunk, parallelism=parallelism)
-            fresh = {describe(c): s for c, s in zip(chunk, scores)}
-            done.update(fresh)
-            if store is not None:
-                spark.createDataFrame([(k, v) for k, v in fresh.items()], "key string, score double") \
-                    .coalesce(1).write.mode("append").json(store)
+        folded = unshuffled_folds(training_table(prepared, "train"), folds).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = {describe(c): s for c, s in zip(todo, grid_scores(folded, todo))}
+        done.update(fresh)
+        if store is not None:
+            spark.createDataFrame(list(fresh.items()), "key string, score double").coalesce(1).write.mode("append").json(store)
     return [done[describe(c)] for c in configs]
 
 
@@ -199,15 +206,3 @@ def pick_winner(cv_f1: dict) -> str:
     rfc, then xgb, then lgbm."""
     scores = {f: cv_f1.get(f, -1.0) for f in FAMILIES}
     return max(FAMILIES, key=lambda f: (scores[f], -FAMILIES.index(f)))
-
-
-def winner_path(root: str) -> str:
-    return f"{root}/winner"
-
-
-def load_winner(spark: SparkSession, root: str):
-    return load_bundle(spark, winner_path(root))
-
-
-def winner_exists(spark: SparkSession, root: str) -> bool:
-    return bundle_exists(spark, winner_path(root))

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.evaluation import classification_metrics
-from riskloom.operators.models import ModelConfig, assemble, predict
+from riskloom.operators.models import (
+    ModelConfig, assemble, cross_validate, fit, fold_metrics, grid_scores, predict,
+)
 from riskloom.plans import jobs
 from riskloom.plans import training as T
 
@@ -61,14 +65,55 @@ def test_search_marks_best_per_family(spark, prepared):
     configs = [ModelConfig("rfc", 10, 4, candidate_id=1), ModelConfig("rfc", 10, 2, candidate_id=2),
                ModelConfig("xgb", 3, 2, learning_rate=0.3, class_weight=None, candidate_id=3)]
     store = tempfile.mkdtemp(prefix="riskloom-grid-") + "/scores"
-    scores = T.search(p, configs, folds=3, parallelism=2, store=store)
+    scores = T.search(p, configs, folds=3, store=store)
     assert all(0 <= s <= 1 for s in scores)
-    assert T.search(p, configs, folds=3, parallelism=2, store=store) == scores
+    assert T.search(p, configs, folds=3, store=store) == scores
     best = T.best_per_family(configs, scores)
     assert set(best) == {"rfc", "xgb"}
     assert best["xgb"][0].candidate_id == 3
 
 
+def test_shared_fits_score_like_separate_ones(spark, prepared):
+    """A candidate's score from the fit that it shares with others is that of a fit of its own."""
+    p, _ = prepared
+    folded = T.unshuffled_folds(T.training_table(p), 3)
+    configs = [ModelConfig("rfc", n, depth, split, candidate_id=n) for n, depth, split in ((7, 3, 2), (15, None, 5), (15, 2, 5), (30, None, 2))]
+    configs += [ModelConfig(family, n, depth, class_weight=None, learning_rate=0.2, candidate_id=n)
+                for family in ("xgb", "lgbm") for n, depth in ((4, 3), (9, 3), (6, 5))]
+    scores = grid_scores(folded, configs)
+    for config, score in zip(configs, scores):
+        alone = fold_metrics(cross_validate(folded, config)).agg(F.avg("f1_macro")).first()[0]
+        assert abs(alone - score) < 1e-12, config
+
+
+@pytest.mark.parametrize("config", [ModelConfig("rfc", 12, None), ModelConfig("xgb", 12, 4, class_weight=None)], ids=["forest", "booster"])
+def test_first_trees_are_the_smaller_ensemble(prepared, config):
+    p, _ = prepared
+    train = T.training_table(p)
+    large, small = (fit(train, replace(config, n_estimators=n)).trees for n in (12, 5))
+    first = large.cut(5 + (config.family != "rfc"))
+    assert all(np.array_equal(a, b) for a, b in zip(vars(first).values(), vars(small).values()))
+
+
+def test_a_shallow_forest_is_the_top_of_a_deep_one(prepared):
+    p, _ = prepared
+    train = T.training_table(p)
+    deep, shallow = (fit(train, ModelConfig("rfc", 10, depth)).trees for depth in (None, 3))
+    x = np.array([r.features.toArray() for r in train.select("features").limit(200).collect()])
+    for trees in (deep.cut(10, depth=3), shallow):
+        assert np.array_equal(next(trees.totals(x, [10])), next(deep.totals(x, [10], depth=3)))
+
+
+def test_class_weights_change_a_booster(spark, prepared):
+    """Rows of a rare class count more, so it is predicted more often."""
+    p, _ = prepared
+    train = T.training_table(p)
+    rare = train.groupBy("label").count().orderBy("count").first()["label"]
+    plain, weighted = (predict(fit(train, ModelConfig("lgbm", 15, 3, class_weight=w)), train).where(F.col("class_index") == rare).count()
+                       for w in (None, "balanced"))
+    assert weighted > plain
+
+
 def test_stream_equals_batch_and_resumes(spark, prepared):
     p, d = prepared
     from riskloom.plans.scoring import score_requests
