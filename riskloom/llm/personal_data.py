@@ -1,10 +1,10 @@
 """Personal data in documents: fixed forms, and what stands where such data stands.
 
-Email and IP addresses, card and phone numbers have forms of their own and are the seeds.
-The words before them are patterns ("card number is", "reach me at"). A graph of patterns
-and the words they introduce is scored back and forth: a pattern is as good as its
-words, a word as good as its patterns. Words of no known form that follow a
-trusted pattern are found as well, with or without digits.
+Email and IP addresses, card and phone numbers have forms of their own and are the seeds. The two
+words before them are patterns ("number is", "me at"). A graph of patterns and the words they
+introduce is scored back and forth: a pattern is as good as its words, a word as good as its
+patterns. Words of no known form that follow a trusted pattern and do not look like ordinary words are
+found as well.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IP_PARTS = r"\A(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|\z)){4}\z"
-# A word with the white space before it. Numbers written in groups are one word; the bounds keep the search linear.
-WORD = (r"\s*+(?:[^\s\p{L}\p{N}+]*+(?:\+[0-9][\x20().0-9-]{1,40}[0-9]|[0-9](?:[\x20-]?[0-9]){1,40}+)(?=[^\s\p{L}\p{N}]*+(?:\s|\z))"
-        r"|\S++)")
+# A word with the white space before it; a number written in groups of digits is one word.
+DIGITS = r"[0-9]++(?=[^\s\p{L}\p{N}]*+(?:[0-9]|\s|\z))"
+WORD = rf"\s*+(?:[^\s\p{{L}}\p{{N}}+]*+\+?{DIGITS}(?:[\x20().-]{{1,3}}+{DIGITS})*+|\S++)"
+# Words are told from identifiers by signs or digits within them.
+PLAIN_WORD = r"\A[\p{L}\p{M}'’]*+\z"
 BLOCK = 256
 
 
@@ -51,7 +53,7 @@ def running_totals(values: Column) -> Column:
 
 def find_spans(text: Column, pattern: str) -> Column:
     """All matches of a pattern as (start, end, value, before): code points, end exclusive,
-    and up to 40 characters in front."""
+    and up to 80 characters in front."""
     regex = F.lit(pattern)
 
     def place(x: Column) -> Column:
@@ -61,7 +63,7 @@ def find_spans(text: Column, pattern: str) -> Column:
             lambda p, v: F.struct(
                 (p["at"] + F.char_length(p["gap"])).alias("start"),
                 (p["at"] + F.char_length(p["gap"]) + F.char_length(v)).alias("end"),
-                v.alias("value"), F.right(p["gap"], F.lit(40)).alias("before"))), lambda s: s["value"].isNotNull())
+                v.alias("value"), F.right(p["gap"], F.lit(80)).alias("before"))), lambda s: s["value"].isNotNull())
 
     both = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, regex, 0).alias("values"))
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
@@ -86,9 +88,10 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _base_spans(text: Column, k: int) -> Column:
-    """(start, kind, end) of the valid matches of one kind."""
+    """(start, kind, end, value, before) of the valid matches of one kind."""
     valid = F.filter(find_spans(text, FORMS[KINDS[k]]), lambda s: _valid(KINDS[k], s["value"]))
-    return F.transform(valid, lambda s: F.struct(s["start"].alias("start"), F.lit(k).alias("kind"), s["end"].alias("end")))
+    return F.transform(valid, lambda s: F.struct(
+        s["start"].alias("start"), F.lit(k).alias("kind"), s["end"].alias("end"), s["value"].alias("value"), s["before"].alias("before")))
 
 
 def _listed(spans: Column) -> Column:
@@ -98,54 +101,68 @@ def _listed(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def _number_if_valid(k: int):
-    return lambda found: F.when((found != "") & _valid(KINDS[k], found), k)
+def words_of(text: Column) -> Column:
+    """The words of a text, as white space divides them."""
+    return F.split(F.btrim(text, F.lit(" \t\r\n\x0b\x0c")), r"\s+")
 
 
-def words_in_context(source: DataFrame) -> DataFrame:
-    """(doc_id, version, start, end, pattern, token, kind) of each word of (doc_id, text) that follows two others.
+def pattern_of(first: Column, second: Column) -> Column:
+    """The key of two words before another. Case and the value of digits do not matter."""
+    return F.xxhash64(*[F.translate(F.lower(w), "123456789", "000000000") for w in (first, second)])
 
-    Punctuation around a word is no part of it. ``kind`` is that of the data of fixed form in the word, or null.
+
+def patterned_seeds(base: DataFrame) -> DataFrame:
+    """(pattern, token, kind, n) of the base spans with two words before them."""
+    spans = base.select(F.explode(F.concat(*KINDS)).alias("span")).select(
+        "span.kind", "span.value", words_of(F.col("span.before")).alias("words"))
+    return spans.where(F.size("words") > 1).select(
+        pattern_of(F.element_at("words", -2), F.element_at("words", -1)).alias("pattern"), F.xxhash64("value").alias("token"), "kind") \
+        .groupBy("pattern", "token", "kind").agg(F.count("*").alias("n"))
+
+
+def words_after(source: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(doc_id, version, start, end, pattern, value) of the words that follow one of ``patterns`` in (doc_id, version, text).
+
+    Texts without such a word are told first, from nothing but hashes of their words; only the others are searched for
+    the places. Punctuation around a word is no part of it.
     """
+    found = source.select("doc_id", "version", F.explode(_let(words_of(F.col("text")), lambda w: F.array_distinct(F.transform(
+        F.slice(w, 2, F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: pattern_of(F.get(w, i), x))))).alias("pattern")) \
+        .join(patterns, "pattern", "left_semi").select("doc_id", "version").distinct()
+
     def place(pieces: Column) -> Column:
         starts = running_totals(F.transform(pieces, lambda x: F.char_length(x)))
         return F.transform(F.arrays_zip(pieces.alias("piece"), starts.alias("at")), lambda x, i: F.struct(
-            x["piece"].alias("piece"), x["at"].alias("at"), F.get(pieces, i - 1).alias("last"), F.get(pieces, i - 2).alias("before")))
-
-    words = source.select("doc_id", F.xxhash64("text").alias("version"), F.explode(
-        _let(F.regexp_extract_all("text", F.lit(WORD), 0), place)).alias("word")).where(F.col("word.before").isNotNull())
-    core = F.regexp_replace("word.piece", r"\A[^\p{L}\p{N}+]++", "")
-    words = words.select("doc_id", "version", (F.col("word.at") + F.char_length("word.piece") - F.char_length(core)).alias("start"),
-                         F.regexp_replace(core, r"(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++\z", "").alias("value"),
-                         F.xxhash64(F.translate(F.lower(F.concat_ws(" ", *[F.regexp_replace(f"word.{c}", r"\A\s+", "") for c in (
-                             "before", "last")])), "123456789", "000000000")).alias("pattern")).where(F.col("value") != "")
-
-    def kind_of(value: Column) -> Column:
-        return F.coalesce(*[_let(F.regexp_extract(value, f"({FORMS[kind]})", 1), _number_if_valid(k)) for k, kind in enumerate(KINDS)])
+            x["piece"].alias("piece"), x["at"].alias("at"), F.concat(F.coalesce(F.get(pieces, i - 2), F.lit("")), F.get(pieces, i - 1)).alias("before")))
 
-    return words.select("doc_id", "version", "start", (F.col("start") + F.char_length("value")).alias("end"), "pattern",
-                        F.xxhash64("value").alias("token"), F.when(F.col("value").rlike("[0-9@]"), _let(F.col("value"), kind_of)).alias("kind"))
+    words = source.join(found, ["doc_id", "version"], "left_semi").select("doc_id", "version", F.explode(
+        _let(F.regexp_extract_all("text", F.lit(WORD), 0), place)).alias("word")).select(
+            "doc_id", "version", "word.*", words_of(F.col("word.before")).alias("last")) \
+        .where(F.size("last") > 1).withColumn("pattern", pattern_of(F.element_at("last", -2), F.element_at("last", -1))) \
+        .join(patterns, "pattern", "left_semi")
+    core = F.regexp_replace("piece", r"\A[^\p{L}\p{N}+]++", "")
+    return words.select("doc_id", "version", (F.col("at") + F.char_length("piece") - F.char_length(core)).alias("start"), "pattern",
+                        F.regexp_replace(core, r"(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++\z", "").alias("value")) \
+        .where(F.col("value") != "").withColumn("end", F.col("start") + F.char_length("value"))
 
 
-def trusted_patterns(tokens: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3) -> DataFrame:
-    """(pattern, kind) of the contexts that mostly introduce personal data.
+def trusted_links(links: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3) -> DataFrame:
+    """(pattern, token, kind) of the words that mostly stand where personal data stands.
 
-    ``tokens`` has a row (pattern, token, kind) per occurrence; kind is null for tokens of no
-    known form. A pattern needs ``support`` different seeds and a mean token score of
-    at least ``confidence``.
+    ``links`` has a row (pattern, token, kind, n) for each pair that occurs, ``n`` times; kind is null for tokens of no
+    known form. A pattern needs ``support`` different seeds and a mean token score of at least ``confidence``, and
+    so does the token need that score from the patterns before it.
     """
-    links = tokens.groupBy("pattern", "token").agg(F.max("kind").alias("kind")).checkpoint()
-    scores = links.select("token", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0).alias("score")).groupBy("token") \
-        .agg(F.max("score").alias("score"))
-    for left in reversed(range(rounds)):
+    scores = links.groupBy("token").agg(F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)).alias("score"))
+    for _ in range(rounds):
         patterns = links.join(scores, "token").groupBy("pattern").agg(
-            F.avg("score").alias("trust"), F.count("kind").alias("seeds"), F.mode("kind", True).alias("kind"))
-        if left:
-            # A token is doubted only if all its patterns are; one seen once is no better than its pattern.
-            doubt = F.sum(F.log(1 - F.least("trust", F.lit(0.999))))
-            scores = links.join(patterns.select("pattern", "trust"), "pattern").groupBy("token").agg(
-                F.when(F.max("kind").isNotNull(), 1.0).otherwise(1 - F.exp(doubt)).alias("score"))
-    return patterns.where((F.col("trust") >= confidence) & (F.col("seeds") >= support)).select("pattern", "kind")
+            F.avg("score").alias("trust"), F.count("kind").alias("seeds"), F.mode("kind", True).alias("kind")).checkpoint()
+        # Seen more often after other patterns, a token is worth less.
+        scores = links.join(patterns.select("pattern", "trust"), "pattern").groupBy("token").agg(
+            F.when(F.max("kind").isNotNull(), 1.0).otherwise(F.sum(F.col("trust") * F.col("n")) / F.sum("n")).alias("score"))
+    trusted = patterns.where((F.col("trust") >= confidence) & (F.col("seeds") >= support)).select("pattern", "kind")
+    return links.where(F.col("kind").isNull()).drop("kind").join(trusted, "pattern") \
+        .join(scores.where(F.col("score") >= confidence), "token", "left_semi").select("pattern", "token", "kind")
 
 
 def find_personal_data(documents: DataFrame, rounds: int = 3, confidence: float = 0.8,
@@ -159,21 +176,23 @@ def find_personal_data(documents: DataFrame, rounds: int = 3, confidence: float
     columns are ignored, an empty table gives an empty result.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    base = source.select("doc_id", F.xxhash64("text").alias("version"),
-                         *[_base_spans(F.col("text"), k).alias(kind) for k, kind in enumerate(KINDS)])
+    source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    base = source.select("doc_id", "version", *[_base_spans(F.col("text"), k).alias(kind) for k, kind in enumerate(KINDS)]).checkpoint()
 
-    words = words_in_context(source)
+    seeds = patterned_seeds(base).checkpoint()
     # Only words after a pattern that enough seeds follow can matter.
-    seeded = words.where(F.col("kind").isNotNull()).groupBy("pattern").agg(F.count_distinct("token").alias("seeds")) \
+    patterns = seeds.groupBy("pattern").agg(F.count_distinct("token").alias("seeds")) \
         .where(F.col("seeds") >= support).select("pattern").checkpoint()
-    tokens = words.join(F.broadcast(seeded), "pattern", "left_semi").checkpoint()
-    added = (tokens.where(F.col("kind").isNull() & (F.col("end") - F.col("start")).between(5, 64)).drop("kind")
-             .join(trusted_patterns(tokens, rounds, confidence, support), "pattern")
-             .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added")))
     known = F.concat(*KINDS)
-    new = F.filter(F.coalesce("added", F.array().cast("array<struct<start:int,kind:int,end:int>>")),
-                   lambda a: ~F.exists(known, lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"])))
-    return base.join(added, ["doc_id", "version"], "left").select(
-        "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
-        _listed(known).alias("base"), _listed(F.concat(known, new)).alias("spans"))
+    words = words_after(source, patterns).join(base.select("doc_id", "version", known.alias("known")).distinct(), ["doc_id", "version"]) \
+        .where(~F.exists("known", lambda b: (F.col("start") < b["end"]) & (b["start"] < F.col("end")))) \
+        .select("doc_id", "version", "start", "end", "pattern", F.xxhash64("value").alias("token"), F.col("value").rlike(PLAIN_WORD).alias("plain")).checkpoint()
+    links = seeds.join(patterns, "pattern", "left_semi").unionByName(
+        words.groupBy("pattern", "token").agg(F.count("*").alias("n")).withColumn("kind", F.lit(None).cast("int"))).checkpoint()
+    added = words.where(~F.col("plain")).join(trusted_links(links, rounds, confidence, support), ["pattern", "token"]) \
+        .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    places = F.transform(known, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    return base.join(added, [base.doc_id.eqNullSafe(added.doc_id), base.version == added.version], "left").select(
+        base.doc_id, *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
+        _listed(places).alias("base"), _listed(F.concat(places, F.coalesce("added", none))).alias("spans"))

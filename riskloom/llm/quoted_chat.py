@@ -55,8 +55,13 @@ def paragraphs(text: Column) -> Column:
         F.regexp_replace(F.substring_index(x, "\x1f", -1), r"\s+", " ").alias("wording")))
 
 
+def _short(text: Column) -> Column:
+    """A 128-bit key of a string, in 24 characters."""
+    return F.base64(F.unhex(F.md5(text)))
+
+
 def _key(level: Column, wording: Column) -> Column:
-    return F.sha2(F.concat_ws("\x1f", level.cast("string"), wording), 256)
+    return _short(F.concat_ws("\x1f", level.cast("string"), wording))
 
 
 def answered_messages(messages: DataFrame) -> DataFrame:
@@ -114,7 +119,7 @@ def latest_with_all(held: DataFrame, wanted: DataFrame) -> DataFrame:
     rare = wanted.join(held.groupBy("wording").agg(F.count("*").alias("holders")), "wording").groupBy("message_id").agg(
         F.array_sort(F.collect_list(F.struct("holders", "wording"))).alias("rated"))
     asking = rare.select("message_id", F.col("rated")[0]["wording"].alias("rarest"), F.transform("rated", lambda x: x["wording"]).alias("all")) \
-        .withColumn("group", F.sha2(F.array_join("all", ""), 256)).checkpoint()
+        .withColumn("group", _short(F.array_join("all", ""))).checkpoint()
     groups = asking.select("group", "rarest", "all").distinct()
     having = groups.join(held.withColumnRenamed("wording", "rarest"), "rarest") \
         .select("group", "parent", F.size("all").alias("size"), F.explode("all").alias("wording")) \
@@ -161,7 +166,8 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
     rows = messages.select(F.col("message_id").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")) \
         .where(F.col("message_id").isNotNull()).groupBy("message_id") \
         .agg(F.min(F.struct("role", "text")).alias("first")).select("message_id", "first.*")
-    parsed = rows.select("message_id", "role", own_text(text).alias("own"), paragraphs(text).alias("paragraphs")).checkpoint()
+    parsed = rows.select("message_id", "role", own_text(text).alias("own"), F.transform(
+        paragraphs(text), lambda x: F.struct(x["level"].alias("level"), _short(x["wording"]).alias("wording"))).alias("paragraphs")).checkpoint()
     answers = parsed.select("message_id").join(answered_messages(parsed), "message_id", "left")
     return parsed.join(follow_to_start(answers), "message_id").select(
         "conversation_id", "turn", "message_id", "role", F.col("own").alias("text"))

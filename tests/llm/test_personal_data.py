@@ -60,6 +60,15 @@ def test_seeds_of_every_form_teach_their_context(spark):
     assert all(got[i].spans == got[i].base != "" for i, _ in rows[:-3])
 
 
+def test_ordinary_words_in_a_trusted_context_are_no_personal_data(spark):
+    """Made-up data: places and times follow the words that numbers follow."""
+    rows = [(i, f"Please call me at +49 30 5550 {i}17, thanks") for i in range(10, 22)]
+    rows += [(50, "Please call me at school"), (51, "Please call me at l'école, thanks"), (52, "Please call me at 030 5550 17!")]
+    rows += [(53, "Please call me at " + "x1" * 100 + " soon"), (54, "Please call me at a-1")]
+    got = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(50, 55)] == ["", "", "phone:18:29", "phone:18:218", "phone:18:21"]
+
+
 def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a@b.c"), (1, "a@b.c"), (1, "x"), (None, "a@b.c")], "doc_id long, text string")
     assert sorted(r.spans for r in find_personal_data(df).collect()) == ["", "email:0:5", "email:0:5", "email:0:5"]
