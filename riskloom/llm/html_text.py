@@ -1,15 +1,16 @@
-"""The main text of web pages, by their elements or the distribution of text over their lines.
+"""The main text of web pages, by the distribution of text over their lines.
 
-Markup is stripped so that every block element becomes a line. Text of menus, adverts
-and the like counts as no text. All other text inside an article or main element is kept. On
-pages without these elements, the lengths of neighbouring lines are summed over a
-sliding window: the sums surge where an article begins and dive to nothing where it ends, and
-the text between those points is kept.
+Markup is stripped so that every block element becomes a line. Text of menus, adverts and the like counts
+as no text. The lengths of neighbouring lines are summed over a sliding window: the sums surge where an
+article begins and dive to nothing where it ends, and the text between those points is kept. Article and
+main elements are evidence, not proof: lines in one that holds much of the page's text surge however short they
+are, and a small one, as around the teaser of another story, has to surge by itself.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -71,22 +72,21 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     return any(_names_aside(n, words) for n in names)
 
 
-def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
-    """Each line's text with its length, which is zero for text beside the article; and whether
-    an element marks the article."""
-    lines: list[tuple[str, int]] = []
+def page_lines(html: str) -> list[tuple[str, int, int]]:
+    """Each line's text, its length, which is zero for text beside the article, and the number of the
+    outermost article or main element around it, which is zero if there is none."""
+    lines: list[tuple[str, int, int]] = []
     text: list[str] = []
-    linked = articles = depth = 0
+    linked = articles = element = depth = 0
     in_link = False
     aside = ""
-    has_article = re.search(r"(?i)<(article|main)\b", html) is not None
 
     def end_line() -> None:
         nonlocal linked
         line = " ".join("".join(text).split())
         if line:
-            outside = aside or (has_article and not articles) or (not articles and linked * 2 > len(line))
-            lines.append((line, 0 if outside else len(line)))
+            beside = aside or (not articles and linked * 2 > len(line))
+            lines.append((line, 0 if beside else len(line), element if articles else 0))
         text.clear()
         linked = 0
 
@@ -120,27 +120,37 @@ def page_lines(html: str) -> tuple[list[tuple[str, int]], bool]:
         elif not ends and _is_aside(name, found["rest"], articles > 0):
             aside, depth = name, 1
         elif name in ("article", "main"):
+            element += not ends and not articles
             articles = max(0, articles + (-1 if ends else 1))
     add(html[at:])
     end_line()
-    return lines, has_article
+    return lines
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by an empty line; empty if there is none."""
-    lines, has_article = page_lines(html or "")
-    if has_article:
-        return "\n\n".join(text for text, length in lines if length)
-    sums = [sum(n for _, n in lines[i:i + WINDOW]) for i in range(len(lines))]
+    lines, size = page_lines(html or ""), Counter()
+    for _, length, element in lines:
+        size[element] += length
+    much = max(size.values(), default=0) / 2
+    # (text, length, what it counts for); a small element stands apart from the lines around it.
+    scored, last = [], 0
+    for text, length, element in lines:
+        small = element if size[element] < much else 0
+        if small != last:
+            scored += [("", 0, 0)] * (WINDOW - 1)
+        last = small
+        scored.append((text, length, length + SURGE * bool(length and element and not small)))
+    sums = [sum(n for _, _, n in scored[i:i + WINDOW]) for i in range(len(scored))]
     needed = min(SURGE, max(sums, default=0) / 2)
     kept, at = [], 0
-    while at < len(lines):
+    while at < len(scored):
         dive = at
-        while dive < len(lines) and sums[dive]:
+        while dive < len(scored) and sums[dive] and (dive == at or scored[dive][0]):
             dive += 1
         if dive > at and max(sums[at:dive]) >= needed:
-            kept += [text for text, length in lines[at:dive] if length]
-        at = dive + 1
+            kept += [text for text, length, _ in scored[at:dive] if length]
+        at = max(dive, at + 1)
     return "\n\n".join(kept)
 
 

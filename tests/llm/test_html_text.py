@@ -34,6 +34,15 @@ def test_only_whole_names_mark_furniture():
     assert main_text(body) == LONG.strip()
 
 
+def test_article_elements_do_not_silence_the_rest():
+    """Made-up pages whose text stands in a plain element, with an article element elsewhere."""
+    body, story = f"<div><h1>Title</h1><p>{LONG}</p><p>End.</p></div>", "<article><h2>Other story</h2></article>"
+    for page in (f"<!-- <article> -->{body}", f"<script>var a = '<article>';</script>{body}", f"<aside>{story}</aside>{body}",
+                 body + story, story + body):
+        assert main_text(page) == f"Title\n\n{LONG.strip()}\n\nEnd."
+    assert main_text("<article><p>Short.</p></article>") == "Short."
+
+
 def test_broken_pages():
     assert main_text("<article><p>Cut off</p><p>in a ta</p></artic") == "Cut off\n\nin a ta"
     assert main_text("<article><p>Cut off in a reference &am") == "Cut off in a reference &am"
