@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.workspace import materialize
+
 # In the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone")
 # Possessive repeats and the look-behinds keep a search linear in runs of letters or digits.
@@ -129,6 +131,7 @@ def words_after(source: DataFrame, patterns: DataFrame) -> DataFrame:
     found = source.select("doc_id", "version", F.explode(_let(words_of(F.col("text")), lambda w: F.array_distinct(F.transform(
         F.slice(w, 2, F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: pattern_of(F.get(w, i), x))))).alias("pattern")) \
         .join(patterns, "pattern", "left_semi").select("doc_id", "version").distinct()
+    found = materialize(found, "texts-with-patterns")
 
     def place(pieces: Column) -> Column:
         starts = running_totals(F.transform(pieces, lambda x: F.char_length(x)))
@@ -182,7 +185,9 @@ def find_personal_data(documents: DataFrame, rounds: int = 3, confidence: float
     seeds = patterned_seeds(base).checkpoint()
     # Only words after a pattern that enough seeds follow can matter.
     patterns = seeds.groupBy("pattern").agg(F.count_distinct("token").alias("seeds")) \
-        .where(F.col("seeds") >= support).select("pattern").checkpoint()
+        .where(F.col("seeds") >= support).select("pattern")
+    # Written as a table, its size is known, and Spark sends it to all tasks if it is small.
+    patterns = materialize(patterns, "patterns")
     known = F.concat(*KINDS)
     words = words_after(source, patterns).join(base.select("doc_id", "version", known.alias("known")).distinct(), ["doc_id", "version"]) \
         .where(~F.exists("known", lambda b: (F.col("start") < b["end"]) & (b["start"] < F.col("end")))) \
