@@ -62,7 +62,7 @@ def history_months(c) -> Column:
 
 def strip(c) -> Column:
     """Remove white space from both ends (``trim`` alone leaves tabs and newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"\A\s+|\s+\z", "")
 
 
 def loan_tokens(c) -> Column:
@@ -81,7 +81,7 @@ def raw_loan_pieces(c) -> Column:
     """Loan list pieces as an exploratory count sees them: stripped of spaces and
     commas only, empty pieces kept; NULL for a missing cell."""
     pieces = F.split(F.replace(present(c), F.lit(" and "), F.lit(", ")), ",")
-    return F.transform(pieces, lambda p: F.regexp_replace(p, r"^[ ,]+|[ ,]+$", ""))
+    return F.transform(pieces, lambda p: F.regexp_replace(p, r"\A[ ,]+|[ ,]+\z", ""))
 
 
 def leftmost_choice(c, choices, default="Unknown") -> Column:

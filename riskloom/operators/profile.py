@@ -76,32 +76,40 @@ def value_counts(df: DataFrame, columns, keep_missing: bool = True) -> DataFrame
     return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
+def _every_column(summary: DataFrame, columns: dict, zeros) -> DataFrame:
+    """The summary with a row for each column, with zeros where an empty table gave none."""
+    names = summary.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    # One row per column on both sides.
+    return names.join(F.broadcast(summary), "column_name", "left").fillna(0, subset=list(zeros)).select(summary.columns)
+
+
 def describe_categorical(df: DataFrame, columns) -> DataFrame:
     """Per column: present values, distinct present values, the most frequent
     present value (ties to the smallest) and its frequency."""
     counts = value_counts(df, columns)
     seen = F.col("value").isNotNull()
-    return counts.groupBy("column_name").agg(
+    return _every_column(counts.groupBy("column_name").agg(
         F.sum(F.when(seen, F.col("count")).otherwise(F.lit(0))).cast("long").alias("count"),
         F.count("value").alias("unique"),
         F.min_by(F.col("value"), F.when(seen, F.struct(-F.col("count"), F.col("value")))).alias("top"),
         F.coalesce(F.max(F.when(seen, F.col("count"))), F.lit(0)).cast("long").alias("freq"),
-    )
+    ), _columns(columns), ["count", "unique", "freq"])
 
 
 def profile_columns(df: DataFrame, columns) -> DataFrame:
     """Per column: position, rows, missing cells (NULL or an NA token) and distinct
     present values compared exactly as text."""
     cols = _columns(columns)
-    named = {n: present(e.cast("string")) for n, e in cols.items()}
-    counts = value_counts(df, named)
+    # A digest of 16 bytes stands for each value in the shuffle.
+    digests = {n: F.unhex(F.md5(present(e.cast("string")))) for n, e in cols.items()}
+    counts = _unpivot(df, digests, "binary").groupBy("column_name", "value").count()
     positions = F.create_map(*[x for i, n in enumerate(cols) for x in (F.lit(n), F.lit(i + 1))])
-    return counts.groupBy("column_name").agg(
+    return _every_column(counts.groupBy("column_name").agg(
         F.sum("count").cast("long").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(F.lit(0))).cast("long")
         .alias("missing_count"),
         F.count("value").alias("distinct_count"),
-    ).select("column_name", F.element_at(positions, F.col("column_name")).cast("int").alias("position"),
+    ), cols, ["row_count", "missing_count", "distinct_count"]).select("column_name", F.element_at(positions, F.col("column_name")).cast("int").alias("position"),
              "row_count", "missing_count", "distinct_count")
 
 
@@ -125,33 +133,18 @@ def column_type_audit(df: DataFrame, columns) -> DataFrame:
                       "number_count", "other_count", "top_other", "top_other_count")
 
 
-def approx_distinct(df: DataFrame, columns, rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
-    """Distinct present values per column: a HyperLogLog++ estimate (never above
-    the row count), made exact for columns estimated at ``exact_below`` values or
-    fewer, where a sketch's few collisions are a visible relative error.
+# Sketches of distinct values have 2^14 registers: a standard error of 0.8 %, and exact up to some 1,500 values.
+SKETCH_BITS = 14
+
+
+def approx_distinct(df: DataFrame, columns) -> DataFrame:
+    """Distinct present values per column, estimated by a sketch and never above the row count.
 
-    Columns are unpivoted and estimated per column group, so each map task keeps
-    one sketch per column. The exact pass only touches low-cardinality columns,
-    whose partial aggregation leaves at most ``exact_below`` values per task."""
+    Every task keeps one sketch per column."""
     cols = {n: present(e.cast("string")) for n, e in _columns(columns).items()}
-    pairs = _unpivot(df, cols)
-    estimates = pairs.groupBy("column_name").agg(
-        F.least(F.approx_count_distinct("value", rsd), F.count(F.lit(1))).cast("long")
-        .alias("approx_distinct"))
-    est = {r["column_name"]: r["approx_distinct"] for r in estimates.collect()}
-    small = {n: e for n, e in cols.items() if est.get(n, 0) <= exact_below}
-    if not small:
-        return estimates
-    exact = (value_counts(df, small, keep_missing=False).groupBy("column_name")
-             .agg(F.count(F.lit(1)).alias("_exact")))
-    names = F.array(*[F.lit(n) for n in cols])
-    sketched = df.sparkSession.range(1).select(F.explode(names).alias("column_name")).select(
-        "column_name", F.element_at(F.create_map(*[x for n in cols for x in (F.lit(n), F.lit(est.get(n, 0)))]),
-                                    F.col("column_name")).cast("long").alias("approx_distinct"))
-    # One row per column on both sides.
-    joined = sketched.join(F.broadcast(exact), "column_name", "left")
-    return joined.select("column_name", F.when(F.col("column_name").isin(*small), F.coalesce("_exact", F.lit(0)))
-                         .otherwise(F.col("approx_distinct")).cast("long").alias("approx_distinct"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS))
+    return _every_column(_unpivot(df, cols).groupBy("column_name").agg(
+        F.least(estimate, F.count("value")).alias("approx_distinct")), cols, ["approx_distinct"])
 
 
 def value_frequencies(df: DataFrame, columns) -> DataFrame:
@@ -198,16 +191,17 @@ def nested_duplicate_counts(df: DataFrame, id_cols) -> DataFrame:
     """One row: ``rows``, ``duplicate_rows`` over all columns and
     ``duplicate_rows_without_ids`` over all columns but ``id_cols``.
 
-    Rows equal on every column are also equal without the identifiers, so one
-    grouping by the non-identifier columns (one shuffle of the table) gives both:
-    within a group, rows minus distinct identifier tuples are the full duplicates.
-    NULL equals NULL throughout."""
+    Rows are told apart by 128-bit keys of their identifiers and of the rest, so only keys and counts are shuffled.
+    Copies are counted where they are read; a record that is sent very often leaves a task once. Within a group of
+    equal rests, rows minus distinct identifiers are the full duplicates. NULL equals NULL throughout."""
+    def key(columns) -> list[Column]:
+        parts = [p for c in columns for p in (F.col(c).isNull(), F.col(c))]
+        return [F.xxhash64(*parts), F.xxhash64(F.lit(1), *parts)]
+
     rest = [c for c in df.columns if c not in id_cols]
-    # Hash-partitioned once by the non-identifier columns: grouping by all
-    # columns and then by the non-identifier ones both reuse that partitioning.
-    spread_rows = df.repartition(*[F.col(c) for c in rest])
-    full = spread_rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("k"))
-    groups = full.groupBy(*rest).agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("d"))
+    keys = df.select(*[k.alias(n) for n, k in zip(("r1", "r2", "i1", "i2"), key(rest) + key(id_cols))])
+    full = keys.groupBy("r1", "r2", "i1", "i2").agg(F.count(F.lit(1)).alias("k"))
+    groups = full.groupBy("r1", "r2").agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("d"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum(F.col("n") - F.col("d")), F.lit(0)).cast("long").alias("duplicate_rows"),
@@ -362,14 +356,18 @@ def histogram(df: DataFrame, columns) -> DataFrame:
         F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"))
 
 
+# Terms of the series by which a cell of values acts on the density. Values lie at most half a bandwidth from
+# the middle of their cell, so what is left out is below 1e-15 of a value's own peak.
+DENSITY_TERMS = 20
+
+
 def kernel_density(df: DataFrame, value: Column, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an equally spaced grid from min to max, with
     Scott's bandwidth s * n^(-1/5). (point_index, x, density).
 
-    Rows are first reduced to (distinct value, count): a customer's income
-    repeats month after month, so each kernel term is evaluated once per distinct
-    value and weighted by its count, which gives the same sums. Each grid point
-    is then one weighted-sum aggregate (no join)."""
+    A fast Gauss transform: values are grouped into cells one bandwidth wide, and each task sends the
+    moments of its cells. Hermite polynomials turn these into the density at each grid point, without an
+    exponential for each value and point. There are about n^(1/5) cells per standard deviation."""
     x = value.cast("double")
     st = df.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("s"),
                 F.min(x).alias("lo"), F.max(x).alias("hi")).first()
@@ -377,19 +375,22 @@ def kernel_density(df: DataFrame, value: Column, points: int = 200) -> DataFrame
     if not n or s is None or s == 0:
         return df.sparkSession.createDataFrame([], "point_index int, x double, density double")
     h = s * n ** (-1 / 5)
-    grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
-    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    distinct = (df.select(x.alias("_x")).where(F.col("_x").isNotNull())
-                .groupBy("_x").agg(F.count(F.lit(1)).alias("_k")))
-
-    def z(g):
-        return (F.lit(g) - F.col("_x")) / F.lit(h)
-
-    row = distinct.agg(*[F.sum(F.col("_k") * F.exp(-0.5 * z(g) * z(g))).alias(f"d{i}")
-                         for i, g in enumerate(grid)])
-    return _long(row, [F.struct(F.lit(i + 1).alias("point_index"), F.lit(g).alias("x"),
-                                (F.col(f"d{i}") * F.lit(norm)).alias("density"))
-                       for i, g in enumerate(grid)])
+    scaled = df.select(((x - F.lit(lo)) / F.lit(h)).alias("u")).where(F.col("u").isNotNull()) \
+        .select(F.floor("u").alias("cell"), (F.col("u") - F.floor("u") - 0.5).alias("t"))
+    powers = [F.lit(1.0)]
+    while len(powers) < DENSITY_TERMS:
+        powers.append(powers[-1] * F.col("t"))
+    cells = np.array([tuple(r) for r in scaled.groupBy("cell").agg(*[F.sum(p).alias(f"m{k}") for k, p in enumerate(powers)])
+                     .orderBy("cell").collect()])
+    grid = np.array([lo + (hi - lo) * i / (points - 1) for i in range(points)])
+    away = (grid[:, None] - lo) / h - cells[:, 0] - 0.5
+    before, hermite, factor, total = np.zeros_like(away), np.exp(-0.5 * away * away), 1.0, 0.0
+    for k in range(DENSITY_TERMS):
+        total = total + hermite @ cells[:, k + 1] / factor
+        before, hermite, factor = hermite, away * hermite - k * before, factor * (k + 1)
+    density = np.maximum(total, 0) / (n * h * math.sqrt(2 * math.pi))
+    rows = [(i + 1, float(g), float(d)) for i, (g, d) in enumerate(zip(grid, density))]
+    return df.sparkSession.createDataFrame(rows, "point_index int, x double, density double")
 
 
 def box_stats(df: DataFrame, columns) -> DataFrame:

@@ -38,17 +38,53 @@ def exact_quantiles(df: DataFrame, columns: dict, probs) -> dict:
     return distributed_quantiles(df, columns, probs) if columns else {}
 
 
+# Half the width, in shares of the rows, of the brackets within which exact quantiles are looked for, and the
+# accuracy of the sketch that sets their ends. The sketch may be wrong by a fifth of that width.
+BRACKET = 0.005
+BRACKET_ACCURACY = 1_000
+
+
+def _brackets(df: DataFrame, names: list[str], probs) -> dict:
+    """{name: [(low, high), ...]}: ranges of values that hold the quantiles, from highest to lowest."""
+    probes = [x for p in sorted(probs, reverse=True) for x in (max(0.0, p - BRACKET), min(1.0, p + BRACKET))]
+    row = df.agg(*[F.count(n).alias(f"n_{n}") for n in names],
+                 *[F.percentile_approx(n, probes, BRACKET_ACCURACY).alias(n) for n in names]).first()
+    out = {}
+    for n in names:
+        ends = row[n] or []
+        # A bracket reaches at least two ranks to either side; few rows lie in one bracket altogether.
+        few = row[f"n_{n}"] * (BRACKET - 1 / BRACKET_ACCURACY) < 2
+        out[n] = [(-math.inf, math.inf)] if few else [
+            (-math.inf if probes[k] == 0 else ends[k], math.inf if probes[k + 1] == 1 else ends[k + 1]) for k in range(0, len(ends), 2)]
+    return out
+
+
+def _collapsed(value: Column, brackets) -> Column:
+    """(v, gap): a value within a bracket as it is, and all values between two brackets as the end of the lower
+    one, with gap = 1 to come after it."""
+    def pair(v: Column, gap: int) -> Column:
+        return F.struct(v.cast("double").alias("v"), F.lit(gap).alias("gap"))
+
+    out = None
+    for low, high in brackets:
+        above = value > F.lit(high)
+        out = F.when(above, pair(F.lit(high), 1)) if out is None else out.when(above, pair(F.lit(high), 1))
+        out = out.when(value >= F.lit(low), pair(value, 0))
+    return out.otherwise(pair(F.lit(-math.inf), 1))
+
+
 def distributed_quantiles(df: DataFrame, columns: dict, probs, group=None) -> dict:
     """Exact quantiles without gathering a column in one task.
 
-    1. Count rows per (column, distinct value): map-side partial aggregation,
-       then a shuffle of distinct values spread over all tasks.
-    2. Range-partition those counts by (column, value). The partitions' totals tell which
+    1. A sketch brackets every wanted rank between two values, about a hundredth of the rows apart.
+    2. Count rows per (column, distinct value). All values between two brackets are one, so the partial
+       aggregation leaves little more than the brackets' values for the shuffle.
+    3. Range-partition those counts by (column, value). The partitions' totals tell which
        of them hold the wanted ranks (two per probability); a partition holds one column's
        values, or the end of one and the beginning of the next.
-    3. Rank the values of those partitions only, bring the wanted ones back and interpolate.
+    4. Rank the values of those partitions only, bring the wanted ones back and interpolate.
 
-    With ``group`` the ranks are taken per (column, group value) and the result
+    With ``group`` the ranks are taken per (column, group value), without brackets, and the result
     is ``{name: {group_value: [...]}}``; a hot group is spread like any column.
     """
     from pyspark.sql import Window
@@ -56,15 +92,17 @@ def distributed_quantiles(df: DataFrame, columns: dict, probs, group=None) -> di
     probs = [float(p) for p in probs]
     names = list(columns)
     g = _col(group) if group is not None else F.lit(None).cast("string")
+    df = df.select(g.alias("g"), *[_col(e).cast("double").alias(f"v{i}") for i, e in enumerate(columns.values())])
+    held = [f"v{i}" for i in range(len(names))]
+    brackets = _brackets(df, held, probs) if group is None else dict.fromkeys(held, [(-math.inf, math.inf)])
     pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), g.alias("g"), _col(e).cast("double").alias("v"))
-        for i, e in enumerate(columns.values())])))
+        F.struct(F.struct(F.lit(i).alias("i"), F.col("g")).alias("c"),
+                 F.when(F.col(v).isNotNull(), _collapsed(F.col(v), brackets[v])).alias("x")) for i, v in enumerate(held)])))
     if group is not None:
-        pairs = pairs.where(F.col("g").isNotNull())
-    pairs = pairs.select(F.struct("i", "g").alias("c"), "v")
-    counts = pairs.where(F.col("v").isNotNull()).groupBy("c", "v").agg(F.count(F.lit(1)).alias("k"))
+        pairs = pairs.where(F.col("c.g").isNotNull())
+    counts = pairs.where(F.col("x").isNotNull()).select("c", "x.v", "x.gap").groupBy("c", "v", "gap").agg(F.count(F.lit(1)).alias("k"))
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = counts.repartitionByRange(parts, "c", "v").withColumn("p", F.spark_partition_id())
+    ranged = counts.repartitionByRange(parts, "c", "v", "gap").withColumn("p", F.spark_partition_id())
     from riskloom.workspace import materialize
     ranged = materialize(ranged, "quantile-ranks")
     totals = ranged.groupBy("c", "p").agg(F.sum("k").alias("t")).collect()
@@ -83,13 +121,15 @@ def distributed_quantiles(df: DataFrame, columns: dict, probs, group=None) -> di
             targets.append((key, r["p"], passed[key], held))
         passed[key] += r["t"]
     targets = df.sparkSession.createDataFrame(targets, "c struct<i:int,g:string>, p int, off long, wanted array<long>")
-    local = Window.partitionBy("c", "p").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    local = Window.partitionBy("c", "p").orderBy("v", "gap").rowsBetween(Window.unboundedPreceding, 0)
     # At most two rows for each probability, column and group.
     ranked = (ranged.join(F.broadcast(targets), ["c", "p"])
               .withColumn("hi", F.col("off") + F.sum("k").over(local))
               .withColumn("lo", F.col("hi") - F.col("k") + 1))
     hits = ranked.where(F.exists("wanted", lambda x: (x >= F.col("lo")) & (x <= F.col("hi")))) \
-        .select("c", "v", "lo", "hi").collect()
+        .select("c", "v", "gap", "lo", "hi").collect()
+    if any(r["gap"] for r in hits):
+        raise RuntimeError("a quantile lies outside the bracket that the sketch gave")
     by_key = {}
     for r in hits:
         by_key.setdefault((r["c"]["i"], r["c"]["g"]), []).append((r["lo"], r["hi"], r["v"]))
@@ -124,7 +164,7 @@ def _interpolate(rows, n, probs, name):
     for p in probs:
         f, after = _ranks(n, p)
         a, b = at(f), at(after)
-        res.append(a + ((n - 1) * p + 1 - f) * (b - a))
+        res.append(a if a == b else a + ((n - 1) * p + 1 - f) * (b - a))
     return res
 
 

@@ -19,7 +19,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.encoding import CLASS_NAMES, class_name
+from riskloom.functions.encoding import CLASS_NAMES, MONTHS, class_name
 from riskloom.functions.text import (
     digits_to_number, history_months, loan_tokens, parse_number, present, raw_loan_pieces,
 )
@@ -429,6 +429,19 @@ def profile_raw_records(spark, data_dir):
     return profile.profile_columns(records(spark, data_dir), list(RAW_COLUMNS))
 
 
+def running_profile_by_delivery(spark, data_dir):
+    """The profile after each monthly delivery; records without a known month make up a thirteenth.
+
+    Summaries that are already saved are not made again."""
+    from riskloom.plans.running_profile import running_profile, save_summaries
+    folder = output_dir(spark, data_dir, "delivery_summaries")
+    if not _done(spark, folder):
+        months = F.array(*[F.lit(m.lower()) for m in MONTHS])
+        place = F.coalesce(F.nullif(F.array_position(months, F.lower("Month")), F.lit(0)), F.lit(len(MONTHS) + 1))
+        save_summaries(records(spark, data_dir).withColumn("delivery", place.cast("int")), RAW_COLUMNS, folder)
+    return running_profile(spark, RAW_COLUMNS, len(MONTHS) + 1, folder)
+
+
 def column_type_audit(spark, data_dir):
     """Columns that junk makes look like text although they hold numbers."""
     return profile.column_type_audit(records(spark, data_dir), list(RAW_COLUMNS))
