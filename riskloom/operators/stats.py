@@ -197,14 +197,15 @@ def medians(df: DataFrame, columns: dict) -> dict:
     return {n: q[0] for n, q in exact_quantiles(df, columns, [0.5]).items()}
 
 
-def group_medians(df: DataFrame, group, columns: dict, max_groups: int = MAX_LOOKUP_GROUPS):
+def group_medians(df: DataFrame, group, columns: dict, max_groups: int | None = None):
     """Median of each column per non-null group value.
 
     Returns ``{name: {group_value: median}}`` when the number of groups is within
-    ``max_groups``, ranked across tasks by :func:`distributed_quantiles`, so a group with a
+    ``max_groups`` (by default MAX_LOOKUP_GROUPS), ranked across tasks by :func:`distributed_quantiles`, so a group with a
     large share of the rows is not merged in one task. More groups come back as a
     DataFrame (``_group`` plus one column per name) for a join.
     """
+    max_groups = MAX_LOOKUP_GROUPS if max_groups is None else max_groups
     g = _col(group).alias("_group")
     narrow = df.select(g, *[_col(e).alias(n) for n, e in columns.items()]).where(F.col("_group").isNotNull())
     if narrow.select("_group").distinct().limit(max_groups + 1).count() > max_groups:

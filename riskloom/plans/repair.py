@@ -14,6 +14,7 @@ reloaded and applied to new records, and which the outlier audit reads.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ from riskloom.functions.text import (
 )
 from riskloom.operators import stats
 from riskloom.operators.fill import fill_neighbours
-from riskloom.workspace import materialize
+from riskloom.workspace import artifact_path, materialize
 
 
 @dataclass(frozen=True)
@@ -154,6 +155,7 @@ class RepairState:
     audit_fences: dict = field(default_factory=dict)    # column -> [q1, q3, fence]
     medians: dict = field(default_factory=dict)         # column -> median
     group_medians: dict = field(default_factory=dict)   # column -> {group: median}
+    group_tables: dict = field(default_factory=dict)    # column -> table of the medians of very many groups
 
     def fence_of(self, column: str):
         if column in self.audit_fences:
@@ -269,9 +271,7 @@ def repair(df: DataFrame, recipe: dict, key: str = "Customer_ID", order: str = "
         exprs = {c: F.col(c) for c in columns}
         if stat_cols:
             if fitting:
-                tables = _fit_stats(work, {c: pending[c] for c in stat_cols}, state, exact)
-            else:
-                tables = {}
+                _fit_stats(work, {c: pending[c] for c in stat_cols}, state, exact)
             updates = {}
             for c in stat_cols:
                 step = pending[c]
@@ -283,8 +283,10 @@ def repair(df: DataFrame, recipe: dict, key: str = "Customer_ID", order: str = "
             for group in {pending[c].args[0] for c in stat_cols if pending[c].op == "group_median"}:
                 group_cols = [c for c in stat_cols
                               if pending[c].op == "group_median" and pending[c].args[0] == group]
-                fitted = tables.get(group) or {c: state.group_medians.get(c, {}) for c in group_cols}
-                work = stats.fill_from_groups(work, group, fitted, group_cols)
+                for path in {state.group_tables.get(c) for c in group_cols}:
+                    cols = [c for c in group_cols if state.group_tables.get(c) == path]
+                    fitted = df.sparkSession.read.parquet(path) if path else {c: state.group_medians.get(c, {}) for c in cols}
+                    work = stats.fill_from_groups(work, group, fitted, cols)
             for c in stat_cols:
                 pos[c] += 1
             continue
@@ -305,10 +307,10 @@ def repair(df: DataFrame, recipe: dict, key: str = "Customer_ID", order: str = "
     return out, state
 
 
-def _fit_stats(work: DataFrame, steps: dict, state: RepairState, exact: bool) -> dict:
+def _fit_stats(work: DataFrame, steps: dict, state: RepairState, exact: bool) -> None:
     """Learn the statistics of ``steps`` into ``state``.
 
-    Medians of more groups than a saved state should hold are returned as tables by group column.
+    Medians of more groups than a text should hold are written as a table, which the state names.
     """
     fence_cols = {c: F.col(c) for c, s in steps.items()
                   if s.op in ("fence_mask", "fence_cap", "fence_keep", "zero_outside", "audit_fence")}
@@ -323,18 +325,19 @@ def _fit_stats(work: DataFrame, steps: dict, state: RepairState, exact: bool) ->
         target[c] = [q1, q3, stats.upper_fence(q1, q3)]
     for c in median_cols:
         state.medians[c] = q[f"m_{c}"][2]
-    groups, tables = {}, {}
+    groups = {}
     for c, s in steps.items():
         if s.op == "group_median":
             groups.setdefault(s.args[0], []).append(c)
     for group, cols in groups.items():
         fitted = stats.group_medians(work, group, {c: F.col(c) for c in cols})
         if isinstance(fitted, DataFrame):
-            tables[group] = fitted
+            path = artifact_path(work.sparkSession, "group-medians", uuid.uuid4().hex)
+            fitted.write.parquet(path)
+            state.group_tables |= dict.fromkeys(cols, path)
             continue
         for c in cols:
             state.group_medians[c] = fitted[c]
-    return tables
 
 
 def repair_training(df: DataFrame, columns=None, keep=(), state=None):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.text import parse_number
 from riskloom.operators.encoders import one_hot
 from riskloom.operators.fill import BUCKET, _bucket, _bucket_plan
-from riskloom.operators import profile
+from riskloom.operators import profile, stats
 from riskloom.plans import jobs
 from riskloom.plans import repair as rp
 from riskloom.sources.models import ModelMissingError, load_bundle
@@ -61,7 +61,9 @@ def test_cleaning_follows_new_files(spark, delivery):
     assert jobs.clean_credit_records(spark, folder).count() == before + 50
 
 
-def test_saved_repair_state_repairs_new_records(spark, delivery):
+@pytest.mark.parametrize("groups", [10_000, 3], ids=["few groups", "more groups than a text holds"])
+def test_saved_repair_state_repairs_new_records(spark, delivery, monkeypatch, groups):
+    monkeypatch.setattr(stats, "MAX_LOOKUP_GROUPS", groups)
     folder, rows = delivery
     fitted, state = rp.repair_training(rows, ["Annual_Income", "Num_Credit_Inquiries"])
     reloaded = rp.RepairState.from_json(state.to_json())
