@@ -122,17 +122,30 @@ def patterned_seeds(base: DataFrame) -> DataFrame:
         .groupBy("pattern", "token", "kind").agg(F.count("*").alias("n"))
 
 
-def words_after(source: DataFrame, patterns: DataFrame) -> DataFrame:
-    """(doc_id, version, start, end, pattern, value) of the words that follow one of ``patterns`` in (doc_id, version, text).
+def pattern_places(source: DataFrame, seeds: DataFrame, support: int, least_share: float = 0.4) -> tuple[DataFrame, DataFrame]:
+    """The patterns that can become trusted, and the texts (doc_id, version) that hold one before a word.
 
-    Texts without such a word are told first, from nothing but hashes of their words; only the others are searched for
-    the places. Punctuation around a word is no part of it.
+    ``support`` different seeds must follow a pattern, and seeds must make up ``least_share`` of all that follows it: with
+    less, the scores do not reach a trusted level. Texts are only split and hashed for this.
     """
-    found = source.select("doc_id", "version", F.explode(_let(words_of(F.col("text")), lambda w: F.array_distinct(F.transform(
-        F.slice(w, 2, F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: pattern_of(F.get(w, i), x))))).alias("pattern")) \
-        .join(patterns, "pattern", "left_semi").select("doc_id", "version").distinct()
-    found = materialize(found, "texts-with-patterns")
+    patterns = seeds.groupBy("pattern").agg(F.count_distinct("token").alias("seeds"), F.sum("n").alias("n")) \
+        .where(F.col("seeds") >= support).select("pattern", "n")
+    # Written as a table, its size is known, and Spark sends it to all tasks if it is small.
+    patterns = materialize(patterns, "seeded-patterns")
+    places = materialize(source.select("doc_id", "version", F.explode(_let(words_of(F.col("text")), lambda w: F.transform(
+        F.slice(w, 2, F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: pattern_of(F.get(w, i), x)))).alias("pattern"))
+        .join(patterns.select("pattern"), "pattern", "left_semi").groupBy("doc_id", "version", "pattern").agg(F.count("*").alias("all")), "places")
+    likely = places.groupBy("pattern").agg(F.sum("all").alias("all")).join(patterns, "pattern") \
+        .where(F.col("n") >= F.col("all") * least_share).select("pattern")
+    likely = materialize(likely, "patterns")
+    return likely, materialize(places.join(likely, "pattern", "left_semi").select("doc_id", "version").distinct(), "texts-with-patterns")
+
+
+def words_after(source: DataFrame, patterns: DataFrame, found: DataFrame) -> DataFrame:
+    """(doc_id, version, start, end, pattern, value) of the words that follow one of ``patterns`` in the texts ``found``.
 
+    Punctuation around a word is no part of it.
+    """
     def place(pieces: Column) -> Column:
         starts = running_totals(F.transform(pieces, lambda x: F.char_length(x)))
         return F.transform(F.arrays_zip(pieces.alias("piece"), starts.alias("at")), lambda x, i: F.struct(
@@ -183,13 +196,9 @@ def find_personal_data(documents: DataFrame, rounds: int = 3, confidence: float
     base = source.select("doc_id", "version", *[_base_spans(F.col("text"), k).alias(kind) for k, kind in enumerate(KINDS)]).checkpoint()
 
     seeds = patterned_seeds(base).checkpoint()
-    # Only words after a pattern that enough seeds follow can matter.
-    patterns = seeds.groupBy("pattern").agg(F.count_distinct("token").alias("seeds")) \
-        .where(F.col("seeds") >= support).select("pattern")
-    # Written as a table, its size is known, and Spark sends it to all tasks if it is small.
-    patterns = materialize(patterns, "patterns")
+    patterns, found = pattern_places(source, seeds, support)
     known = F.concat(*KINDS)
-    words = words_after(source, patterns).join(base.select("doc_id", "version", known.alias("known")).distinct(), ["doc_id", "version"]) \
+    words = words_after(source, patterns, found).join(base.select("doc_id", "version", known.alias("known")).distinct(), ["doc_id", "version"]) \
         .where(~F.exists("known", lambda b: (F.col("start") < b["end"]) & (b["start"] < F.col("end")))) \
         .select("doc_id", "version", "start", "end", "pattern", F.xxhash64("value").alias("token"), F.col("value").rlike(PLAIN_WORD).alias("plain")).checkpoint()
     links = seeds.join(patterns, "pattern", "left_semi").unionByName(
