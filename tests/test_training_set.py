@@ -47,3 +47,13 @@ def test_split_files_read_back_exactly(spark, data_dir):
     train = jobs.export_and_reload_splits(spark, data_dir)
     assert train.where(F.col("split") != "train").count() == 0
     assert train.count() + prepared.split("test").count() == written.count()
+
+
+def test_loan_lists_are_split_once(spark):
+    """The count and the flags of all loan names come from one pass over the text."""
+    from riskloom.plans.clean import derive_categorical
+    raw = spark.createDataFrame([(1, "Auto Loan, and Payday Loan\t", "Doctor", "Good", "High_spent_Small_value_payments")],
+                                "row_id long, Type_of_Loan string, Occupation string, Credit_Mix string, Payment_Behaviour string")
+    out = derive_categorical(raw, ["Auto Loan", "Payday Loan", "Student Loan"])
+    assert out.select("Loan_Count", "Loan_Auto_Loan", "Loan_Payday_Loan", "Loan_Student_Loan").first() == (2, 1, 1, 0)
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
