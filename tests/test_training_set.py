@@ -57,3 +57,10 @@ def test_loan_lists_are_split_once(spark):
     out = derive_categorical(raw, ["Auto Loan", "Payday Loan", "Student Loan"])
     assert out.select("Loan_Count", "Loan_Auto_Loan", "Loan_Payday_Loan", "Loan_Student_Loan").first() == (2, 1, 1, 0)
     assert out._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_assembled_rows_are_not_cached(spark, sf0001):
+    """Vectors of all training rows would fill the executors' storage."""
+    from riskloom.plans.training import training_table
+    level = training_table(jobs.ensure_prepared(spark, sf0001)).storageLevel
+    assert not (level.useMemory or level.useDisk)
