@@ -106,14 +106,15 @@ def test_a_shallow_forest_is_the_top_of_a_deep_one(prepared):
 
 
 def test_scoring_takes_a_forest_in_slices(prepared, monkeypatch):
-    """No more than one tree comes to the driver at once, and all of them are counted."""
+    """No tree comes to the driver, tasks pack one at once, and all of them are counted."""
     p, _ = prepared
     test, model = assemble(p.split("test"), p.features), fit(T.training_table(p), ModelConfig("rfc", 6, None))
     whole, taken, read = model.trees, [], trees.Trees.of
     monkeypatch.setattr(trees, "SLICE_NODES", 1)
     monkeypatch.setattr(trees.Trees, "of", staticmethod(lambda nodes: taken.append(read(nodes)) or taken[-1]))
     rows = predict(model, test).select("features", "probabilities").collect()
-    assert [len(t.roots) for t in taken] == [1] * 6
+    assert taken == []
+    assert [len(t.roots) for t in trees.read_packed(model._packed)] == [1] * 6
     want = next(whole.totals(np.array([r.features.toArray() for r in rows]), [6]))
     assert np.allclose([r.probabilities for r in rows], want / 6, rtol=0, atol=1e-12)
 
