@@ -31,6 +31,7 @@ WORD = rf"\s*+(?:[^\s\p{{L}}\p{{N}}+]*+\+?{DIGITS}(?:[\x20().-]{{1,3}}+{DIGITS})
 # Words are told from identifiers by signs or digits within them.
 PLAIN_WORD = r"\A[\p{L}\p{M}'’]*+\z"
 BLOCK = 256
+FIRST_LOOK = 16              # one text in so many shows which patterns are too common
 
 
 def _let(value: Column, body) -> Column:
@@ -122,22 +123,41 @@ def patterned_seeds(base: DataFrame) -> DataFrame:
         .groupBy("pattern", "token", "kind").agg(F.count("*").alias("n"))
 
 
+def pattern_counts(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(doc_id, version, pattern, all): how often a text holds each of ``patterns`` before a word.
+
+    Only texts with one of them are taken apart to rows."""
+    pairs = _let(words_of(F.col("text")), lambda w: F.transform(
+        F.slice(w, 2, F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: pattern_of(F.get(w, i), x)))
+    known = patterns.agg(F.collect_set("pattern").alias("known"))
+    return texts.crossJoin(F.broadcast(known)).select("doc_id", "version", F.explode(
+        _let(pairs, lambda x: F.when(F.arrays_overlap(x, "known"), x))).alias("pattern")) \
+        .join(patterns.select("pattern"), "pattern", "left_semi").groupBy("doc_id", "version", "pattern").agg(F.count("*").alias("all"))
+
+
+def seed_dominated(patterns: DataFrame, counts: DataFrame, least_share: float) -> DataFrame:
+    """The ``patterns`` (pattern, n) whose ``n`` seeds make up ``least_share`` of the places in ``counts``."""
+    return patterns.join(counts.groupBy("pattern").agg(F.sum("all").alias("all")), "pattern", "left") \
+        .where(F.col("n") >= F.coalesce("all", F.lit(0)) * least_share).select("pattern", "n")
+
+
 def pattern_places(source: DataFrame, seeds: DataFrame, support: int, least_share: float = 0.4) -> tuple[DataFrame, DataFrame]:
     """The patterns that can become trusted, and the texts (doc_id, version) that hold one before a word.
 
     ``support`` different seeds must follow a pattern, and seeds must make up ``least_share`` of all that follows it: with
     less, the scores do not reach a trusted level. Texts are only split and hashed for this.
+
+    The larger a corpus, the more common word pairs have a few seeds behind them by chance. Places in some of the
+    texts are enough to rule most of them out, as more places only lower the share; the others are counted in all texts.
     """
     patterns = seeds.groupBy("pattern").agg(F.count_distinct("token").alias("seeds"), F.sum("n").alias("n")) \
         .where(F.col("seeds") >= support).select("pattern", "n")
     # Written as a table, its size is known, and Spark sends it to all tasks if it is small.
     patterns = materialize(patterns, "seeded-patterns")
-    places = materialize(source.select("doc_id", "version", F.explode(_let(words_of(F.col("text")), lambda w: F.transform(
-        F.slice(w, 2, F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: pattern_of(F.get(w, i), x)))).alias("pattern"))
-        .join(patterns.select("pattern"), "pattern", "left_semi").groupBy("doc_id", "version", "pattern").agg(F.count("*").alias("all")), "places")
-    likely = places.groupBy("pattern").agg(F.sum("all").alias("all")).join(patterns, "pattern") \
-        .where(F.col("n") >= F.col("all") * least_share).select("pattern")
-    likely = materialize(likely, "patterns")
+    some = source.where(F.pmod(F.xxhash64("doc_id", "version"), F.lit(FIRST_LOOK)) == 0)
+    patterns = materialize(seed_dominated(patterns, pattern_counts(some, patterns), least_share), "uncommon-patterns")
+    places = materialize(pattern_counts(source, patterns), "places")
+    likely = materialize(seed_dominated(patterns, places, least_share).select("pattern"), "patterns")
     return likely, materialize(places.join(likely, "pattern", "left_semi").select("doc_id", "version").distinct(), "texts-with-patterns")
 
 

@@ -1,6 +1,9 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from riskloom.llm import personal_data
 from riskloom.llm.personal_data import find_personal_data
 
 FORMS = {
@@ -69,6 +72,19 @@ def test_ordinary_words_in_a_trusted_context_are_no_personal_data(spark):
     assert [got[i] for i in range(50, 55)] == ["", "", "phone:18:29", "phone:18:218", "phone:18:21"]
 
 
+def test_common_word_pairs_are_not_counted_in_all_texts(spark, monkeypatch):
+    """Made-up data: a few addresses follow "to the" by chance, numbers follow "card number"."""
+    rows = [(i, f"We went to the town {i}") for i in range(400)] + [(1000 + i, f"card number {i}") for i in range(4)]
+    source = spark.createDataFrame(rows, "doc_id long, text string").withColumn("version", F.xxhash64("text"))
+    pairs = spark.createDataFrame([("to", "the", i) for i in range(3)] + [("card", "number", i) for i in range(4)], "a string, b string, token long")
+    seeds = pairs.select(personal_data.pattern_of(F.col("a"), F.col("b")).alias("pattern"), "token", F.lit(1).alias("n"))
+    counted, count = [], personal_data.pattern_counts
+    monkeypatch.setattr(personal_data, "pattern_counts", lambda texts, patterns: counted.append(patterns.count()) or count(texts, patterns))
+    patterns, found = personal_data.pattern_places(source, seeds, 3)
+    assert counted == [2, 1] and patterns.count() == 1
+    assert sorted(r.doc_id for r in found.collect()) == [1000, 1001, 1002, 1003]
+
+
 def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a@b.c"), (1, "a@b.c"), (1, "x"), (None, "a@b.c")], "doc_id long, text string")
     assert sorted(r.spans for r in find_personal_data(df).collect()) == ["", "email:0:5", "email:0:5", "email:0:5"]
