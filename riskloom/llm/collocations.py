@@ -8,9 +8,9 @@ count. Counts are then summed over the tasks, and phrases are scored by how much
 their parts meet than stand alone.
 
 Most phrases of a corpus occur once or twice. So that these need not be shuffled as text, a first pass counts
-hash values of phrases, in four bytes each, and keeps a bitmap of fixed size of the frequent ones. Phrases
-outside it cannot be frequent; those inside are counted as they are, so a clash of hash values
-changes no result.
+hash values of phrases, in two to three bytes each, and keeps a bitmap of fixed size of the frequent ones.
+Phrases outside it cannot be frequent; those inside are counted as they are, so a clash of hash values
+changes no result. Both passes send the phrases of a range of hash values together, which takes less than a row for each.
 """
 
 from __future__ import annotations
@@ -33,8 +33,11 @@ SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 NORMAL = bytes.maketrans(SEPARATORS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * len(SEPARATORS) + b" abcdefghijklmnopqrstuvwxyz")
 # Size of the bitmap of frequent phrases: 32 MB, at any size of the corpus.
 FILTER_BITS = 28
-# Text for which one task counts hash values.
+# Text for which one task counts hash values, and the bits that tell the values of its range apart.
 BYTES_PER_RANGE = 1 << 25
+RANGE_BITS = 28
+# Phrases are counted in smaller ranges, by so many bits more.
+COUNT_BITS = 2
 GAP = 0  # stands between pieces of text, where no phrase goes on
 
 
@@ -168,26 +171,46 @@ def _shards(batches: Iterator[pa.RecordBatch], index_words: int) -> Iterator[_Sh
         yield shard
 
 
-def frequent_hashes(texts: DataFrame, longest: int, min_count: int, index_words: int) -> np.ndarray:
-    """A bitmap over the first FILTER_BITS bits of hash values, set where a phrase can occur ``min_count`` times."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max((size // BYTES_PER_RANGE).bit_length(), 1), FILTER_BITS - 8)
+def pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, all first bytes before all second ones and so on.
+
+    The upper bytes of small numbers are zeros, which the shuffle compresses once they stand together."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(-1)
+
+
+def pack_ascending(numbers: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as their differences, which are small if there are many."""
+    return pack(np.diff(numbers, prepend=np.uint32(0)))
+
+
+def unpack_ascending(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed), dtype=np.uint32)
+
+
+def frequent_hashes(texts: DataFrame, bits: int, longest: int, min_count: int, index_words: int) -> np.ndarray:
+    """A bitmap over the first FILTER_BITS bits of hash values, set where a phrase can occur ``min_count`` times.
+
+    The first ``bits`` bits name the range of a value."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The range of hash values, its first bits, and the next 32 bits of each value in it."""
+        """The range of hash values, its first bits, and the next RANGE_BITS bits of each value in it."""
         for shard in _shards(batches, index_words):
             found = np.sort(np.concatenate([np.repeat(h, np.minimum(count, min_count)) for _, count, h in shard.phrases(longest)]))
             part = (found >> np.uint64(64 - bits)).astype(np.int32)
             first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            values = (found >> np.uint64(32 - bits)).astype(np.uint32)
+            values = (found >> np.uint64(64 - RANGE_BITS - bits)).astype(np.uint32) & np.uint32((1 << RANGE_BITS) - 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part[first]), pa.array([v.tobytes() for v in np.split(values, first[1:])])], ["part", "hashes"])
+                [pa.array(part[first]), pa.array([pack_ascending(v) for v in np.split(values, first[1:])], pa.binary())], ["part", "hashes"])
 
     def mark(part: pa.Table) -> pa.Table:
-        values = np.sort(np.frombuffer(b"".join(part["hashes"].to_pylist()), np.uint32))
+        values = np.sort(np.concatenate([unpack_ascending(h) for h in part["hashes"].to_pylist()]))
         often = values[min_count - 1:][values[min_count - 1:] == values[:len(values) - min_count + 1]]
         marks = np.zeros(1 << FILTER_BITS - bits, bool)
-        marks[often >> np.uint32(32 - FILTER_BITS + bits)] = True
+        marks[often >> np.uint32(RANGE_BITS - FILTER_BITS + bits)] = True
         return pa.table({"part": part["part"][:1], "marks": pa.array([np.packbits(marks).tobytes()])})
 
     marked = texts.mapInArrow(deal, "part int, hashes binary").groupBy("part").applyInArrow(mark, "part int, marks binary")
@@ -204,28 +227,48 @@ def phrase_counts(documents: DataFrame, longest: int = 3, min_count: int = 10, i
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                              F.col("text").cast("string").cast("binary").alias("text"))
-    frequent = documents.sparkSession.sparkContext.broadcast(frequent_hashes(texts, longest, min_count, index_words))
-    columns = ["lang", "phrase", "words", "f"]
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((size // BYTES_PER_RANGE).bit_length(), 1), FILTER_BITS - 8)
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_hashes(texts, bits, longest, min_count, index_words))
+    columns = ["lang", "part", "phrases", "counts"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Phrases of one language and range of hash values, a line for each, and how often they occur."""
         for shard in _shards(batches, index_words):
             names, langs = shard.names()
+            langs = langs.dictionary_encode()
             none = len(shard.totals)
-            yield pa.RecordBatch.from_arrays([pa.array(list(shard.totals)), pa.array([""] * none), pa.array([0] * none, pa.int32()),
-                                              pa.array(list(shard.totals.values()))], columns)
+            yield pa.RecordBatch.from_arrays([pa.array(list(shard.totals)), pa.array([-1] * none, pa.int32()), pa.array([""] * none),
+                                              pa.array([pack(np.array([n])) for n in shard.totals.values()])], columns)
             for words, count, hashes in shard.phrases(longest):
                 bit = hashes >> np.uint64(64 - FILTER_BITS)
                 kept = np.flatnonzero(frequent.value[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8) & 0x80)
-                for part in range(0, len(kept), 100_000):
-                    at = kept[part:part + 100_000]
-                    texts = [names.take(pa.array(w[at])) for w in words]
-                    yield pa.RecordBatch.from_arrays(
-                        [langs.take(pa.array(words[0][at])), pc.binary_join_element_wise(*texts, " "),
-                         pa.array(np.full(len(at), len(words), np.int32)), pa.array(count[at])], columns)
-
-    counts = texts.mapInArrow(count, "lang string, phrase string, words int, f long").groupBy("lang", "phrase", "words") \
-        .agg(F.sum("f").alias("f"))
-    return counts.where((F.col("f") >= min_count) | (F.col("words") == 0))
+                if not len(kept):
+                    continue
+                part = (hashes[kept] >> np.uint64(64 - bits - COUNT_BITS)).astype(np.int64)
+                lang = langs.indices.to_numpy(zero_copy_only=False)[words[0][kept]].astype(np.int64)
+                group = lang << 32 | part
+                order = np.argsort(group, kind="stable")
+                kept, group = kept[order], group[order]
+                first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+                phrases = pc.binary_join_element_wise(*[names.take(pa.array(w[kept])) for w in words], " ")
+                lines = pa.ListArray.from_arrays(pa.array(np.append(first, len(kept)), pa.int32()), phrases)
+                yield pa.RecordBatch.from_arrays(
+                    [langs.dictionary.take(pa.array(group[first] >> 32)), pa.array((group[first] & 0xFFFFFFFF).astype(np.int32)),
+                     pc.binary_join(lines, "\n"), pa.array([pack(c) for c in np.split(count[kept], first[1:])])], columns)
+
+    def total(key: tuple, found: pa.Table) -> pa.Table:
+        phrases = pc.split_pattern(found["phrases"], "\n").combine_chunks().flatten()
+        counts = np.concatenate([unpack(c) for c in found["counts"].to_pylist()]).astype(np.int64)
+        summed = pa.table({"phrase": phrases, "f": counts}).group_by("phrase").aggregate([("f", "sum")])
+        if key[1].as_py() >= 0:
+            summed = summed.filter(pc.greater_equal(summed["f_sum"], min_count))
+        phrase = summed["phrase"]
+        words = pc.if_else(pc.equal(phrase, ""), 0, pc.add(pc.count_substring(phrase, " "), 1)).cast(pa.int32())
+        return pa.table({"lang": pa.repeat(key[0], len(summed)), "phrase": phrase, "words": words, "f": summed["f_sum"]})
+
+    return texts.mapInArrow(count, "lang string, part int, phrases string, counts binary").groupBy("lang", "part") \
+        .applyInArrow(total, "lang string, phrase string, words int, f long")
 
 
 def collocations(documents: DataFrame, longest: int = 3, min_count: int = 10, absorbed: int = 50,

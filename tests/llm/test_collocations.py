@@ -3,8 +3,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from riskloom.llm.collocations import collocations, count_phrases
+from riskloom.llm.collocations import RANGE_BITS, collocations, count_phrases, pack_ascending, unpack_ascending
 
 
 def expected(rows, longest=3, min_count=10, absorbed=50, top=2000):
@@ -72,3 +73,11 @@ def test_products_beyond_64_bits_are_exact(spark):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_hash_values_take_less_than_three_bytes_in_the_shuffle():
+    values = np.sort(np.random.default_rng(5).integers(0, 1 << RANGE_BITS, 50_000).astype(np.uint32))
+    packed = pack_ascending(values)
+    assert np.array_equal(unpack_ascending(packed), values)
+    assert len(pa.compress(packed, "lz4_raw", asbytes=True)) < 3 * len(values)
+    assert len(unpack_ascending(pack_ascending(values[:0]))) == 0
