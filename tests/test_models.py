@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import trees
+from riskloom.operators.ensembles import TreeSettings, fit_ensembles
 from riskloom.operators.evaluation import classification_metrics
 from riskloom.operators.models import (
     ModelConfig, assemble, cross_validate, fit, fold_metrics, grid_scores, predict,
 )
+from riskloom.operators.trees import Trees
 from riskloom.plans import jobs
 from riskloom.plans import training as T
 
@@ -96,6 +98,21 @@ def test_first_trees_are_the_smaller_ensemble(prepared, config):
     assert all(np.array_equal(a, b) for a, b in zip(vars(first).values(), vars(small).values()))
 
 
+@pytest.mark.parametrize("boosted", [False, True], ids=["forest", "booster"])
+def test_trees_in_turn_learn_from_all_rows(prepared, boosted):
+    """Rows beyond one block are not left out, and later blocks are learned where earlier trees are wrong."""
+    p, _ = prepared
+    train = T.training_table(p)
+    total = train.count()
+    settings = TreeSettings(12, boosted, depth=4, rate=0.3)
+    grown = Trees.of(fit_ensembles(train, [settings], block_rows=total // 4 + 1))
+    learned = grown.rows[grown.roots][boosted:]
+    assert learned[::3].sum() == total and max(learned) < total / 2
+    x, label = (np.array(c) for c in zip(*((r.features.toArray(), r.label) for r in train.collect())))
+    right = [np.mean(t.argmax(axis=1) == label) for t in grown.totals(x, [1 + boosted, 12 + boosted])]
+    assert right[1] > right[0]
+
+
 def test_a_shallow_forest_is_the_top_of_a_deep_one(prepared):
     p, _ = prepared
     train = T.training_table(p)
